@@ -77,18 +77,23 @@ def pivot_ytd(lines: DataFrame, spec: PeriodSpec, key: str = "customer_id") -> D
     return prepared.groupBy(key).agg(*ytd_sums(spec))
 
 
-def company_totals(lines: DataFrame, spec: PeriodSpec) -> DataFrame:
-    """Company-wide ``year, full_total, ytd_total`` for every listed year.
+def company_period_sums(lines: DataFrame, spec: PeriodSpec) -> DataFrame:
+    """One row of company-wide ``full_<y>`` and ``ytd_<y>`` sums over lines naming a customer.
 
-    Counts every line that names a customer, known or not, whatever that
-    customer's net total -- so it is not the sum of the customer report.
-    One ungrouped aggregate (partial per task, one final row) is reshaped
-    into one row per year; ``full_total`` is NULL for YTD-only years.
+    An ungrouped aggregate: each task sends one partial row to the final
+    step, so it costs a single scan whatever the data size.
     """
     prepared = with_period_columns(counted_lines(lines, spec.all_years)).select(
         "year", "day_of_year", "amount"
     )
-    wide = prepared.agg(*full_year_sums(spec), *ytd_sums(spec))
+    return prepared.agg(*full_year_sums(spec), *ytd_sums(spec))
+
+
+def period_sums_by_year(wide: DataFrame, spec: PeriodSpec) -> DataFrame:
+    """Reshapes one wide row of period sums into ``year, full_total, ytd_total`` rows.
+
+    ``full_total`` is NULL for YTD-only years.
+    """
     rows = []
     for y in spec.all_years:
         full = F.col(f"full_{y}") if y in spec.full_years else F.lit(None).cast(MONEY)
@@ -102,6 +107,15 @@ def company_totals(lines: DataFrame, spec: PeriodSpec) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def company_totals(lines: DataFrame, spec: PeriodSpec) -> DataFrame:
+    """Company-wide ``year, full_total, ytd_total`` for every listed year.
+
+    Counts every line that names a customer, known or not, whatever that
+    customer's net total -- so it is not the sum of the customer report.
+    """
+    return period_sums_by_year(company_period_sums(lines, spec), spec)
+
+
 def total_full_year(lines: DataFrame, spec: PeriodSpec) -> DataFrame:
     """Company-wide full-year total per full year: ``year, full_total``."""
     return company_totals(lines, spec).filter(F.col("year").isin(list(spec.full_years))).select(

@@ -18,7 +18,7 @@ steps; nothing is collected.  The shapes:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import date_day_of_year, date_year, effective_date
@@ -44,8 +44,12 @@ def sales_by_year(lines: DataFrame, customers: DataFrame, spec: PeriodSpec) -> D
     filter -> one groupBy/agg -> positive-total filter -> inner join with the
     customer rows -> projection.  A customer id stored k times gives k rows.
     """
-    sales = filter_positive_total(customer_period_sales(lines, spec))
-    joined = join_customers(sales, customer_contacts(customers))
+    return report_from_sales(customer_period_sales(lines, spec), customers, spec)
+
+
+def report_from_sales(sales: DataFrame, customers: DataFrame, spec: PeriodSpec) -> DataFrame:
+    """The numeric report from per-customer period sums: positive totals joined to customer rows."""
+    joined = join_customers(filter_positive_total(sales), customer_contacts(customers))
     return joined.select(*spec.report_columns())
 
 
@@ -250,3 +254,38 @@ def display_parse_check(report: DataFrame, spec: PeriodSpec) -> DataFrame:
     ]
     cells = labelled.select("customer_id", F.inline(F.array(*rows)))
     return cells.withColumn("agree", F.coalesce(F.col("shown") == F.col("parsed"), F.lit(False)))
+
+
+def sort_by_name(report: DataFrame) -> DataFrame:
+    """``position, customer_id, customer_name``: 1-based place of each row in print order.
+
+    The global order is a range-partitioned sort (no single-task window).
+    Each row then gets its rank inside its sort partition, and the partition's
+    offset -- the row count of all earlier partitions -- comes from a table
+    with one row per partition, which is broadcast back.  The sorted rows are
+    persisted so both passes see the same partitioning.
+    """
+    keyed = report.select("customer_id", "customer_name", *[k.alias(f"_k{i}") for i, k in enumerate(_name_keys())])
+    sorted_rows = keyed.orderBy(*[F.col(f"_k{i}").asc_nulls_first() for i in range(len(_name_keys()))]).select(
+        "customer_id", "customer_name",
+        F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_row"),
+    ).persist()
+    # The partition id is in the upper bits of the generated id; the lower 33
+    # bits count rows within the partition from 0.
+    local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
+    counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    )
+    ranked = sorted_rows.join(F.broadcast(offsets), "_part")
+    return ranked.select(
+        (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast("long").alias("position"),
+        "customer_id",
+        "customer_name",
+    )
+
+
+def _name_keys() -> list[Column]:
+    return [F.lower(F.col("customer_name")), F.col("customer_id")]

@@ -21,7 +21,8 @@ from ledgerlens.sources.saved import saved_report_view
 DEFAULT_THRESHOLD = Decimal("2000")
 
 
-def _year_cells(saved: DataFrame) -> list[tuple[int, str]]:
+def year_cells(saved: DataFrame) -> list[tuple[int, str]]:
+    """Year label columns of a sheet, found by header name; fails when there are none."""
     cells = select_year_columns(saved)
     if not cells:
         raise ValueError(f"no label_<year> column among {saved.columns}")
@@ -30,7 +31,7 @@ def _year_cells(saved: DataFrame) -> list[tuple[int, str]]:
 
 def score_saved_rows(saved: DataFrame, threshold=DEFAULT_THRESHOLD, keys=("report_id", "row_no")) -> DataFrame:
     """Adds ``is_significant`` and ``peak_year`` to saved rows, computed from the parsed labels."""
-    cells = _year_cells(saved)
+    cells = year_cells(saved)
     vals = F.array(*[parse_leading_amount(F.col(c)) for _, c in cells])
     view = saved_report_view(saved)
     return view.withColumns(
@@ -45,7 +46,7 @@ def saved_report_scoring(saved: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataF
 
 def saved_report_cells(saved: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFrame:
     """Per saved row and year cell: ``report_id, row_no, year, label, value, highlight``."""
-    cells = _year_cells(saved)
+    cells = year_cells(saved)
     scored = score_saved_rows(saved, threshold)
     return cell_highlights(
         scored,
@@ -57,7 +58,7 @@ def saved_report_cells(saved: DataFrame, threshold=DEFAULT_THRESHOLD) -> DataFra
 
 def saved_label_parse_failures(saved: DataFrame) -> DataFrame:
     """Quarantine list: ``report_id, row_no, year, label`` for every year cell that reads no number."""
-    cells = _year_cells(saved)
+    cells = year_cells(saved)
     rows = [
         F.struct(
             F.lit(y).cast("int").alias("year"),
