@@ -110,15 +110,15 @@ def read_published_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A table folder named ``name`` under the cluster's shared checkpoint folder.
+    """A table folder named ``name`` under the cluster's shared folder.
 
     The shared folder is the session's ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory); every executor can reach it, so a job
-    may write there and read the result back on any node.
+    context's checkpoint directory), which every executor can reach; when
+    neither is set, the SQL warehouse folder is used instead.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/ledgerlens/{name}"
