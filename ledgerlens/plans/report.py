@@ -60,7 +60,7 @@ def order_by_name(report: DataFrame) -> DataFrame:
 
 def name_order() -> list[Column]:
     """Sort keys of the printed report: lower-cased name, NULLs first, then customer id."""
-    return [F.lower(F.col("customer_name")).asc_nulls_first(), F.col("customer_id").asc_nulls_first()]
+    return [k.asc_nulls_first() for k in _name_keys()]
 
 
 def sales_display(report: DataFrame, spec: PeriodSpec) -> DataFrame:
@@ -263,18 +263,24 @@ def sort_by_name(report: DataFrame) -> DataFrame:
     Each row then gets its rank inside its sort partition, and the partition's
     offset -- the row count of all earlier partitions -- comes from a table
     with one row per partition, which is broadcast back.  The sorted rows are
-    persisted so both passes see the same partitioning.
+    checkpointed to the session's reliable checkpoint folder, so both passes
+    see the same partitions even if an executor is lost in between.  The name
+    as written is the last sort key, so only fully identical rows can trade
+    places.
     """
-    keyed = report.select("customer_id", "customer_name", *[k.alias(f"_k{i}") for i, k in enumerate(_name_keys())])
-    sorted_rows = keyed.orderBy(*[F.col(f"_k{i}").asc_nulls_first() for i in range(len(_name_keys()))]).select(
+    keys = _name_keys()
+    keyed = report.select("customer_id", "customer_name", *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+    sorted_rows = keyed.orderBy(*[F.col(f"_k{i}").asc_nulls_first() for i in range(len(keys))]).select(
         "customer_id", "customer_name",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
-    ).persist()
+    ).checkpoint(eager=True)
     # The partition id is in the upper bits of the generated id; the lower 33
     # bits count rows within the partition from 0.
     local = F.col("_row") - F.shiftleft(F.col("_part").cast("long"), 33)
     counts = sorted_rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per sort partition: the window runs over a table as small as
+    # the partition count, never over the data.
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
@@ -288,4 +294,4 @@ def sort_by_name(report: DataFrame) -> DataFrame:
 
 
 def _name_keys() -> list[Column]:
-    return [F.lower(F.col("customer_name")), F.col("customer_id")]
+    return [F.lower(F.col("customer_name")), F.col("customer_id"), F.col("customer_name")]

@@ -101,14 +101,23 @@ def publish_csv(df: DataFrame, folder: str) -> str:
     return publish(df, folder, "csv", CSV_OPTIONS)
 
 
-def read_published_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest saved sheet in ``folder``, every column named from its header and read as text."""
-    raw = read_published(spark, folder, "csv", CSV_READ_OPTIONS)
+def restore_empty_strings(raw: DataFrame) -> DataFrame:
+    """Maps the quoted-empty marker of ``CSV_READ_OPTIONS`` back to the empty string."""
     return raw.select(
         *[F.when(F.col(f"`{c}`") == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
     )
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Delimited text written with ``CSV_OPTIONS``: columns named from the header, all text."""
+    return restore_empty_strings(spark.read.options(**CSV_READ_OPTIONS).csv(path))
+
+
+def read_published_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest saved sheet in ``folder``, every column named from its header and read as text."""
+    return restore_empty_strings(read_published(spark, folder, "csv", CSV_READ_OPTIONS))
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A table folder named ``name`` under the cluster's shared folder.
 

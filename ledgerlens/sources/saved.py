@@ -10,26 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.highlights import select_year_columns
-
-# Delimited-text settings shared by the writer and the reader of saved
-# reports.  A NULL is written as \N, so an empty string stays an empty string
-# after the round trip; quotes inside values are doubled.
-CSV_OPTIONS = {
-    "header": "true",
-    "nullValue": "\\N",
-    "emptyValue": "",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "encoding": "UTF-8",
-}
+from ledgerlens.sinks.tables import read_csv_text
 
 SPACER_COLUMNS = ("spacer_1", "spacer_2")
 
 
 def read_saved_csv(spark: SparkSession, path: str) -> DataFrame:
     """A report folder written as delimited text, with every column named from the header, as text."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+    return read_csv_text(spark, path)
 
 
 def saved_report_view(saved: DataFrame) -> DataFrame:
