@@ -36,7 +36,9 @@ def peak_year(vals: Column, years: Sequence[int] | Column) -> Column:
     """
     years_arr = years if isinstance(years, Column) else F.array(*[F.lit(int(y)) for y in years])
     pos = F.array_position(vals, F.array_max(vals)).cast("int")
-    return F.element_at(years_arr, pos).cast("int")
+    # The explicit NULL test matters: generated code for element_at over a
+    # literal array does not return NULL for a NULL index.
+    return F.when(pos.isNotNull(), F.element_at(years_arr, pos)).cast("int")
 
 
 def with_highlights(df: DataFrame, vals: Column, years: Sequence[int], threshold) -> DataFrame:
