@@ -3,9 +3,10 @@
 A table of specs (``spec_id, full_years, ytd_only_years, as_of,
 threshold``) is validated with column expressions, then exploded into one
 row per (spec, year).  That relation is as small as the spec table -- it
-does not grow with the invoice lines -- and is broadcast into an equi-join
-on the line's year, so the fact table is scanned once for all specs and the
-per-spec sums share one partial-plus-final aggregate.
+does not grow with the invoice lines -- and its size is checked before it
+is broadcast.  Lines are summed per customer, year and day first; only
+those sums are fanned out to the specs listing their year, so the fact
+table is scanned once for all specs and no line is copied per spec.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from ledgerlens.operators.filters import filter_known_customer, with_period_colu
 
 INT_ARRAY = "array<int>"
 SHOWN_TYPE = "decimal(28,2)"
-# Largest spec-year relation that is broadcast into the fact join; beyond it
-# the join is left to the planner (shuffle on year).
+# Largest spec-year relation (valid specs times the longest year list) that
+# is broadcast into the joins; beyond it the joins are left to the planner.
 BROADCAST_SPEC_YEARS = 100_000
 
 
@@ -89,56 +90,81 @@ def spec_years(specs: DataFrame) -> DataFrame:
     )
 
 
-def _bounded_broadcast(small: DataFrame) -> DataFrame:
-    """Broadcasts ``small`` only after checking its row count against ``BROADCAST_SPEC_YEARS``."""
-    return F.broadcast(small) if small.count() <= BROADCAST_SPEC_YEARS else small
+def spec_table_shape(specs: DataFrame) -> tuple[int, int]:
+    """Number of valid specs and the length of the longest year list, from one small job."""
+    row = valid_specs(specs).agg(
+        F.count(F.lit(1)), F.coalesce(F.max(F.size("years")), F.lit(0))
+    ).first()
+    return int(row[0]), int(row[1])
 
 
-def _lines_by_spec_year(lines: DataFrame, specs: DataFrame) -> DataFrame:
-    """Each line naming a customer, once for every valid spec that lists its effective year."""
-    dated = with_period_columns(filter_known_customer(lines)).filter(F.col("year").isNotNull())
-    years = _bounded_broadcast(spec_years(specs))
-    joined = dated.join(years, "year")
-    return joined.select(
-        "spec_id",
-        "customer_id",
-        "pos",
-        "is_full",
-        "amount",
-        F.when(F.col("day_of_year") <= F.col("cutoff"), F.col("amount")).otherwise(F.lit(0)).alias("ytd_part"),
-    )
+def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(df) if small else df
 
 
-def customer_sales_by_spec(lines: DataFrame, specs: DataFrame) -> DataFrame:
-    """Per valid spec and customer id: ``total_sales`` and ``cells``, one struct per listed year.
+def _day_sums(lines: DataFrame, specs: DataFrame, keys: list[str], small: bool) -> DataFrame:
+    """Amounts of lines naming a customer, summed per ``keys``, year and ordinal day.
 
-    Two aggregates: per (spec, customer, year) over the lines -- partial per
-    task, so a hot customer sends one row per task -- then per (spec,
-    customer) over those few rows.  ``cells`` holds at most one entry per
-    year of the spec, so it is bounded by the spec, not by the data.
+    Only years that some valid spec lists are kept (a semi join against the
+    listed years).  This runs before any per-spec fan-out: partial
+    aggregation in every scan task leaves at most one row per key and day,
+    so a customer holding a large share of all lines costs no more than any
+    other, and the fan-out below works on the reduced rows.
     """
-    per_year = (
-        _lines_by_spec_year(lines, specs)
-        .groupBy("spec_id", "customer_id", "pos")
-        .agg(F.sum("amount").alias("year_sum"), F.sum("ytd_part").alias("ytd_sum"))
+    dated = with_period_columns(filter_known_customer(lines))
+    listed = _maybe_broadcast(spec_years(specs).select("year").distinct(), small)
+    kept = dated.join(listed, "year", "left_semi")
+    return kept.groupBy(*keys, "year", "day_of_year").agg(F.sum("amount").alias("amount"))
+
+
+def _by_spec_year(day_sums: DataFrame, specs: DataFrame, keys: list[str], small: bool) -> DataFrame:
+    """Each day sum once for every valid spec listing its year, with its YTD part under that spec's cutoff."""
+    joined = day_sums.join(_maybe_broadcast(spec_years(specs), small), "year")
+    ytd_part = F.when(F.col("day_of_year") <= F.col("cutoff"), F.col("amount")).otherwise(F.lit(0))
+    return joined.select("spec_id", *keys, "pos", "amount", ytd_part.alias("ytd_part"))
+
+
+def _is_small(shape: tuple[int, int]) -> bool:
+    n_specs, width = shape
+    return n_specs * max(width, 1) <= BROADCAST_SPEC_YEARS
+
+
+def customer_sales_by_spec(lines: DataFrame, specs: DataFrame, shape: tuple[int, int] | None = None) -> DataFrame:
+    """Per valid spec and customer id: ``total_sales`` and per-position ``full_sums`` / ``ytd_sums`` arrays.
+
+    One aggregate per (spec, customer) over the day sums, with one
+    conditional sum per year position; the arrays are as long as the
+    longest year list, so they are bounded by the spec table, not the data.
+    A position with nothing summed holds NULL.
+    """
+    shape = shape or spec_table_shape(specs)
+    width, small = max(shape[1], 1), _is_small(shape)
+    parts = _by_spec_year(_day_sums(lines, specs, ["customer_id"], small), specs, ["customer_id"], small)
+    pos, amount, ytd = F.col("pos"), F.col("amount"), F.col("ytd_part")
+    sums = parts.groupBy("spec_id", "customer_id").agg(
+        F.sum(amount).cast(MONEY).alias("total_sales"),
+        *[F.sum(F.when(pos == k, amount)).alias(f"_full{k}") for k in range(width)],
+        *[F.sum(F.when(pos == k, ytd)).alias(f"_ytd{k}") for k in range(width)],
     )
-    return per_year.groupBy("spec_id", "customer_id").agg(
-        F.sum("year_sum").cast(MONEY).alias("total_sales"),
-        F.collect_list(F.struct("pos", "year_sum", "ytd_sum")).alias("cells"),
+    return sums.select(
+        "spec_id",
+        "customer_id",
+        "total_sales",
+        F.array(*[F.col(f"_full{k}") for k in range(width)]).alias("full_sums"),
+        F.array(*[F.col(f"_ytd{k}") for k in range(width)]).alias("ytd_sums"),
     )
 
 
-def _zero_filled_cells(cells: Column, years: Column, n_full: Column) -> Column:
+def _zero_filled_cells(full_sums: Column, ytd_sums: Column, years: Column, n_full: Column) -> Column:
     """Array over the spec's years of (year, full_amount, ytd_amount), 0 where nothing was summed."""
-    by_pos = F.map_from_entries(F.transform(cells, lambda c: F.struct(c["pos"], c)))
     zero = F.lit(0).cast(MONEY)
 
     def cell(y, k):
-        found = F.try_element_at(by_pos, k)
+        at = k + 1
         return F.struct(
             y.alias("year"),
-            F.when(k < n_full, F.coalesce(found["year_sum"].cast(MONEY), zero)).alias("full_amount"),
-            F.coalesce(found["ytd_sum"].cast(MONEY), zero).alias("ytd_amount"),
+            F.when(k < n_full, F.coalesce(F.element_at(full_sums, at).cast(MONEY), zero)).alias("full_amount"),
+            F.coalesce(F.element_at(ytd_sums, at).cast(MONEY), zero).alias("ytd_amount"),
         )
 
     return F.transform(years, cell)
@@ -149,8 +175,9 @@ def reports_by_spec(lines: DataFrame, customers: DataFrame, specs: DataFrame) ->
 
     Kept ids have a positive total and a customer row; an id stored k times gives k rows.
     """
-    sales = customer_sales_by_spec(lines, specs).filter(F.col("total_sales") > 0)
-    info = _bounded_broadcast(valid_specs(specs).select("spec_id", "years", "n_full", "threshold"))
+    shape = spec_table_shape(specs)
+    sales = customer_sales_by_spec(lines, specs, shape).filter(F.col("total_sales") > 0)
+    info = _maybe_broadcast(valid_specs(specs).select("spec_id", "years", "n_full", "threshold"), _is_small(shape))
     names = customers.select("customer_id", F.col("name").alias("customer_name"))
     joined = sales.join(info, "spec_id").join(names, "customer_id")
     return joined.select(
@@ -160,7 +187,7 @@ def reports_by_spec(lines: DataFrame, customers: DataFrame, specs: DataFrame) ->
         "total_sales",
         "years",
         "threshold",
-        _zero_filled_cells(F.col("cells"), F.col("years"), F.col("n_full")).alias("vals"),
+        _zero_filled_cells(F.col("full_sums"), F.col("ytd_sums"), F.col("years"), F.col("n_full")).alias("vals"),
     )
 
 
@@ -192,12 +219,15 @@ def highlights_for_each_spec(lines: DataFrame, customers: DataFrame, specs: Data
 def summary_for_each_spec(lines: DataFrame, specs: DataFrame) -> DataFrame:
     """``spec_id, year, full_total, ytd_total, line`` for every valid spec and listed year.
 
-    Sums are grouped by (spec, year) -- a handful of groups, so partial
-    aggregation leaves one row per group per task -- and joined back to the
-    spec-year relation so years without lines show 0.
+    Lines are first summed per (year, day) -- at most 366 rows per listed
+    year leave each task -- then fanned out to the specs and summed per
+    (spec, year), and joined back to the spec-year relation so years
+    without lines show 0.
     """
+    shape = spec_table_shape(specs)
+    small = _is_small(shape)
     sums = (
-        _lines_by_spec_year(lines, specs)
+        _by_spec_year(_day_sums(lines, specs, [], small), specs, [], small)
         .groupBy("spec_id", "pos")
         .agg(F.sum("amount").alias("year_sum"), F.sum("ytd_part").alias("ytd_sum"))
     )
