@@ -36,9 +36,9 @@ def date_day_of_year(d) -> Column:
     return F.dayofyear(_col(d))
 
 
-def as_of_cutoff(as_of: date) -> Column:
-    """Ordinal day of the run date: the inclusive YTD cutoff for every year."""
-    return F.dayofyear(F.lit(as_of))
+def as_of_cutoff(as_of) -> Column:
+    """Ordinal day of the run date (a date, or a date column): the inclusive YTD cutoff for every year."""
+    return F.dayofyear(F.lit(as_of) if isinstance(as_of, date) else _col(as_of))
 
 
 def predicate_in_year(year_col, year: int) -> Column:

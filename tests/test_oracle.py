@@ -12,7 +12,8 @@ import pytest
 from compare import differences
 
 from ledgerlens.plans import expected_sql as q
-from ledgerlens.plans import jobs
+from ledgerlens.plans import jobs, steps
+from ledgerlens.plans import steps_sql as s
 
 CASES = {
     "scan_invoice_lines": (jobs.scan_invoice_lines, q.SCAN_INVOICE_LINES_SQL),
@@ -59,6 +60,31 @@ CASES = {
     "sink_yearly_summary": (jobs.sink_yearly_summary, q.YEARLY_SUMMARY_SQL),
     "highlights_from_saved_labels": (jobs.highlights_from_saved_labels, q.HIGHLIGHTS_FROM_SAVED_LABELS_SQL),
     "yearly_customer_report": (jobs.yearly_customer_report, q.SALES_HIGHLIGHTED_SQL),
+    "project_rename": (steps.project_rename, s.PROJECT_RENAME_SQL),
+    "effective_date": (steps.effective_date_step, s.EFFECTIVE_DATE_SQL),
+    "date_year": (steps.date_year_step, s.DATE_YEAR_SQL),
+    "date_day_of_year": (steps.date_day_of_year_step, s.DATE_DAY_OF_YEAR_SQL),
+    "as_of_cutoff": (steps.as_of_cutoff_step, s.AS_OF_CUTOFF_SQL),
+    "predicate_in_year": (steps.predicate_in_year_step, s.PREDICATE_IN_YEAR_SQL),
+    "predicate_ytd": (steps.predicate_ytd_step, s.PREDICATE_YTD_SQL),
+    "conditional_amount": (steps.conditional_amount_step, s.CONDITIONAL_AMOUNT_SQL),
+    "customer_sales_cte": (steps.customer_sales_cte, s.CUSTOMER_SALES_CTE_SQL),
+    "sum_by_customer": (steps.sum_by_customer, s.SUM_BY_CUSTOMER_SQL),
+    "report_row_count": (steps.report_row_count, s.REPORT_ROW_COUNT_SQL),
+    "contact_name": (steps.contact_name_step, s.CONTACT_NAME_SQL),
+    "billing_address": (steps.billing_address_step, s.BILLING_ADDRESS_SQL),
+    "format_amount": (steps.format_amount_step, s.FORMAT_AMOUNT_SQL),
+    "format_full_ytd": (steps.format_full_ytd_step, s.FORMAT_FULL_YTD_SQL),
+    "format_currency": (steps.format_currency_step, s.FORMAT_CURRENCY_SQL),
+    "label_full_years": (steps.label_full_years, s.LABEL_FULL_YEARS_SQL),
+    "label_ytd_years": (steps.label_ytd_years, s.LABEL_YTD_YEARS_SQL),
+    "drop_columns": (steps.drop_columns, s.DROP_COLUMNS_SQL),
+    "constant_columns": (steps.constant_columns, s.CONSTANT_COLUMNS_SQL),
+    "reorder_columns": (steps.reorder_columns, s.REORDER_COLUMNS_SQL),
+    "flag_significant": (steps.flag_significant, s.FLAG_SIGNIFICANT_SQL),
+    "peak_year": (steps.peak_year, s.PEAK_YEAR_SQL),
+    "select_year_columns": (steps.select_year_columns, s.SELECT_YEAR_COLUMNS_SQL),
+    "parse_leading_amount": (steps.parse_leading_amount_step, s.PARSE_LEADING_AMOUNT_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
