@@ -57,7 +57,29 @@ def conditional_amount(predicate: Column, amount="amount") -> Column:
     return F.when(predicate, _col(amount)).otherwise(F.lit(0))
 
 
-def pushable_year_range(years: Iterable[int], txn_date="txn_date", ship_date="ship_date") -> Column:
+def sql_name(name: str) -> str:
+    """A column name quoted for a Spark SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def effective_date_sql(txn_date: str = "txn_date", ship_date: str = "ship_date") -> str:
+    """SQL text of ``effective_date`` over named columns, for plans built as expressions."""
+    return f"coalesce({sql_name(txn_date)}, {sql_name(ship_date)})"
+
+
+def pushable_year_range_sql(years: Iterable[int], txn_date: str = "txn_date", ship_date: str = "ship_date") -> str:
+    """SQL text of ``pushable_year_range``."""
+    years = list(years)
+    lo = date(min(years), 1, 1).isoformat()
+    hi = date(max(years) + 1, 1, 1).isoformat()
+    txn, ship = sql_name(txn_date), sql_name(ship_date)
+    return (
+        f"(({txn} >= DATE'{lo}' AND {txn} < DATE'{hi}') OR "
+        f"({txn} IS NULL AND {ship} >= DATE'{lo}' AND {ship} < DATE'{hi}'))"
+    )
+
+
+def pushable_year_range(years: Iterable[int], txn_date: str = "txn_date", ship_date: str = "ship_date") -> Column:
     """A range test on the stored dates that a Parquet scan can push down.
 
     A year test on ``coalesce(txn_date, ship_date)`` is opaque to the scan;
@@ -65,10 +87,4 @@ def pushable_year_range(years: Iterable[int], txn_date="txn_date", ship_date="sh
     years be skipped.  It is a superset test: pair it with the exact
     ``isin`` test, since the year list may have gaps.
     """
-    years = list(years)
-    lo = date(min(years), 1, 1)
-    hi = date(max(years) + 1, 1, 1)
-    txn, ship = _col(txn_date), _col(ship_date)
-    return ((txn >= F.lit(lo)) & (txn < F.lit(hi))) | (
-        txn.isNull() & (ship >= F.lit(lo)) & (ship < F.lit(hi))
-    )
+    return F.expr(pushable_year_range_sql(years, txn_date, ship_date))

@@ -24,6 +24,12 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The contact name and one-line address over the canonical customer columns,
+# as SQL text for projections built in one call.
+CONTACT_NAME_SQL = "concat_ws(' ', first_name, last_name)"
+BILLING_ADDRESS_SQL = "concat_ws(', ', addr1, addr2, city, state, postal_code)"
+
+
 def contact_name(first="first_name", last="last_name") -> Column:
     """First and last name joined by one space; NULL parts skipped, empty parts kept."""
     return F.concat_ws(" ", _col(first), _col(last))

@@ -12,37 +12,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import conditional_amount
+from ledgerlens.functions.dates import sql_name
 from ledgerlens.operators.filters import counted_lines, with_period_columns
 from ledgerlens.spec import PeriodSpec
 
 MONEY = "decimal(28,2)"
 
 
-def _zero_filled_sum(predicate: Column, amount: str = "amount") -> Column:
-    """Sum of the amount where the predicate holds; 0 (never NULL) over no amounts."""
-    return F.coalesce(F.sum(conditional_amount(predicate, amount)), F.lit(0)).cast(MONEY)
+def _zero_filled_sum(condition: str, amount: str, alias: str) -> Column:
+    """Sum of the amount where the SQL condition holds; 0 (never NULL) over no amounts.
+
+    Given as SQL text: one call into the JVM per column, however many
+    operators the expression holds.
+    """
+    return F.expr(
+        f"CAST(coalesce(sum(CASE WHEN {condition} THEN {sql_name(amount)} ELSE 0 END), 0) AS {MONEY})"
+        f" AS {sql_name(alias)}"
+    )
 
 
 def full_year_sums(spec: PeriodSpec, year_col="year", amount="amount") -> list[Column]:
     """``full_<y>`` aggregate for each full year."""
-    return [
-        _zero_filled_sum(F.col(year_col) == F.lit(y), amount).alias(f"full_{y}") for y in spec.full_years
-    ]
+    return [_zero_filled_sum(f"{sql_name(year_col)} = {y}", amount, f"full_{y}") for y in spec.full_years]
 
 
 def ytd_sums(spec: PeriodSpec, year_col="year", doy_col="day_of_year", amount="amount") -> list[Column]:
     """``ytd_<y>`` aggregate for every listed year, all cut at the spec's cutoff day."""
-    cutoff = F.lit(spec.cutoff)
     return [
-        _zero_filled_sum((F.col(year_col) == F.lit(y)) & (F.col(doy_col) <= cutoff), amount).alias(f"ytd_{y}")
+        _zero_filled_sum(
+            f"{sql_name(year_col)} = {y} AND {sql_name(doy_col)} <= {spec.cutoff}", amount, f"ytd_{y}"
+        )
         for y in spec.all_years
     ]
 
 
 def net_total(amount="amount") -> Column:
     """Net sum of all counted amounts, ignoring the cutoff; NULL when all are NULL."""
-    return F.sum(F.col(amount)).cast(MONEY).alias("total_sales")
+    return F.expr(f"CAST(sum({sql_name(amount)}) AS {MONEY}) AS total_sales")
 
 
 def customer_period_sales(lines: DataFrame, spec: PeriodSpec, key: str = "customer_id") -> DataFrame:
@@ -89,22 +95,29 @@ def company_period_sums(lines: DataFrame, spec: PeriodSpec) -> DataFrame:
     return prepared.agg(*full_year_sums(spec), *ytd_sums(spec))
 
 
+def year_rows_sql(spec: PeriodSpec, full_name: str, ytd_name: str, full_fmt: str = "full_{}", ytd_fmt: str = "ytd_{}") -> str:
+    """SQL text that turns one wide row into one row per listed year.
+
+    ``inline`` over an array of ``(year, <full_name>, <ytd_name>)`` structs
+    taken from the ``full_<y>`` / ``ytd_<y>`` columns; the full figure is
+    NULL for YTD-only years.  No shuffle: each input row expands in place.
+    """
+    null_money = f"CAST(NULL AS {MONEY})"
+    structs = [
+        f"named_struct('year', CAST({y} AS INT), "
+        f"'{full_name}', {sql_name(full_fmt.format(y)) if y in spec.full_years else null_money}, "
+        f"'{ytd_name}', {sql_name(ytd_fmt.format(y))})"
+        for y in spec.all_years
+    ]
+    return f"inline(array({', '.join(structs)}))"
+
+
 def period_sums_by_year(wide: DataFrame, spec: PeriodSpec) -> DataFrame:
     """Reshapes one wide row of period sums into ``year, full_total, ytd_total`` rows.
 
     ``full_total`` is NULL for YTD-only years.
     """
-    rows = []
-    for y in spec.all_years:
-        full = F.col(f"full_{y}") if y in spec.full_years else F.lit(None).cast(MONEY)
-        rows.append(
-            F.struct(
-                F.lit(y).cast("int").alias("year"),
-                full.alias("full_total"),
-                F.col(f"ytd_{y}").alias("ytd_total"),
-            )
-        )
-    return wide.select(F.inline(F.array(*rows)))
+    return wide.selectExpr(year_rows_sql(spec, "full_total", "ytd_total"))
 
 
 def company_totals(lines: DataFrame, spec: PeriodSpec) -> DataFrame:

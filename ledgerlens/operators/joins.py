@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import billing_address, contact_name
+from ledgerlens.functions.text import BILLING_ADDRESS_SQL, CONTACT_NAME_SQL
 
 
 def customer_contacts(customers: DataFrame) -> DataFrame:
@@ -14,13 +14,13 @@ def customer_contacts(customers: DataFrame) -> DataFrame:
     ``customer_id, customer_name, contact_name, email, phone_number,
     billing_address``.  Repeated ids are kept; text is not trimmed.
     """
-    return customers.select(
+    return customers.selectExpr(
         "customer_id",
-        F.col("name").alias("customer_name"),
-        contact_name().alias("contact_name"),
-        F.col("email"),
-        F.col("phone").alias("phone_number"),
-        billing_address().alias("billing_address"),
+        "name AS customer_name",
+        f"{CONTACT_NAME_SQL} AS contact_name",
+        "email",
+        "phone AS phone_number",
+        f"{BILLING_ADDRESS_SQL} AS billing_address",
     )
 
 

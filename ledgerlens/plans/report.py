@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import date_day_of_year, date_year, effective_date
 from ledgerlens.functions.text import PARSED_TYPE, display_round, format_currency, parse_leading_amount
-from ledgerlens.operators.aggregates import MONEY, company_totals, customer_period_sales, sum_by_customer
+from ledgerlens.operators.aggregates import (
+    MONEY,
+    company_totals,
+    customer_period_sales,
+    sum_by_customer,
+    year_rows_sql,
+)
 from ledgerlens.operators.filters import counted_lines, filter_positive_total, with_period_columns
 from ledgerlens.operators.highlights import cell_highlights, flag_significant, peak_year, shown_values
 from ledgerlens.operators.joins import customer_contacts, join_customers, known_flag
@@ -119,15 +125,7 @@ def with_summary_line(totals: DataFrame) -> DataFrame:
 def customer_year_sales(lines: DataFrame, spec: PeriodSpec) -> DataFrame:
     """Per customer id with counted lines and per listed year: ``full_amount`` (NULL for YTD-only) and ``ytd_amount``."""
     wide = customer_period_sales(lines, spec)
-    rows = [
-        F.struct(
-            F.lit(y).cast("int").alias("year"),
-            (F.col(f"full_{y}") if y in spec.full_years else F.lit(None).cast(MONEY)).alias("full_amount"),
-            F.col(f"ytd_{y}").alias("ytd_amount"),
-        )
-        for y in spec.all_years
-    ]
-    return wide.select("customer_id", F.inline(F.array(*rows)))
+    return wide.selectExpr("customer_id", year_rows_sql(spec, "full_amount", "ytd_amount"))
 
 
 def excluded_customers(lines: DataFrame, customers: DataFrame, spec: PeriodSpec) -> DataFrame:

@@ -1,9 +1,12 @@
 """File scans of the accounting extracts into the report's typed columns.
 
-Each scan reads with an explicit schema (no type inference over the data),
-fails when a column it needs is missing from the files, and renames the
-stored columns to the canonical names the operators use.  Only the named
-columns are read, so Parquet column pruning applies.
+Each scan loads the table once, fails when a column it needs is missing from
+the files, and casts every used column to an explicit type under the
+canonical name the operators use.  The stored schema comes from file
+metadata only (no inference over the data).  Only the named columns are
+read, so Parquet column pruning applies.  The rename and the casts are one
+projection given as SQL expressions, so building it costs one call into the
+JVM rather than several per column.
 """
 
 from __future__ import annotations
@@ -62,18 +65,32 @@ INVOICE_LINES_SCHEMA = T.StructType(
 CUSTOMERS_SCHEMA = T.StructType([T.StructField(c, t) for c, t in CUSTOMER_COLUMNS.values()])
 
 
-def require_columns(spark: SparkSession, path: str, needed: Iterable[str], fmt: str = "parquet") -> None:
-    """Raise ``ValueError`` naming every needed column the stored files lack.
+def sql_name(name: str) -> str:
+    """A column name quoted for a Spark SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _cast_as(stored: str, t: T.DataType, name: str) -> str:
+    return f"CAST({sql_name(stored)} AS {t.simpleString()}) AS {sql_name(name)}"
+
+
+def check_columns(present: Iterable[str], needed: Iterable[str], path: str) -> None:
+    """Raise ``ValueError`` naming every needed column that is not present.
 
-    Only file metadata is read.  With an explicit schema alone, Spark would
-    silently return NULLs for a missing column.
+    With an explicit schema alone, Spark would silently return NULLs for a
+    missing column.
     """
-    present = set(spark.read.format(fmt).load(path).columns)
-    missing = [c for c in needed if c not in present]
+    have = set(present)
+    missing = [c for c in needed if c not in have]
     if missing:
         raise ValueError(f"{path}: missing column(s) {', '.join(missing)}")
 
 
+def require_columns(spark: SparkSession, path: str, needed: Iterable[str], fmt: str = "parquet") -> None:
+    """Raise ``ValueError`` naming every needed column the stored files lack; reads file metadata only."""
+    check_columns(spark.read.format(fmt).load(path).columns, needed, path)
+
+
 def raw_invoice_lines_schema(extras: Iterable[str] = ()) -> T.StructType:
     """Explicit schema of the stored invoice-line columns to read."""
     fields = [T.StructField(c, t) for c, t in INVOICE_LINE_COLUMNS.values()]
@@ -83,16 +100,20 @@ def raw_invoice_lines_schema(extras: Iterable[str] = ()) -> T.StructType:
 
 def map_invoice_lines(raw: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
     """Rename and type stored invoice-line columns into the canonical four (plus extras)."""
-    cols = [F.col(stored).cast(t).alias(name) for name, (stored, t) in INVOICE_LINE_COLUMNS.items()]
-    cols += [F.col(c).cast(INVOICE_LINE_EXTRAS[c]) for c in extras]
-    return raw.select(*cols)
+    exprs = [_cast_as(stored, t, name) for name, (stored, t) in INVOICE_LINE_COLUMNS.items()]
+    exprs += [_cast_as(c, INVOICE_LINE_EXTRAS[c], c) for c in extras]
+    return raw.selectExpr(*exprs)
 
 
 def map_customers(raw: DataFrame) -> DataFrame:
     """Rename and type stored customer columns into the canonical eleven."""
-    return raw.select(
-        *[F.col(stored).cast(t).alias(name) for name, (stored, t) in CUSTOMER_COLUMNS.items()]
-    )
+    return raw.selectExpr(*[_cast_as(stored, t, name) for name, (stored, t) in CUSTOMER_COLUMNS.items()])
+
+
+def _load_checked(spark: SparkSession, path: str, needed: Iterable[str]) -> DataFrame:
+    raw = spark.read.parquet(path)
+    check_columns(raw.columns, needed, path)
+    return raw
 
 
 def scan_invoice_lines(spark: SparkSession, path: str, extras: Iterable[str] = ()) -> DataFrame:
@@ -102,15 +123,13 @@ def scan_invoice_lines(spark: SparkSession, path: str, extras: Iterable[str] = (
     text is not trimmed, NULLs stay NULL.
     """
     extras = list(extras)
-    schema = raw_invoice_lines_schema(extras)
-    require_columns(spark, path, schema.fieldNames())
-    return map_invoice_lines(spark.read.schema(schema).parquet(path), extras)
+    raw = _load_checked(spark, path, raw_invoice_lines_schema(extras).fieldNames())
+    return map_invoice_lines(raw, extras)
 
 
 def scan_customers(spark: SparkSession, path: str) -> DataFrame:
     """Customers as the eleven canonical columns; repeated ids kept, text unchanged."""
-    require_columns(spark, path, CUSTOMERS_SCHEMA.fieldNames())
-    return map_customers(spark.read.schema(CUSTOMERS_SCHEMA).parquet(path))
+    return map_customers(_load_checked(spark, path, CUSTOMERS_SCHEMA.fieldNames()))
 
 
 def read_period_specs(spark: SparkSession, path: str) -> DataFrame:
