@@ -25,76 +25,75 @@ SHOWN_TYPE = "decimal(28,2)"
 BROADCAST_SPEC_YEARS = 100_000
 
 
-def _list(name: str) -> Column:
-    return F.coalesce(F.col(name), F.array().cast(INT_ARRAY))
-
-
-def spec_reason(full="full_years", ytd="ytd_only_years", as_of="as_of", threshold="threshold") -> Column:
-    """First reason a stored spec is refused, or NULL: the rules of ``spec_problem`` as a column."""
-    f, y = _list(full), _list(ytd)
-    has_null = F.exists(f, lambda v: v.isNull()) | F.exists(y, lambda v: v.isNull())
-    return (
-        F.when(F.col(as_of).isNull() | F.col(threshold).isNull() | has_null, F.lit("missing_value"))
-        .when((F.size(f) + F.size(y)) == 0, F.lit("no_years"))
-        .when(
-            (F.size(F.array_distinct(f)) < F.size(f)) | (F.size(F.array_distinct(y)) < F.size(y)),
-            F.lit("repeated_year"),
-        )
-        .when(F.arrays_overlap(f, y), F.lit("overlap"))
-    )
+# Both year lists with a missing list read as empty.
+_FULL = "coalesce(full_years, CAST(array() AS array<int>))"
+_YTD = "coalesce(ytd_only_years, CAST(array() AS array<int>))"
+
+# First reason a stored spec is refused, or NULL: the rules of ``spec_problem``
+# (missing value, no years, a year twice in one list, a year in both lists).
+SPEC_REASON_SQL = f"""CASE
+  WHEN as_of IS NULL OR threshold IS NULL
+    OR exists({_FULL}, v -> v IS NULL) OR exists({_YTD}, v -> v IS NULL) THEN 'missing_value'
+  WHEN size({_FULL}) + size({_YTD}) = 0 THEN 'no_years'
+  WHEN size(array_distinct({_FULL})) < size({_FULL})
+    OR size(array_distinct({_YTD})) < size({_YTD}) THEN 'repeated_year'
+  WHEN arrays_overlap({_FULL}, {_YTD}) THEN 'overlap'
+END"""
+
+
+def spec_reason() -> Column:
+    """First reason a stored spec is refused, or NULL, as a column over the stored spec columns."""
+    return F.expr(SPEC_REASON_SQL)
 
 
 def validate_specs(specs: DataFrame) -> DataFrame:
     """``spec_id, valid, reason, cutoff`` for every stored spec."""
-    reason = spec_reason()
-    return specs.select(
-        "spec_id",
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-        F.dayofyear("as_of").alias("cutoff"),
+    return specs.selectExpr("*", f"{SPEC_REASON_SQL} AS reason").selectExpr(
+        "spec_id", "reason IS NULL AS valid", "reason", "dayofyear(as_of) AS cutoff"
     )
 
 
 def valid_specs(specs: DataFrame) -> DataFrame:
     """The usable specs with their year lists, cutoff and threshold; invalid ones are skipped."""
-    return specs.filter(spec_reason().isNull()).select(
+    return specs.filter(f"({SPEC_REASON_SQL}) IS NULL").selectExpr(
         "spec_id",
-        F.col("full_years").cast(INT_ARRAY).alias("full_years"),
-        F.col("ytd_only_years").cast(INT_ARRAY).alias("ytd_only_years"),
-        F.concat(_list("full_years"), _list("ytd_only_years")).alias("years"),
-        F.size(_list("full_years")).alias("n_full"),
-        F.dayofyear("as_of").alias("cutoff"),
-        F.col("threshold").cast(SHOWN_TYPE).alias("threshold"),
+        f"CAST(full_years AS {INT_ARRAY}) AS full_years",
+        f"CAST(ytd_only_years AS {INT_ARRAY}) AS ytd_only_years",
+        f"concat({_FULL}, {_YTD}) AS years",
+        f"size({_FULL}) AS n_full",
+        "dayofyear(as_of) AS cutoff",
+        f"CAST(threshold AS {SHOWN_TYPE}) AS threshold",
     )
 
 
 def report_schemas(specs: DataFrame) -> DataFrame:
     """``spec_id, position, column_name``: the numeric report's columns for each valid spec."""
-    v = valid_specs(specs)
-    names = F.concat(
-        F.array(F.lit("customer_id"), F.lit("customer_name")),
-        F.transform("full_years", lambda y: F.concat(F.lit("full_"), y.cast("string"))),
-        F.transform("years", lambda y: F.concat(F.lit("ytd_"), y.cast("string"))),
-        F.array(*[F.lit(c) for c in ("total_sales", "contact_name", "email", "phone_number", "billing_address")]),
+    names = (
+        "concat(array('customer_id', 'customer_name'), "
+        "transform(full_years, y -> concat('full_', CAST(y AS STRING))), "
+        "transform(years, y -> concat('ytd_', CAST(y AS STRING))), "
+        "array('total_sales', 'contact_name', 'email', 'phone_number', 'billing_address'))"
     )
-    return v.select("spec_id", F.posexplode(names).alias("pos", "column_name")).select(
-        "spec_id", (F.col("pos") + 1).cast("int").alias("position"), "column_name"
+    return valid_specs(specs).selectExpr("spec_id", f"posexplode({names}) AS (pos, column_name)").selectExpr(
+        "spec_id", "CAST(pos + 1 AS INT) AS position", "column_name"
     )
 
 
-def spec_years(specs: DataFrame) -> DataFrame:
+def _years_of(valid: DataFrame) -> DataFrame:
     """One row per valid spec and listed year: ``spec_id, pos, year, is_full, cutoff``."""
-    v = valid_specs(specs)
-    return v.select("spec_id", "n_full", "cutoff", F.posexplode("years").alias("pos", "year")).select(
-        "spec_id", "pos", "year", (F.col("pos") < F.col("n_full")).alias("is_full"), "cutoff"
+    return valid.selectExpr("spec_id", "n_full", "cutoff", "posexplode(years) AS (pos, year)").selectExpr(
+        "spec_id", "pos", "year", "pos < n_full AS is_full", "cutoff"
     )
 
 
-def spec_table_shape(specs: DataFrame) -> tuple[int, int]:
+def spec_years(specs: DataFrame) -> DataFrame:
+    """One row per valid spec and listed year: ``spec_id, pos, year, is_full, cutoff``."""
+    return _years_of(valid_specs(specs))
+
+
+def spec_table_shape(valid: DataFrame) -> tuple[int, int]:
     """Number of valid specs and the length of the longest year list, from one small job."""
-    row = valid_specs(specs).agg(
-        F.count(F.lit(1)), F.coalesce(F.max(F.size("years")), F.lit(0))
-    ).first()
+    row = valid.selectExpr("count(1)", "coalesce(max(size(years)), 0)").first()
     return int(row[0]), int(row[1])
 
 
@@ -102,7 +101,7 @@ def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def _day_sums(lines: DataFrame, specs: DataFrame, keys: list[str], small: bool) -> DataFrame:
+def _day_sums(lines: DataFrame, years: DataFrame, keys: list[str], small: bool) -> DataFrame:
     """Amounts of lines naming a customer, summed per ``keys``, year and ordinal day.
 
     Only years that some valid spec lists are kept (a semi join against the
@@ -112,16 +111,17 @@ def _day_sums(lines: DataFrame, specs: DataFrame, keys: list[str], small: bool)
     other, and the fan-out below works on the reduced rows.
     """
     dated = with_period_columns(filter_known_customer(lines))
-    listed = _maybe_broadcast(spec_years(specs).select("year").distinct(), small)
+    listed = _maybe_broadcast(years.select("year").distinct(), small)
     kept = dated.join(listed, "year", "left_semi")
-    return kept.groupBy(*keys, "year", "day_of_year").agg(F.sum("amount").alias("amount"))
+    return kept.groupBy(*keys, "year", "day_of_year").agg(F.expr("sum(amount) AS amount"))
 
 
-def _by_spec_year(day_sums: DataFrame, specs: DataFrame, keys: list[str], small: bool) -> DataFrame:
+def _by_spec_year(day_sums: DataFrame, years: DataFrame, keys: list[str], small: bool) -> DataFrame:
     """Each day sum once for every valid spec listing its year, with its YTD part under that spec's cutoff."""
-    joined = day_sums.join(_maybe_broadcast(spec_years(specs), small), "year")
-    ytd_part = F.when(F.col("day_of_year") <= F.col("cutoff"), F.col("amount")).otherwise(F.lit(0))
-    return joined.select("spec_id", *keys, "pos", "amount", ytd_part.alias("ytd_part"))
+    joined = day_sums.join(_maybe_broadcast(years, small), "year")
+    return joined.selectExpr(
+        "spec_id", *keys, "pos", "amount", "CASE WHEN day_of_year <= cutoff THEN amount ELSE 0 END AS ytd_part"
+    )
 
 
 def _is_small(shape: tuple[int, int]) -> bool:
@@ -129,45 +129,43 @@ def _is_small(shape: tuple[int, int]) -> bool:
     return n_specs * max(width, 1) <= BROADCAST_SPEC_YEARS
 
 
-def customer_sales_by_spec(lines: DataFrame, specs: DataFrame, shape: tuple[int, int] | None = None) -> DataFrame:
-    """Per valid spec and customer id: ``total_sales`` and per-position ``full_sums`` / ``ytd_sums`` arrays.
-
-    One aggregate per (spec, customer) over the day sums, with one
-    conditional sum per year position; the arrays are as long as the
-    longest year list, so they are bounded by the spec table, not the data.
-    A position with nothing summed holds NULL.
-    """
-    shape = shape or spec_table_shape(specs)
+def _sales_by_spec(lines: DataFrame, valid: DataFrame, shape: tuple[int, int]) -> DataFrame:
     width, small = max(shape[1], 1), _is_small(shape)
-    parts = _by_spec_year(_day_sums(lines, specs, ["customer_id"], small), specs, ["customer_id"], small)
-    pos, amount, ytd = F.col("pos"), F.col("amount"), F.col("ytd_part")
+    years = _years_of(valid)
+    parts = _by_spec_year(_day_sums(lines, years, ["customer_id"], small), years, ["customer_id"], small)
     sums = parts.groupBy("spec_id", "customer_id").agg(
-        F.sum(amount).cast(MONEY).alias("total_sales"),
-        *[F.sum(F.when(pos == k, amount)).alias(f"_full{k}") for k in range(width)],
-        *[F.sum(F.when(pos == k, ytd)).alias(f"_ytd{k}") for k in range(width)],
+        F.expr(f"CAST(sum(amount) AS {MONEY}) AS total_sales"),
+        *[F.expr(f"sum(CASE WHEN pos = {k} THEN amount END) AS _full{k}") for k in range(width)],
+        *[F.expr(f"sum(CASE WHEN pos = {k} THEN ytd_part END) AS _ytd{k}") for k in range(width)],
     )
-    return sums.select(
+    return sums.selectExpr(
         "spec_id",
         "customer_id",
         "total_sales",
-        F.array(*[F.col(f"_full{k}") for k in range(width)]).alias("full_sums"),
-        F.array(*[F.col(f"_ytd{k}") for k in range(width)]).alias("ytd_sums"),
+        f"array({', '.join(f'_full{k}' for k in range(width))}) AS full_sums",
+        f"array({', '.join(f'_ytd{k}' for k in range(width))}) AS ytd_sums",
     )
 
 
-def _zero_filled_cells(full_sums: Column, ytd_sums: Column, years: Column, n_full: Column) -> Column:
-    """Array over the spec's years of (year, full_amount, ytd_amount), 0 where nothing was summed."""
-    zero = F.lit(0).cast(MONEY)
+def customer_sales_by_spec(lines: DataFrame, specs: DataFrame) -> DataFrame:
+    """Per valid spec and customer id: ``total_sales`` and per-position ``full_sums`` / ``ytd_sums`` arrays.
 
-    def cell(y, k):
-        at = k + 1
-        return F.struct(
-            y.alias("year"),
-            F.when(k < n_full, F.coalesce(F.element_at(full_sums, at).cast(MONEY), zero)).alias("full_amount"),
-            F.coalesce(F.element_at(ytd_sums, at).cast(MONEY), zero).alias("ytd_amount"),
-        )
+    One aggregate per (spec, customer) over the day sums, with one
+    conditional sum per year position; the arrays are as long as the
+    longest year list, so they are bounded by the spec table, not the data.
+    A position with nothing summed holds NULL.
+    """
+    valid = valid_specs(specs)
+    return _sales_by_spec(lines, valid, spec_table_shape(valid))
 
-    return F.transform(years, cell)
+
+# Per spec year (in display order) the cell (year, full_amount, ytd_amount),
+# 0 where nothing was summed and a NULL full amount for YTD-only years.
+_ZERO_FILLED_CELLS_SQL = f"""transform(years, (y, k) -> named_struct(
+  'year', y,
+  'full_amount', CASE WHEN k < n_full
+    THEN coalesce(CAST(element_at(full_sums, k + 1) AS {MONEY}), CAST(0 AS {MONEY})) END,
+  'ytd_amount', coalesce(CAST(element_at(ytd_sums, k + 1) AS {MONEY}), CAST(0 AS {MONEY}))))"""
 
 
 def reports_by_spec(lines: DataFrame, customers: DataFrame, specs: DataFrame) -> DataFrame:
@@ -175,44 +173,51 @@ def reports_by_spec(lines: DataFrame, customers: DataFrame, specs: DataFrame) ->
 
     Kept ids have a positive total and a customer row; an id stored k times gives k rows.
     """
-    shape = spec_table_shape(specs)
-    sales = customer_sales_by_spec(lines, specs, shape).filter(F.col("total_sales") > 0)
-    info = _maybe_broadcast(valid_specs(specs).select("spec_id", "years", "n_full", "threshold"), _is_small(shape))
-    names = customers.select("customer_id", F.col("name").alias("customer_name"))
+    valid = valid_specs(specs)
+    shape = spec_table_shape(valid)
+    sales = _sales_by_spec(lines, valid, shape).filter("total_sales > 0")
+    info = _maybe_broadcast(valid.select("spec_id", "years", "n_full", "threshold"), _is_small(shape))
+    names = customers.selectExpr("customer_id", "name AS customer_name")
     joined = sales.join(info, "spec_id").join(names, "customer_id")
-    return joined.select(
+    return joined.selectExpr(
         "spec_id",
         "customer_id",
         "customer_name",
         "total_sales",
         "years",
         "threshold",
-        _zero_filled_cells(F.col("full_sums"), F.col("ytd_sums"), F.col("years"), F.col("n_full")).alias("vals"),
+        f"{_ZERO_FILLED_CELLS_SQL} AS vals",
     )
 
 
 def report_for_each_spec(lines: DataFrame, customers: DataFrame, specs: DataFrame) -> DataFrame:
     """Long form: ``spec_id, customer_id, customer_name, year, full_amount, ytd_amount, total_sales``."""
     wide = reports_by_spec(lines, customers, specs)
-    return wide.select("spec_id", "customer_id", "customer_name", "total_sales", F.inline("vals")).select(
-        "spec_id", "customer_id", "customer_name", F.col("year").cast("int").alias("year"),
+    return wide.selectExpr("spec_id", "customer_id", "customer_name", "total_sales", "inline(vals)").selectExpr(
+        "spec_id", "customer_id", "customer_name", "CAST(year AS INT) AS year",
         "full_amount", "ytd_amount", "total_sales",
     )
 
 
 def highlights_for_each_spec(lines: DataFrame, customers: DataFrame, specs: DataFrame) -> DataFrame:
-    """``spec_id, customer_id, is_significant, peak_year`` under each spec's own threshold."""
+    """``spec_id, customer_id, is_significant, peak_year`` under each spec's own threshold.
+
+    The shown figure of a cell is its full amount, or its YTD amount for a
+    YTD-only year, rounded half-to-even; the first largest one is the peak.
+    """
     wide = reports_by_spec(lines, customers, specs)
-    shown = F.transform(
-        "vals",
-        lambda c: F.bround(F.coalesce(c["full_amount"], c["ytd_amount"]), 0).cast(SHOWN_TYPE),
+    shown = wide.selectExpr(
+        "spec_id",
+        "customer_id",
+        "years",
+        "threshold",
+        f"transform(vals, c -> CAST(bround(coalesce(c.full_amount, c.ytd_amount), 0) AS {SHOWN_TYPE})) AS shown",
     )
-    best = F.array_max(shown)
-    return wide.select(
+    return shown.selectExpr(
         "spec_id",
         "customer_id",
-        F.coalesce(best > F.col("threshold"), F.lit(False)).alias("is_significant"),
-        F.element_at(F.col("years"), F.array_position(shown, best).cast("int")).cast("int").alias("peak_year"),
+        "coalesce(array_max(shown) > threshold, false) AS is_significant",
+        "CAST(element_at(years, CAST(array_position(shown, array_max(shown)) AS INT)) AS INT) AS peak_year",
     )
 
 
@@ -224,21 +229,20 @@ def summary_for_each_spec(lines: DataFrame, specs: DataFrame) -> DataFrame:
     (spec, year), and joined back to the spec-year relation so years
     without lines show 0.
     """
-    shape = spec_table_shape(specs)
-    small = _is_small(shape)
+    valid = valid_specs(specs)
+    small = _is_small(spec_table_shape(valid))
+    years = _years_of(valid)
     sums = (
-        _by_spec_year(_day_sums(lines, specs, [], small), specs, [], small)
+        _by_spec_year(_day_sums(lines, years, [], small), years, [], small)
         .groupBy("spec_id", "pos")
-        .agg(F.sum("amount").alias("year_sum"), F.sum("ytd_part").alias("ytd_sum"))
+        .agg(F.expr("sum(amount) AS year_sum"), F.expr("sum(ytd_part) AS ytd_sum"))
     )
-    years = spec_years(specs)
-    zero = F.lit(0).cast(MONEY)
     joined = years.join(sums, ["spec_id", "pos"], "left")
-    totals = joined.select(
+    totals = joined.selectExpr(
         "spec_id",
-        F.col("year").cast("int").alias("year"),
-        F.when(F.col("is_full"), F.coalesce(F.col("year_sum").cast(MONEY), zero)).alias("full_total"),
-        F.coalesce(F.col("ytd_sum").cast(MONEY), zero).alias("ytd_total"),
+        "CAST(year AS INT) AS year",
+        f"CASE WHEN is_full THEN coalesce(CAST(year_sum AS {MONEY}), CAST(0 AS {MONEY})) END AS full_total",
+        f"coalesce(CAST(ytd_sum AS {MONEY}), CAST(0 AS {MONEY})) AS ytd_total",
     )
     head = F.concat(F.col("year").cast("string"), F.lit(": "))
     line = F.when(
