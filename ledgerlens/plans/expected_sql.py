@@ -441,3 +441,37 @@ FROM per_row"""
 
 HIGHLIGHTS_FROM_SAVED_LABELS_SQL = "WITH" + _HIGHLIGHTED + """
 SELECT customer_id, is_significant, peak_year FROM highlighted"""
+
+# Each stored line once, as last modified: rows equal in txn_line_id and
+# time_modified are copies, so any one of the newest rows stands for the line.
+LATEST_LINE_VERSIONS_SQL = """
+SELECT txn_line_id, customer_ref_list_id AS customer_id, txn_date, ship_date,
+       invoice_line_amount AS amount, time_modified
+FROM invoice_lines
+QUALIFY row_number() OVER (PARTITION BY txn_line_id ORDER BY time_modified DESC) = 1"""
+
+# The standard report with the stored invoice lines replaced by their newest versions.
+SALES_BY_YEAR_LATEST_SQL = """WITH
+invoice_lines AS (
+  SELECT * FROM main.invoice_lines
+  QUALIFY row_number() OVER (PARTITION BY txn_line_id ORDER BY time_modified DESC) = 1
+),""" + _REPORT + """
+SELECT * FROM report"""
+
+CUSTOMER_NAME_CHANGES_SQL = """
+WITH per_name AS (
+  SELECT customer_ref_list_id AS customer_id, customer_ref_full_name AS invoice_name,
+         CAST(COUNT(*) AS BIGINT) AS line_count
+  FROM invoice_lines
+  WHERE customer_ref_list_id IS NOT NULL AND customer_ref_full_name IS NOT NULL
+  GROUP BY 1, 2
+),
+current AS (
+  SELECT list_id, name FROM customers
+  QUALIFY row_number() OVER (PARTITION BY list_id ORDER BY time_modified DESC) = 1
+)
+SELECT p.customer_id, c.name AS customer_name, p.invoice_name, p.line_count,
+       COALESCE(lower(regexp_replace(trim(p.invoice_name), ' {2,}', ' ', 'g'))
+                = lower(regexp_replace(trim(c.name), ' {2,}', ' ', 'g')), false) AS cosmetic
+FROM per_name p JOIN current c ON c.list_id = p.customer_id
+WHERE p.invoice_name IS DISTINCT FROM c.name"""

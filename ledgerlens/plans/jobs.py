@@ -29,6 +29,8 @@ from ledgerlens.operators.highlights import with_highlights
 from ledgerlens.operators.joins import customer_contacts as _customer_contacts
 from ledgerlens.operators.quality import duplicate_customer_ids as _duplicate_customer_ids
 from ledgerlens.operators.quality import uncounted_lines
+from ledgerlens.operators.versions import customer_name_changes as _customer_name_changes
+from ledgerlens.operators.versions import latest_line_versions as _latest_line_versions
 from ledgerlens.operators.quality import unmatched_customer_lines as _unmatched_customer_lines
 from ledgerlens.plans import report, saved, specs
 from ledgerlens.plans.run import run_report
@@ -60,9 +62,9 @@ def lines_of(spark: SparkSession, folder: str, extras=()) -> DataFrame:
     return _scan_invoice_lines(spark, table_path(folder, "invoice_lines"), extras)
 
 
-def customers_of(spark: SparkSession, folder: str) -> DataFrame:
+def customers_of(spark: SparkSession, folder: str, extras=()) -> DataFrame:
     """The customers of a folder as the report's typed columns."""
-    return _scan_customers(spark, table_path(folder, "customers"))
+    return _scan_customers(spark, table_path(folder, "customers"), extras)
 
 
 def saved_rows_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,3 +344,33 @@ def yearly_customer_report(
     """The whole run: highlighted report and yearly summary, both written; returns the report."""
     result = run_report(spark, lines_of(spark, folder), customers_of(spark, folder), spec, out)
     return result.report
+
+
+# ---------------------------------------------------------------- stored versions
+
+
+def latest_line_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice line once, as last modified: ``txn_line_id, customer_id, txn_date, ship_date, amount, time_modified``.
+
+    Exact repeats collapse to one row, and a line re-extracted after an
+    edit keeps only its newest stored version.
+    """
+    return _latest_line_versions(lines_of(spark, folder, ["txn_line_id", "time_modified"])).select(
+        "txn_line_id", "customer_id", "txn_date", "ship_date", "amount", "time_modified"
+    )
+
+
+def sales_by_year_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric customer report for the standard spec over the newest version of each line.
+
+    Compared with ``sales_by_year``, it shows how much repeated and edited
+    lines move each customer's figures.
+    """
+    latest = _latest_line_versions(lines_of(spark, folder, ["txn_line_id", "time_modified"]))
+    return report.sales_by_year(latest, customers_of(spark, folder), DEFAULT_SPEC)
+
+
+def customer_name_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Names on invoices that differ from the customer's current stored name, with their line counts."""
+    lines = lines_of(spark, folder, ["customer_ref_full_name"])
+    return _customer_name_changes(lines, customers_of(spark, folder, ["time_modified"]))

@@ -32,6 +32,7 @@ INVOICE_LINE_EXTRAS: dict[str, T.DataType] = {
     "time_modified": T.TimestampNTZType(),
     "time_created": T.TimestampNTZType(),
     "is_pending": T.BooleanType(),
+    "customer_ref_full_name": T.StringType(),
 }
 
 # Stored customer columns: canonical name -> (stored name, type).
@@ -49,6 +50,13 @@ CUSTOMER_COLUMNS: dict[str, tuple[str, T.DataType]] = {
     "postal_code": ("bill_address_postal_code", T.StringType()),
 }
 
+# Further stored customer columns a caller may carry along.
+CUSTOMER_EXTRAS: dict[str, T.DataType] = {
+    "is_active": T.BooleanType(),
+    "time_created": T.TimestampNTZType(),
+    "time_modified": T.TimestampNTZType(),
+}
+
 PERIOD_SPEC_SCHEMA = T.StructType(
     [
         T.StructField("spec_id", T.LongType()),
@@ -105,9 +113,11 @@ def map_invoice_lines(raw: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
     return raw.selectExpr(*exprs)
 
 
-def map_customers(raw: DataFrame) -> DataFrame:
-    """Rename and type stored customer columns into the canonical eleven."""
-    return raw.selectExpr(*[_cast_as(stored, t, name) for name, (stored, t) in CUSTOMER_COLUMNS.items()])
+def map_customers(raw: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
+    """Rename and type stored customer columns into the canonical eleven (plus extras)."""
+    exprs = [_cast_as(stored, t, name) for name, (stored, t) in CUSTOMER_COLUMNS.items()]
+    exprs += [_cast_as(c, CUSTOMER_EXTRAS[c], c) for c in extras]
+    return raw.selectExpr(*exprs)
 
 
 def _load_checked(spark: SparkSession, path: str, needed: Iterable[str]) -> DataFrame:
@@ -127,9 +137,10 @@ def scan_invoice_lines(spark: SparkSession, path: str, extras: Iterable[str] = (
     return map_invoice_lines(raw, extras)
 
 
-def scan_customers(spark: SparkSession, path: str) -> DataFrame:
-    """Customers as the eleven canonical columns; repeated ids kept, text unchanged."""
-    return map_customers(_load_checked(spark, path, CUSTOMERS_SCHEMA.fieldNames()))
+def scan_customers(spark: SparkSession, path: str, extras: Iterable[str] = ()) -> DataFrame:
+    """Customers as the eleven canonical columns (+ requested extras); repeated ids kept, text unchanged."""
+    extras = list(extras)
+    return map_customers(_load_checked(spark, path, CUSTOMERS_SCHEMA.fieldNames() + extras), extras)
 
 
 def read_period_specs(spark: SparkSession, path: str) -> DataFrame:

@@ -60,6 +60,9 @@ CASES = {
     "sink_yearly_summary": (jobs.sink_yearly_summary, q.YEARLY_SUMMARY_SQL),
     "highlights_from_saved_labels": (jobs.highlights_from_saved_labels, q.HIGHLIGHTS_FROM_SAVED_LABELS_SQL),
     "yearly_customer_report": (jobs.yearly_customer_report, q.SALES_HIGHLIGHTED_SQL),
+    "latest_line_versions": (jobs.latest_line_versions, q.LATEST_LINE_VERSIONS_SQL),
+    "sales_by_year_latest": (jobs.sales_by_year_latest, q.SALES_BY_YEAR_LATEST_SQL),
+    "customer_name_changes": (jobs.customer_name_changes, q.CUSTOMER_NAME_CHANGES_SQL),
     "project_rename": (steps.project_rename, s.PROJECT_RENAME_SQL),
     "effective_date": (steps.effective_date_step, s.EFFECTIVE_DATE_SQL),
     "date_year": (steps.date_year_step, s.DATE_YEAR_SQL),
