@@ -41,6 +41,23 @@ def peak_year(vals: Column, years: Sequence[int] | Column) -> Column:
     return F.when(pos.isNotNull(), F.element_at(years_arr, pos)).cast("int")
 
 
+def shown_values_sql(spec: PeriodSpec) -> str:
+    """SQL text of ``shown_values`` over the numeric report's columns."""
+    return f"array({', '.join(f'CAST(bround({c}, 0) AS {PARSED_TYPE})' for c in spec.shown_columns)})"
+
+
+def flag_significant_sql(vals: str, threshold) -> str:
+    """SQL text of ``flag_significant`` for an array given as SQL text."""
+    return f"coalesce(array_max({vals}) > CAST({threshold} AS {PARSED_TYPE}), false)"
+
+
+def peak_year_sql(vals: str, years: Sequence[int]) -> str:
+    """SQL text of ``peak_year`` for an array given as SQL text and a fixed year order."""
+    pos = f"CAST(array_position({vals}, array_max({vals})) AS INT)"
+    listed = ", ".join(str(int(y)) for y in years)
+    return f"CAST(CASE WHEN {pos} IS NOT NULL THEN element_at(array({listed}), {pos}) END AS INT)"
+
+
 def with_highlights(df: DataFrame, vals: Column, years: Sequence[int], threshold) -> DataFrame:
     """Adds ``is_significant`` and ``peak_year`` computed from the given figures."""
     return df.withColumns({"is_significant": flag_significant(vals, threshold), "peak_year": peak_year(vals, years)})

@@ -50,10 +50,10 @@ def display_expr(name: str, spec: PeriodSpec) -> Column:
     if name.startswith("label_"):
         y = int(name[len("label_"):])
         if y in spec.full_years:
-            return format_full_ytd(f"full_{y}", f"ytd_{y}").alias(name)
-        return format_amount(f"ytd_{y}").alias(name)
+            return F.expr(f"concat(format_number(full_{y}, 0), ' / ', format_number(ytd_{y}, 0)) AS {name}")
+        return F.expr(f"format_number(ytd_{y}, 0) AS {name}")
     if name in ("spacer_1", "spacer_2"):
-        return F.lit("").alias(name)
+        return F.expr(f"'' AS {name}")
     return F.col(name)
 
 

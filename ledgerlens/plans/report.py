@@ -31,7 +31,12 @@ from ledgerlens.operators.aggregates import (
     year_rows_sql,
 )
 from ledgerlens.operators.filters import counted_lines, filter_positive_total, with_period_columns
-from ledgerlens.operators.highlights import cell_highlights, flag_significant, peak_year, shown_values
+from ledgerlens.operators.highlights import (
+    cell_highlights,
+    flag_significant_sql,
+    peak_year_sql,
+    shown_values_sql,
+)
 from ledgerlens.operators.joins import customer_contacts, join_customers, known_flag
 from ledgerlens.operators.layout import display_expr, label_report
 from ledgerlens.spec import PeriodSpec
@@ -76,10 +81,10 @@ def sales_display(report: DataFrame, spec: PeriodSpec) -> DataFrame:
 
 def highlight_columns(spec: PeriodSpec) -> dict[str, Column]:
     """``is_significant`` and ``peak_year`` of a numeric report row, from its shown figures."""
-    vals = shown_values(spec)
+    vals = shown_values_sql(spec)
     return {
-        "is_significant": flag_significant(vals, spec.threshold),
-        "peak_year": peak_year(vals, spec.all_years),
+        "is_significant": F.expr(flag_significant_sql(vals, spec.threshold)),
+        "peak_year": F.expr(peak_year_sql(vals, spec.all_years)),
     }
 
 
