@@ -374,3 +374,17 @@ def customer_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Names on invoices that differ from the customer's current stored name, with their line counts."""
     lines = lines_of(spark, folder, ["customer_ref_full_name"])
     return _customer_name_changes(lines, customers_of(spark, folder, ["time_modified"]))
+
+
+# ---------------------------------------------------------------- unattended daily run
+
+
+def report_as_of_run_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric customer report with every YTD column cut at today's day of year.
+
+    Same years and threshold as the standard spec, but ``as_of`` is the date
+    the job is planned on, as an unattended daily run uses it; the cutoff is
+    fixed once, when the plan is built, so every task uses the same day.
+    """
+    spec = PeriodSpec.as_of_today(DEFAULT_SPEC.full_years, DEFAULT_SPEC.ytd_only_years, DEFAULT_SPEC.threshold)
+    return _report(spark, folder, spec)

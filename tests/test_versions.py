@@ -1,4 +1,4 @@
-"""Newest line versions and customer name changes, on small hand-made rows.
+"""Newest line versions, customer name changes and the report cut at the run date.
 
 All rows are made up for the tests.
 """
@@ -8,9 +8,12 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal as D
 
+from compare import rows_of
+
 from ledgerlens.operators.versions import customer_name_changes, latest_line_versions
+from ledgerlens.plans import jobs
 from ledgerlens.plans.report import sales_by_year
-from ledgerlens.spec import DEFAULT_SPEC
+from ledgerlens.spec import DEFAULT_SPEC, PeriodSpec
 
 LINES_SCHEMA = (
     "txn_line_id bigint, customer_id string, txn_date date, ship_date date, amount decimal(18,2), "
@@ -97,3 +100,21 @@ def test_name_changes_compare_with_the_newest_stored_name(spark):
         ("A", "Ash Ltd", "Ash Limited", 1, False),
         ("B", None, "Beech", 1, False),
     ]
+
+
+def test_report_as_of_run_date_cuts_at_todays_day(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    before = date.today()
+    got = rows_of(jobs.report_as_of_run_date(spark, folder).collect())
+    after = date.today()  # a run across midnight may use either day
+    expected = [
+        rows_of(
+            sales_by_year(
+                jobs.lines_of(spark, folder),
+                jobs.customers_of(spark, folder),
+                PeriodSpec(DEFAULT_SPEC.full_years, DEFAULT_SPEC.ytd_only_years, day, DEFAULT_SPEC.threshold),
+            ).collect()
+        )
+        for day in {before, after}
+    ]
+    assert got in expected
