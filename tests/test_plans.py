@@ -19,6 +19,7 @@ LAZY_JOBS = [
     "summary_detail_reconciliation", "display_parse_check", "unmatched_customer_lines", "duplicate_customer_ids",
     "saved_report_scoring", "saved_report_cells", "saved_label_parse_failures", "period_spec_validation",
     "report_schema_for_spec", "report_for_each_spec", "summary_for_each_spec", "highlights_for_each_spec",
+    "latest_line_versions", "sales_by_year_latest", "customer_name_changes", "report_as_of_run_date",
 ]
 
 
@@ -78,3 +79,18 @@ def test_labels_and_highlights_add_no_shuffle(spark, folder):
 def test_company_totals_shuffle_one_partial_row_per_task(spark, folder):
     plan = plan_of(spark, jobs.yearly_summary(spark, folder))
     assert "SinglePartition" in plan and "hashpartitioning" not in plan
+
+
+def test_newest_versions_are_chosen_before_the_date_filter(spark, folder):
+    """An edit can move a line out of the report's years, so no date test may reach the scan."""
+    plan = plan_of(spark, jobs.sales_by_year_latest(spark, folder))
+    blocks = [b for b in plan.split("\n\n") if "Scan parquet" in b and "invoice_lines.parquet]" in b]
+    assert len(blocks) == 1
+    pushed = [ln for ln in blocks[0].splitlines() if ln.startswith("PushedFilters")]
+    assert not any("txn_date" in ln or "ship_date" in ln for ln in pushed)
+
+
+def test_report_pushes_the_year_range_to_the_scan(spark, folder):
+    plan = plan_of(spark, jobs.sales_by_year(spark, folder))
+    pushed = [ln for ln in plan.splitlines() if ln.startswith("PushedFilters")]
+    assert any("txn_date" in ln and "customer_ref_list_id" in ln for ln in pushed)
