@@ -27,6 +27,7 @@ from ledgerlens.operators.aggregates import (
     MONEY,
     company_totals,
     customer_period_sales,
+    period_sums_by_year,
     sum_by_customer,
     year_rows_sql,
 )
@@ -117,6 +118,18 @@ def yearly_summary(lines: DataFrame, spec: PeriodSpec) -> DataFrame:
     return with_summary_line(company_totals(lines, spec))
 
 
+def summary_from_sales(sales: DataFrame, spec: PeriodSpec) -> DataFrame:
+    """The yearly summary from per-customer period sums (``customer_sales``), without reading lines again.
+
+    Those rows hold every id with counted lines -- unknown ids and
+    non-positive totals included -- so their column sums are exactly the
+    company totals.  The aggregate runs over one row per customer.
+    """
+    sums = [f"CAST(coalesce(sum(full_{y}), 0) AS {MONEY}) AS full_{y}" for y in spec.full_years]
+    sums += [f"CAST(coalesce(sum(ytd_{y}), 0) AS {MONEY}) AS ytd_{y}" for y in spec.all_years]
+    return with_summary_line(period_sums_by_year(sales.selectExpr(*sums), spec))
+
+
 def with_summary_line(totals: DataFrame) -> DataFrame:
     """Adds the printable ``line``: ``'2023: $3,699.20 / $1,699.60'``, or only YTD when there is no full total."""
     head = F.concat(F.col("year").cast("string"), F.lit(": "))

@@ -10,7 +10,7 @@ import fixtures as fx
 import pytest
 
 from ledgerlens import DEFAULT_SPEC, PeriodSpec
-from ledgerlens.plans import report
+from ledgerlens.plans import jobs, report
 from ledgerlens.plans.run import run_report
 from ledgerlens.sinks.tables import read_published
 
@@ -39,3 +39,20 @@ def test_invalid_spec_is_refused_before_anything_runs(spark, new_folder):
     with pytest.raises(TypeError):
         run_report(spark, fx.lines_df(spark), fx.customers_df(spark), {"full_years": [2023]}, out)
     assert not os.path.exists(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_summary_from_customer_sums_equals_summary_from_lines(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    lines = jobs.lines_of(spark, path)
+    from_sums = report.summary_from_sales(report.customer_sales(lines, DEFAULT_SPEC), DEFAULT_SPEC)
+    direct = report.yearly_summary(lines, DEFAULT_SPEC)
+    assert Counter(map(tuple, from_sums.collect())) == Counter(map(tuple, direct.collect()))
+
+
+def test_summary_from_customer_sums_of_no_lines_is_zero(spark):
+    lines = fx.lines_df(spark).filter("false")
+    from_sums = report.summary_from_sales(report.customer_sales(lines, DEFAULT_SPEC), DEFAULT_SPEC)
+    direct = report.yearly_summary(lines, DEFAULT_SPEC)
+    assert sorted(map(tuple, from_sums.collect())) == sorted(map(tuple, direct.collect()))
+    assert all(r.ytd_total == 0 for r in from_sums.collect())
