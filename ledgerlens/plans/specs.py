@@ -4,13 +4,16 @@ A table of specs (``spec_id, full_years, ytd_only_years, as_of,
 threshold``) is validated with column expressions, then exploded into one
 row per (spec, year).  That relation is as small as the spec table -- it
 does not grow with the invoice lines -- and its size is checked before it
-is broadcast.  Lines are summed per customer, year and day first; only
-those sums are fanned out to the specs listing their year, so the fact
-table is scanned once for all specs and no line is copied per spec.
+is broadcast.  Lines are summed per customer, year and stretch of days
+between the specs' distinct cutoffs first; only those sums are fanned out
+to the specs listing their year, so the fact table is scanned once for all
+specs and no line is copied per spec.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,60 +82,95 @@ def report_schemas(specs: DataFrame) -> DataFrame:
     )
 
 
-def _years_of(valid: DataFrame) -> DataFrame:
-    """One row per valid spec and listed year: ``spec_id, pos, year, is_full, cutoff``."""
+def _years_of(valid: DataFrame, rank_sql: str = "cutoff") -> DataFrame:
+    """One row per valid spec and listed year: ``spec_id, pos, year, is_full, cutoff, cutoff_rank``."""
     return valid.selectExpr("spec_id", "n_full", "cutoff", "posexplode(years) AS (pos, year)").selectExpr(
-        "spec_id", "pos", "year", "pos < n_full AS is_full", "cutoff"
+        "spec_id", "pos", "year", "pos < n_full AS is_full", "cutoff", f"{rank_sql} AS cutoff_rank"
     )
 
 
 def spec_years(specs: DataFrame) -> DataFrame:
     """One row per valid spec and listed year: ``spec_id, pos, year, is_full, cutoff``."""
-    return _years_of(valid_specs(specs))
+    return _years_of(valid_specs(specs)).drop("cutoff_rank")
+
+
+@dataclass(frozen=True)
+class SpecShape:
+    """Size facts of the valid spec table, read by one small job before planning.
+
+    ``cutoffs`` are the distinct YTD cutoff days in ascending order: at most
+    366 values, whatever the number of specs.
+    """
+
+    n_specs: int
+    width: int
+    cutoffs: tuple[int, ...]
 
 
-def spec_table_shape(valid: DataFrame) -> tuple[int, int]:
-    """Number of valid specs and the length of the longest year list, from one small job."""
-    row = valid.selectExpr("count(1)", "coalesce(max(size(years)), 0)").first()
-    return int(row[0]), int(row[1])
+def spec_table_shape(valid: DataFrame) -> SpecShape:
+    """Number of valid specs, the longest year list and the distinct cutoffs, from one small job."""
+    row = valid.selectExpr(
+        "count(1)", "coalesce(max(size(years)), 0)", "sort_array(collect_set(cutoff))"
+    ).first()
+    return SpecShape(int(row[0]), int(row[1]), tuple(int(c) for c in row[2]))
+
+
+# Above this many distinct cutoffs, lines are summed per ordinal day instead
+# of per stretch of days between cutoffs.
+MAX_CUTOFF_BUCKETS = 32
+
+
+def _ytd_buckets(shape: SpecShape) -> tuple[str, str]:
+    """SQL for a line's YTD bucket and a spec's cutoff rank; a line is in a spec's YTD iff bucket <= rank.
+
+    The bucket of day d is the number of distinct cutoffs before d, and a
+    spec's rank is the position of its cutoff among them: d <= cutoff_k
+    exactly when fewer than k + 1 cutoffs lie before d.  Lines can then be
+    summed per stretch of days between cutoffs rather than per day.  With
+    many distinct cutoffs the day itself is the bucket and the cutoff the rank.
+    """
+    if not shape.cutoffs or len(shape.cutoffs) > MAX_CUTOFF_BUCKETS:
+        return "day_of_year", "cutoff"
+    listed = f"array({', '.join(str(c) for c in shape.cutoffs)})"
+    return f"size(filter({listed}, c -> c < day_of_year))", f"array_position({listed}, cutoff) - 1"
 
 
 def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def _day_sums(lines: DataFrame, years: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Amounts of lines naming a customer, summed per ``keys``, year and ordinal day.
+def _day_sums(lines: DataFrame, years: DataFrame, keys: list[str], small: bool, bucket_sql: str) -> DataFrame:
+    """Amounts of lines naming a customer, summed per ``keys``, year and YTD bucket.
 
     Only years that some valid spec lists are kept (a semi join against the
     listed years).  This runs before any per-spec fan-out: partial
-    aggregation in every scan task leaves at most one row per key and day,
-    so a customer holding a large share of all lines costs no more than any
-    other, and the fan-out below works on the reduced rows.
+    aggregation in every scan task leaves at most one row per key, year and
+    bucket, so a customer holding a large share of all lines costs no more
+    than any other, and the fan-out below works on the reduced rows.
     """
     dated = with_period_columns(filter_known_customer(lines))
     listed = _maybe_broadcast(years.select("year").distinct(), small)
-    kept = dated.join(listed, "year", "left_semi")
-    return kept.groupBy(*keys, "year", "day_of_year").agg(F.expr("sum(amount) AS amount"))
+    kept = dated.join(listed, "year", "left_semi").withColumn("ytd_bucket", F.expr(bucket_sql))
+    return kept.groupBy(*keys, "year", "ytd_bucket").agg(F.expr("sum(amount) AS amount"))
 
 
 def _by_spec_year(day_sums: DataFrame, years: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Each day sum once for every valid spec listing its year, with its YTD part under that spec's cutoff."""
+    """Each bucket sum once for every valid spec listing its year, with its YTD part under that spec's cutoff."""
     joined = day_sums.join(_maybe_broadcast(years, small), "year")
     return joined.selectExpr(
-        "spec_id", *keys, "pos", "amount", "CASE WHEN day_of_year <= cutoff THEN amount ELSE 0 END AS ytd_part"
+        "spec_id", *keys, "pos", "amount", "CASE WHEN ytd_bucket <= cutoff_rank THEN amount ELSE 0 END AS ytd_part"
     )
 
 
-def _is_small(shape: tuple[int, int]) -> bool:
-    n_specs, width = shape
-    return n_specs * max(width, 1) <= BROADCAST_SPEC_YEARS
+def _is_small(shape: SpecShape) -> bool:
+    return shape.n_specs * max(shape.width, 1) <= BROADCAST_SPEC_YEARS
 
 
-def _sales_by_spec(lines: DataFrame, valid: DataFrame, shape: tuple[int, int]) -> DataFrame:
-    width, small = max(shape[1], 1), _is_small(shape)
-    years = _years_of(valid)
-    parts = _by_spec_year(_day_sums(lines, years, ["customer_id"], small), years, ["customer_id"], small)
+def _sales_by_spec(lines: DataFrame, valid: DataFrame, shape: SpecShape) -> DataFrame:
+    width, small = max(shape.width, 1), _is_small(shape)
+    bucket_sql, rank_sql = _ytd_buckets(shape)
+    years = _years_of(valid, rank_sql)
+    parts = _by_spec_year(_day_sums(lines, years, ["customer_id"], small, bucket_sql), years, ["customer_id"], small)
     sums = parts.groupBy("spec_id", "customer_id").agg(
         F.expr(f"CAST(sum(amount) AS {MONEY}) AS total_sales"),
         *[F.expr(f"sum(CASE WHEN pos = {k} THEN amount END) AS _full{k}") for k in range(width)],
@@ -224,16 +262,18 @@ def highlights_for_each_spec(lines: DataFrame, customers: DataFrame, specs: Data
 def summary_for_each_spec(lines: DataFrame, specs: DataFrame) -> DataFrame:
     """``spec_id, year, full_total, ytd_total, line`` for every valid spec and listed year.
 
-    Lines are first summed per (year, day) -- at most 366 rows per listed
-    year leave each task -- then fanned out to the specs and summed per
+    Lines are first summed per (year, YTD bucket) -- at most a few rows per
+    listed year leave each task -- then fanned out to the specs and summed per
     (spec, year), and joined back to the spec-year relation so years
     without lines show 0.
     """
     valid = valid_specs(specs)
-    small = _is_small(spec_table_shape(valid))
-    years = _years_of(valid)
+    shape = spec_table_shape(valid)
+    small = _is_small(shape)
+    bucket_sql, rank_sql = _ytd_buckets(shape)
+    years = _years_of(valid, rank_sql)
     sums = (
-        _by_spec_year(_day_sums(lines, years, [], small), years, [], small)
+        _by_spec_year(_day_sums(lines, years, [], small, bucket_sql), years, [], small)
         .groupBy("spec_id", "pos")
         .agg(F.expr("sum(amount) AS year_sum"), F.expr("sum(ytd_part) AS ytd_sum"))
     )

@@ -96,3 +96,31 @@ def test_highlights_for_each_spec_equal_one_run_per_spec(table, lines, customers
         for r in flagged.collect():
             want[(row[0], r.customer_id, r.is_significant, r.peak_year)] += 1
     assert got == want
+
+
+def _report_rows_by_spec(stored, lines, customers):
+    want = Counter()
+    for row in stored:
+        spec = _spec(row)
+        for r in report.sales_by_year(lines, customers, spec).collect():
+            for y in spec.all_years:
+                full = r[f"full_{y}"] if y in spec.full_years else None
+                want[(row[0], r.customer_id, r.customer_name, y, full, r[f"ytd_{y}"], r.total_sales)] += 1
+    return want
+
+
+@pytest.mark.parametrize(
+    "days",
+    [
+        [136, 137, 138, 139, 140],  # cutoffs on both sides of the fixture lines' boundary days
+        list(range(120, 160)),  # 40 distinct cutoffs, more than are bucketed: summed per day instead
+    ],
+)
+def test_report_for_each_spec_with_many_cutoffs(spark, lines, customers, days):
+    stored = [
+        (i, [2023, 2024], [2026], date.fromordinal(date(2026, 1, 1).toordinal() + d - 1), D("2000"))
+        for i, d in enumerate(days, start=1)
+    ]
+    table = spark.createDataFrame(stored, SPEC_SCHEMA)
+    got = Counter(map(tuple, specs.report_for_each_spec(lines, customers, table).collect()))
+    assert got == _report_rows_by_spec(stored, lines, customers)
