@@ -223,10 +223,9 @@ def peak_year_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_detail_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per year, company totals against the sum of the customer report."""
-    lines = lines_of(spark, folder)
-    detail = report.sales_by_year(lines, customers_of(spark, folder), DEFAULT_SPEC)
-    return report.summary_detail_reconciliation(lines, detail, DEFAULT_SPEC)
+    """Per year, company totals against the sum of the customer report, from one scan of the lines."""
+    sales = report.customer_sales(lines_of(spark, folder), DEFAULT_SPEC)
+    return report.reconciliation_from_sales(sales, customers_of(spark, folder), DEFAULT_SPEC)
 
 
 def display_parse_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -256,6 +256,43 @@ def summary_detail_reconciliation(lines: DataFrame, report: DataFrame, spec: Per
     )
 
 
+def reconciliation_from_sales(sales: DataFrame, customers: DataFrame, spec: PeriodSpec) -> DataFrame:
+    """``summary_detail_reconciliation`` from per-customer period sums, reading the lines once.
+
+    The customer report holds an id once per stored customer row, and only
+    when its total is positive.  So the report's column sums are the
+    per-customer sums weighted by that copy count (0 for unknown ids and
+    non-positive totals), and the company totals are the unweighted sums:
+    both come out of one ungrouped aggregate over one row per customer id.
+    The customer side is reduced to one count per id before the join.
+    """
+    copies = customers.groupBy("customer_id").agg(F.expr("CAST(count(1) AS INT) AS _copies"))
+    weighted = sales.join(copies, "customer_id", "left").withColumn(
+        "_k", F.expr("CASE WHEN total_sales > 0 THEN coalesce(_copies, 0) ELSE 0 END")
+    )
+    sums = []
+    for kind, years in (("full", spec.full_years), ("ytd", spec.all_years)):
+        for y in years:
+            sums.append(f"CAST(coalesce(sum({kind}_{y}), 0) AS {MONEY}) AS summary_{kind}_{y}")
+            sums.append(f"CAST(coalesce(sum({kind}_{y} * _k), 0) AS {MONEY}) AS detail_{kind}_{y}")
+    null_money = f"CAST(NULL AS {MONEY})"
+
+    def pair(kind: str, y: int) -> tuple[str, str]:
+        if kind == "full" and y not in spec.full_years:
+            return null_money, null_money
+        return f"summary_{kind}_{y}", f"detail_{kind}_{y}"
+
+    rows = []
+    for y in spec.all_years:
+        (sf, df), (sy, dy) = pair("full", y), pair("ytd", y)
+        rows.append(
+            f"named_struct('year', CAST({y} AS INT), 'summary_full', {sf}, 'detail_full', {df}, "
+            f"'diff_full', CAST({sf} - {df} AS {MONEY}), 'summary_ytd', {sy}, 'detail_ytd', {dy}, "
+            f"'diff_ytd', CAST({sy} - {dy} AS {MONEY}))"
+        )
+    return weighted.selectExpr(*sums).selectExpr(f"inline(array({', '.join(rows)}))")
+
+
 def display_parse_check(report: DataFrame, spec: PeriodSpec) -> DataFrame:
     """Per report row and year: the rounded figure, its label read back, and whether they agree."""
     display_cols = {f"label_{y}": display_expr(f"label_{y}", spec) for y in spec.all_years}

@@ -45,7 +45,8 @@ def test_no_python_in_plan(spark, folder, name):
 @pytest.mark.parametrize(
     "name",
     ["sales_by_year", "sales_display", "sales_highlighted", "cell_highlights", "yearly_summary",
-     "report_for_each_spec", "summary_for_each_spec", "highlights_for_each_spec", "customer_year_sales"],
+     "report_for_each_spec", "summary_for_each_spec", "highlights_for_each_spec", "customer_year_sales",
+     "summary_detail_reconciliation"],
 )
 def test_one_fact_scan(spark, folder, name):
     assert fact_scans(plan_of(spark, getattr(jobs, name)(spark, folder))) == 1
