@@ -21,10 +21,10 @@ def latest_line_versions(lines: DataFrame, id_col: str = "txn_line_id", version_
 
     Rows equal in id and version are copies, so any one of them is the line.
     ``max_by`` is an ordinary aggregate: every scan task keeps one row per id
-    before the shuffle, and an id has only its few versions, so no key is
-    hot however the lines are spread over customers.  The filter on dates
-    and customers must come after this step, since an edit can move a line
-    into or out of the report's years.
+    before the shuffle, so even an id repeated across a large share of the
+    table sends one row per task, where a ranking window would pull all its
+    copies into one task.  The filter on dates and customers must come after
+    this step, since an edit can move a line into or out of the report's years.
     """
     others = [c for c in lines.columns if c != id_col]
     row = f"struct({', '.join(sql_name(c) for c in others)})"
