@@ -95,3 +95,11 @@ def test_report_pushes_the_year_range_to_the_scan(spark, folder):
     plan = plan_of(spark, jobs.sales_by_year(spark, folder))
     pushed = [ln for ln in plan.splitlines() if ln.startswith("PushedFilters")]
     assert any("txn_date" in ln and "customer_ref_list_id" in ln for ln in pushed)
+
+
+def test_newest_versions_aggregate_before_the_shuffle(spark, folder):
+    """Partial aggregation below the exchange caps what a heavily copied line id sends to one task."""
+    plan = plan_of(spark, jobs.latest_line_versions(spark, folder))
+    tree = plan.split("\n\n")[0].splitlines()
+    at = next(i for i, ln in enumerate(tree) if ln.lstrip(" :+-").startswith("Exchange ("))
+    assert "Aggregate" in tree[at + 1]
