@@ -23,10 +23,12 @@ def _zero_filled_sum(condition: str, amount: str, alias: str) -> Column:
     """Sum of the amount where the SQL condition holds; 0 (never NULL) over no amounts.
 
     Given as SQL text: one call into the JVM per column, however many
-    operators the expression holds.
+    operators the expression holds.  Rows outside the period give NULL,
+    which ``sum`` skips, so a line costs a decimal add only in the columns
+    its period falls in; ``coalesce`` turns a period with no amounts into 0.
     """
     return F.expr(
-        f"CAST(coalesce(sum(CASE WHEN {condition} THEN {sql_name(amount)} ELSE 0 END), 0) AS {MONEY})"
+        f"CAST(coalesce(sum(CASE WHEN {condition} THEN {sql_name(amount)} END), 0) AS {MONEY})"
         f" AS {sql_name(alias)}"
     )
 
