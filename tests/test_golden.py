@@ -145,3 +145,21 @@ def test_company_totals_come_from_one_ungrouped_aggregate(lines):
     assert "customer_id" in wide.columns
     totals = company_totals(lines, DEFAULT_SPEC)
     assert totals.agg(F.count(F.lit(1))).first()[0] == 4
+
+
+def test_period_sums_are_zero_when_every_matching_amount_is_null(spark):
+    # "a" has amounts only in 2023 (one NULL, one real) and a NULL-only line in 2024;
+    # "b" has nothing but NULL amounts, so its total stays NULL while its periods read 0.
+    rows = [
+        ("a", date(2023, 1, 10), None, D("50.00")),
+        ("a", date(2023, 1, 11), None, None),
+        ("a", date(2024, 1, 10), None, None),
+        ("b", date(2024, 1, 10), None, None),
+        ("b", date(2026, 1, 10), None, None),
+    ]
+    got = {r.customer_id: r.asDict() for r in customer_period_sales(fx.lines_df(spark, rows), DEFAULT_SPEC).collect()}
+    assert got["a"]["full_2023"] == D("50.00") and got["a"]["ytd_2023"] == D("50.00")
+    assert got["a"]["full_2024"] == D("0.00") and got["a"]["ytd_2024"] == D("0.00")
+    assert got["a"]["total_sales"] == D("50.00")
+    assert all(got["b"][c] == D("0.00") for c in got["b"] if c.startswith(("full_", "ytd_")))
+    assert got["b"]["total_sales"] is None
