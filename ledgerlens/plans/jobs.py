@@ -182,6 +182,11 @@ def sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return _report(spark, folder)
 
 
+def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report customer and consecutive full years of the standard spec, the change in net sales and its ratio."""
+    return report.year_over_year_change(_report(spark, folder), DEFAULT_SPEC)
+
+
 def sales_display(spark: SparkSession, folder: str) -> DataFrame:
     """The customer report as rounded text labels in the saved layout."""
     return report.sales_display(_report(spark, folder), DEFAULT_SPEC)

@@ -348,3 +348,32 @@ def sort_by_name(report: DataFrame) -> DataFrame:
 
 def _name_keys() -> list[Column]:
     return [F.lower(F.col("customer_name")), F.col("customer_id"), F.col("customer_name")]
+
+
+def year_over_year_change(numeric: DataFrame, spec: PeriodSpec) -> DataFrame:
+    """Per report row and pair of consecutive listed full years, how net sales moved.
+
+    ``customer_id, customer_name, from_year, to_year, from_sales, to_sales, change, ratio``.
+    ``change`` is ``to_sales - from_sales``; ``ratio`` is that change over
+    ``from_sales`` as a double, NULL when ``from_sales`` is not positive (a
+    rise from nothing has no ratio).  Pairs are consecutive in the spec's
+    full-year list, which may have gaps.  The pairs are unpacked from the
+    row itself (``inline``), so this adds no shuffle to the report's plan.
+    """
+    years = list(spec.full_years)
+    pairs = ", ".join(
+        f"named_struct('from_year', {a}, 'to_year', {b}, 'from_sales', full_{a}, 'to_sales', full_{b})"
+        for a, b in zip(years, years[1:])
+    )
+    if pairs:
+        unpacked = numeric.selectExpr("customer_id", "customer_name", f"inline(array({pairs}))")
+    else:  # fewer than two full years: no pairs, same columns
+        unpacked = numeric.selectExpr(
+            "customer_id", "customer_name", "CAST(NULL AS int) AS from_year", "CAST(NULL AS int) AS to_year",
+            f"CAST(NULL AS {MONEY}) AS from_sales", f"CAST(NULL AS {MONEY}) AS to_sales",
+        ).where("false")
+    return unpacked.selectExpr(
+        "customer_id", "customer_name", "from_year", "to_year", "from_sales", "to_sales",
+        f"CAST(to_sales - from_sales AS {MONEY}) AS change",
+        "CASE WHEN from_sales > 0 THEN CAST(to_sales - from_sales AS double) / CAST(from_sales AS double) END AS ratio",
+    )

@@ -163,3 +163,29 @@ def test_period_sums_are_zero_when_every_matching_amount_is_null(spark):
     assert got["a"]["total_sales"] == D("50.00")
     assert all(got["b"][c] == D("0.00") for c in got["b"] if c.startswith(("full_", "ytd_")))
     assert got["b"]["total_sales"] is None
+
+
+def test_year_over_year_change_matches_pairs_computed_by_hand(numeric):
+    got = report.year_over_year_change(numeric, DEFAULT_SPEC)
+    assert got.columns == [
+        "customer_id", "customer_name", "from_year", "to_year", "from_sales", "to_sales", "change", "ratio"]
+    want = []
+    years = DEFAULT_SPEC.full_years
+    for r in numeric.collect():
+        for a, b in zip(years, years[1:]):
+            start, end = r[f"full_{a}"], r[f"full_{b}"]
+            ratio = float(end - start) / float(start) if start > 0 else None
+            want.append((r.customer_id, r.customer_name, a, b, start, end, end - start, ratio))
+    rows = [tuple(x) for x in got.collect()]
+    assert len(rows) == len(want) == 2 * numeric.count()
+    key = lambda t: (t[0], t[2])
+    for g, w in zip(sorted(rows, key=key), sorted(want, key=key)):
+        assert g[:7] == w[:7]
+        assert (g[7] is None and w[7] is None) or g[7] == pytest.approx(w[7], rel=1e-12)
+
+
+def test_year_over_year_change_with_one_full_year_has_no_pairs(lines, customers):
+    spec = PeriodSpec((2024,), (2025, 2026), date(2026, 5, 18), 2000)
+    got = report.year_over_year_change(report.sales_by_year(lines, customers, spec), spec)
+    assert got.columns[2:] == ["from_year", "to_year", "from_sales", "to_sales", "change", "ratio"]
+    assert got.count() == 0

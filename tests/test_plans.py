@@ -20,6 +20,7 @@ LAZY_JOBS = [
     "saved_report_scoring", "saved_report_cells", "saved_label_parse_failures", "period_spec_validation",
     "report_schema_for_spec", "report_for_each_spec", "summary_for_each_spec", "highlights_for_each_spec",
     "latest_line_versions", "sales_by_year_latest", "customer_name_changes", "report_as_of_run_date",
+    "year_over_year_change",
 ]
 
 
@@ -73,7 +74,7 @@ def test_sums_happen_below_the_customer_join(spark, folder):
 
 def test_labels_and_highlights_add_no_shuffle(spark, folder):
     base = plan_of(spark, jobs.sales_by_year(spark, folder)).split("\n\n")[0].count("Exchange")
-    for name in ("sales_display", "sales_highlighted", "cell_highlights"):
+    for name in ("sales_display", "sales_highlighted", "cell_highlights", "year_over_year_change"):
         assert plan_of(spark, getattr(jobs, name)(spark, folder)).split("\n\n")[0].count("Exchange") == base
 
 
