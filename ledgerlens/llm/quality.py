@@ -103,5 +103,9 @@ def rule_sql(rule: Rule) -> str:
 def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """Adds the measures, ``failed`` (names of the rules a document breaks) and ``kept`` (it breaks none)."""
     names = ", ".join(f"CASE WHEN {rule_sql(r)} THEN '{r.name}' END" for r in rules)
-    measured = with_measures(docs, text).selectExpr("*", f"array_compact(array({names})) AS failed")
-    return measured.selectExpr("*", "size(failed) = 0 AS kept")
+    # A filter on ``kept`` must not be pushed below the measures, which would repeat them inside it many times
+    # over; it can't pass a column that depends on the row's place.
+    measured = with_measures(docs, text).selectExpr(
+        "*", f"array_compact(array({names})) AS failed", "monotonically_increasing_id() AS _place"
+    )
+    return measured.selectExpr("*", "size(failed) = 0 AND _place >= 0 AS kept").drop("_place")
