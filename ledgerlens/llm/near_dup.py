@@ -10,8 +10,10 @@ documents with too few shared pairs are skipped.  Candidates that agree often
 enough are confirmed on their full shingle sets.
 
 A group of n copies is never expanded into n * n pairs.  Each document is first
-compared with one leader of its postings; after that only postings that hold
-more than one group are joined again, and only across groups.
+compared with one leader, the most typical document that it shares a posting
+with.  Two documents of one leader can only be similar if what each shares with
+it is large enough for both, or if they share shingles that it lacks; other
+pairs of a group are never made.
 """
 
 from __future__ import annotations
@@ -116,44 +118,80 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
-    """``place, node``: the prefix of each node that can be similar to another."""
+    """``node, places, weight`` of each node that can be similar to another.
+
+    ``places`` is its prefix of (coordinate, value) pairs; ``weight`` adds up
+    how many nodes share each of its pairs, which is most for typical ones.
+    """
     pairs = nodes.select("node", F.posexplode("signature").alias("k", "value")).selectExpr(
         "node", "shiftleft(CAST(k AS BIGINT), 32) + value AS place"
     )
     shared = pairs.groupBy("place").agg(F.count("*").alias("n")).where("n > 1")
-    found = pairs.join(shared, "place").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "place"))).alias("places"))
+    found = pairs.join(shared, "place").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("n", "place"))).alias("pairs"), F.sum("n").alias("weight")
+    )
     # Pairs that no other node has come first in the order and fill up the prefix.
-    prefix = f"greatest(0, size(places) - {LEAST_MATCHES - 1})"
-    kept = found.where(f"size(places) >= {LEAST_MATCHES}")
-    return kept.selectExpr("node", f"explode(slice(places, 1, {prefix})) AS p").selectExpr("p.place", "node")
+    prefix = f"slice(pairs, 1, size(pairs) - {LEAST_MATCHES - 1})"
+    return found.where(f"size(pairs) >= {LEAST_MATCHES}").selectExpr("node", f"{prefix}.place AS places", "weight")
 
 
 def _matching(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Those of the distinct ``a, b`` that agree on enough coordinates, with ``matches``."""
-    own = nodes.select("node", "signature", "n_shingles")
-    left = own.select(F.col("node").alias("a"), F.col("signature").alias("sig_a"), F.col("n_shingles").alias("n_a"))
-    right = own.select(F.col("node").alias("b"), F.col("signature").alias("sig_b"), F.col("n_shingles").alias("n_b"))
-    # Sets of which one is less than three quarters of the other can't be that similar.
-    joined = pairs.join(left, "a").join(right, "b").where("100 * least(n_a, n_b) >= 75 * greatest(n_a, n_b)")
+    """The distinct ``a, b`` with the number of coordinates on which they agree."""
+    left, right = (nodes.select(F.col("node").alias(k), F.col("signature").alias(f"sig_{k}")) for k in "ab")
     same = "size(filter(zip_with(sig_a, sig_b, (x, y) -> x = y), m -> m))"
-    return joined.selectExpr("a", "b", f"{same} AS matches").where(f"matches >= {LEAST_MATCHES}")
+    return pairs.join(left, "a").join(right, "b").selectExpr("a", "b", f"{same} AS matches")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``a, b`` whose full sets have a Jaccard similarity of 0.75 or more."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, n_a, n_b``, ``common`` (the number of shingles in both full sets) and ``only_b`` (those just in b)."""
 
-    @F.arrow_udf("boolean")
-    def similar(left, right):
+    @F.arrow_udf("struct<common:long,only_b:array<long>>")
+    def compare(left, right):
         import pyarrow as pa
 
-        def test(a, b):
-            both = len(np.intersect1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True))
-            return 100 * both >= 75 * (len(a) + len(b) - both)
-
-        return pa.array([test(a, b) for a, b in zip(left, right)], pa.bool_())
+        only = [np.setdiff1d(b.values, a.values, assume_unique=True) for a, b in zip(left, right)]
+        common = [len(b.values) - len(x) for b, x in zip(right, only)]
+        fields = [pa.array(common, pa.int64()), pa.array(only, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["common", "only_b"])
 
     left, right = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    return pairs.select("a", "b").join(left, "a").join(right, "b").where(similar("set_a", "set_b")).select("a", "b")
+    joined = pairs.select("a", "b").join(left, "a").join(right, "b").withColumn("_c", compare("set_a", "set_b"))
+    return joined.selectExpr("a", "b", "size(set_a) AS n_a", "size(set_b) AS n_b", "_c.common", "_c.only_b")
+
+
+SIMILAR = "100 * common >= 75 * (n_a + n_b - common)"
+
+
+def _left_over(places: DataFrame, led: DataFrame, labels: DataFrame) -> DataFrame:
+    """Distinct ``a, b`` of different groups that can be similar though no leader links them."""
+    leaders = led.select(F.col("b").alias("node"), F.col("a").alias("leader"))
+    placed = places.join(leaders, "node", "left").join(labels, "node", "left").selectExpr(
+        "place", "node", "coalesce(label, node) AS label", "coalesce(leader, node) AS leader"
+    )
+    placed = saved(placed, "placed")
+    ends = placed.groupBy("place").agg(
+        F.min("leader").alias("first"), F.max("leader").alias("last"), F.mode("label", True).alias("main")
+    )
+    others = placed.join(ends.where("first < last").select("place", "main"), "place").where("label <> main")
+    others = others.selectExpr("place", "node AS x", "label AS label_x", "leader AS leader_x")
+    across = others.join(placed, "place").where("label <> label_x AND leader <> leader_x").selectExpr("x", "node")
+
+    own = led.join(labels.withColumnRenamed("node", "b"), "b", "left").selectExpr(
+        "a AS leader", "b AS node", "coalesce(label, b) AS label", "n_b AS n", "common", "only_b"
+    )
+    apart = own.join(led.where(f"NOT ({SIMILAR})").select(F.col("b").alias("node")), "node", "left_semi")
+    apart = apart.selectExpr("node AS x", "leader", "label AS label_x", "n AS n_x", "common AS common_x", "only_b AS only_x")
+    enough = apart.drop("only_x").join(own.drop("only_b"), "leader").where(
+        "label <> label_x AND 7 * least(common, common_x) >= 3 * (n + n_x)"
+    )
+    # What two sets have in common is at most the least that either shares with the leader, plus what both add to it.
+    bounds = ["x", "node", "n", "n_x", "common", "common_x"]
+    lacking = apart.selectExpr("x", "leader", "label_x", "n_x", "common_x", "explode(only_x) AS shingle").join(
+        own.selectExpr("node", "leader", "label", "n", "common", "explode(only_b) AS shingle"), ["leader", "shingle"]
+    ).where("label <> label_x").groupBy(*bounds).agg(F.count("*").alias("added"))
+    lacking = lacking.where("7 * (least(common, common_x) + added) >= 3 * (n + n_x)")
+    pairs = across.union(enough.select("x", "node")).union(lacking.select("x", "node"))
+    return pairs.selectExpr("least(x, node) AS a", "greatest(x, node) AS b").distinct()
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -173,28 +211,22 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     nodes = saved(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
     postings = saved(_postings(nodes), "postings")
 
-    leaders = postings.groupBy("place").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    led = postings.join(leaders, "place").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    best = _matching(led, nodes).groupBy("b").agg(F.max_by("a", F.struct("matches", -F.col("a"))).alias("a"))
-    best = saved(best.select("a", "b"), "led")
-
-    posted = postings.select("node").distinct().join(nodes, "node").select("node", F.col("first_doc").alias("_id"), "set_id")
+    posted = postings.select("node").join(nodes, "node").select("node", F.col("first_doc").alias("_id"))
     texts = docs.select(F.col("doc_id").alias("_id"), _sketcher(True)(F.col(text)).alias("shingles"))
     sets = saved(texts.join(posted, "_id").dropDuplicates(["node"]).select("node", "shingles"), "sets")
-    links = saved(_confirmed(best, sets), "links")
-
-    labels = connected(links)
-    grouped = postings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    grouped = saved(grouped, "grouped")
-    main = grouped.groupBy("place", "label").agg(F.count("*").alias("n")).groupBy("place").agg(
-        F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("groups")
-    ).where("groups > 1").drop("groups")
-    open_places = saved(grouped.join(main, "place"), "open")
-    others = open_places.where("label <> main").selectExpr("place", "node AS a0", "label AS label_a")
-    across = others.join(open_places.selectExpr("place", "node AS b0", "label AS label_b"), "place").where("label_a <> label_b")
-    across = across.selectExpr("least(a0, b0) AS a", "greatest(a0, b0) AS b").distinct()
-    new = _matching(across, nodes).join(best.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), ["a", "b"], "left_anti")
-    labels = connected(links.union(_confirmed(new, sets)))
+
+    places = postings.select("node", "weight", F.explode("places").alias("place"))
+    leaders = places.groupBy("place").agg(F.max_by("node", F.struct("weight", "node")).alias("a"), F.count("*").alias("n"))
+    pairs = places.join(leaders.where("n > 1"), "place").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    # The most typical of those that agree often enough, so that a group has few leaders.
+    rank = F.struct(F.col("matches") >= LEAST_MATCHES, "weight", "a")
+    weights = postings.select(F.col("node").alias("a"), "weight")
+    best = _matching(pairs, nodes).join(weights, "a").groupBy("b").agg(F.max_by("a", rank).alias("a"))
+    led = saved(_compared(best, sets), "led")
+    links = led.where(SIMILAR).select("a", "b")
+
+    rest = _matching(_left_over(places, led, connected(links)), nodes).where(f"matches >= {LEAST_MATCHES}")
+    labels = connected(links.union(_compared(rest, sets).where(SIMILAR).select("a", "b")))
 
     groups = nodes.join(labels, "node", "left").select("set_id", "first_doc", F.coalesce("label", "node").alias("label"))
     firsts = groups.groupBy("label").agg(F.min("first_doc").alias("component_id"))
