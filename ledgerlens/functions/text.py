@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PARSED_TYPE = "decimal(28,2)"
+# A figure as written, before it is rounded to be returned.
+EXACT_TYPE = "decimal(38,8)"
 
 # Surrounding white space removed from a label before it is read as a number:
 # ASCII white space plus every Unicode space separator (no-break spaces too).
@@ -74,4 +76,4 @@ def parse_leading_amount(label) -> Column:
     ``'n/a'``, ``'nan'``, ``'inf'``, dashes, words and empty text read NULL.
     """
     core = label_core(label)
-    return F.when(core.rlike(_PLAIN_NUMBER), core.try_cast(PARSED_TYPE))
+    return F.when(core.rlike(_PLAIN_NUMBER), core.try_cast(EXACT_TYPE))

@@ -97,7 +97,7 @@ def cell_highlights(
     extra = extra or {}
     structs = []
     for i, (y, value) in enumerate(cells):
-        fields = [F.lit(int(y)).cast("int").alias("year"), value.cast(PARSED_TYPE).alias("value")]
+        fields = [F.lit(int(y)).cast("int").alias("year"), value.try_cast(PARSED_TYPE).alias("value")]
         fields += [exprs[i].alias(name) for name, exprs in extra.items()]
         structs.append(F.struct(*fields))
     exploded = df.select(*id_cols, "is_significant", "peak_year", F.inline(F.array(*structs)))

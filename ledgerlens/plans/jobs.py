@@ -47,13 +47,6 @@ from ledgerlens.sources.files import table_path
 from ledgerlens.sources.saved import saved_report_view
 from ledgerlens.spec import DEFAULT_SPEC, PeriodSpec
 
-SAVED_REPORT_SCHEMA = (
-    "report_id bigint, row_no int, customer_name string, spacer_1 string, label_2023 string, "
-    "label_2024 string, label_2025 string, label_2026 string, spacer_2 string, contact_name string, "
-    "email string, phone_number string, billing_address string"
-)
-
-
 # ---------------------------------------------------------------- inputs
 
 
@@ -68,9 +61,8 @@ def customers_of(spark: SparkSession, folder: str, extras=()) -> DataFrame:
 
 
 def saved_rows_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved report sheets of a folder, read with their stored column types."""
-    path = table_path(folder, "saved_report_rows")
-    return spark.read.schema(SAVED_REPORT_SCHEMA).parquet(path)
+    """Saved report sheets of a folder, with whatever year columns their header names."""
+    return spark.read.parquet(table_path(folder, "saved_report_rows"))
 
 
 def specs_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,16 +303,16 @@ def highlights_for_each_spec(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Saves the labelled report as text with a header; returns the saved folder read back."""
+    """Saves the labelled report in name order as text with a header; returns the saved folder read back."""
     target = out or shared_folder(spark, "sales_display_csv")
-    publish_csv(report.sales_display(_report(spark, folder), DEFAULT_SPEC), target)
+    publish_csv(report.sales_display(report.order_by_name(_report(spark, folder)), DEFAULT_SPEC), target)
     return read_published_csv(spark, target)
 
 
 def sink_report_parquet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Saves the highlighted report as a Parquet table; returns it read back."""
+    """Saves the highlighted report in name order as a Parquet table; returns it read back."""
     target = out or shared_folder(spark, "sales_highlighted")
-    publish(report.sales_highlighted(_report(spark, folder), DEFAULT_SPEC), target)
+    publish(report.order_by_name(report.sales_highlighted(_report(spark, folder), DEFAULT_SPEC)), target)
     return read_published(spark, target)
 
 

@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import PARSED_TYPE, parse_leading_amount
+from ledgerlens.functions.text import parse_leading_amount
 from ledgerlens.operators.highlights import cell_highlights, flag_significant, peak_year, select_year_columns
 from ledgerlens.sources.saved import saved_report_view
 
@@ -63,7 +63,7 @@ def saved_label_parse_failures(saved: DataFrame) -> DataFrame:
         F.struct(
             F.lit(y).cast("int").alias("year"),
             F.col(c).alias("label"),
-            parse_leading_amount(F.col(c)).cast(PARSED_TYPE).alias("value"),
+            parse_leading_amount(F.col(c)).alias("value"),
         )
         for y, c in cells
     ]

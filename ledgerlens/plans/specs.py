@@ -2,12 +2,11 @@
 
 A table of specs (``spec_id, full_years, ytd_only_years, as_of,
 threshold``) is validated with column expressions, then exploded into one
-row per (spec, year).  That relation is as small as the spec table -- it
-does not grow with the invoice lines -- and its size is checked before it
-is broadcast.  Lines are summed per customer, year and stretch of days
-between the specs' distinct cutoffs first; only those sums are fanned out
-to the specs listing their year, so the fact table is scanned once for all
-specs and no line is copied per spec.
+row per (spec, year).  Only lines of years that some spec lists are read.
+They are summed per customer, year and stretch of days between the specs'
+distinct cutoffs first; only those sums are fanned out to the specs listing
+their year, so the fact table is scanned once for all specs and no line is
+copied per spec.
 """
 
 from __future__ import annotations
@@ -19,13 +18,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import format_currency
 from ledgerlens.operators.aggregates import MONEY
-from ledgerlens.operators.filters import filter_known_customer, with_period_columns
+from ledgerlens.operators.filters import counted_lines, with_period_columns
 
 INT_ARRAY = "array<int>"
 SHOWN_TYPE = "decimal(28,2)"
-# Largest spec-year relation (valid specs times the longest year list) that
-# is broadcast into the joins; beyond it the joins are left to the planner.
-BROADCAST_SPEC_YEARS = 100_000
 
 
 # Both year lists with a missing list read as empty.
@@ -44,11 +40,6 @@ SPEC_REASON_SQL = f"""CASE
 END"""
 
 
-def spec_reason() -> Column:
-    """First reason a stored spec is refused, or NULL, as a column over the stored spec columns."""
-    return F.expr(SPEC_REASON_SQL)
-
-
 def validate_specs(specs: DataFrame) -> DataFrame:
     """``spec_id, valid, reason, cutoff`` for every stored spec."""
     return specs.selectExpr("*", f"{SPEC_REASON_SQL} AS reason").selectExpr(
@@ -60,8 +51,8 @@ def valid_specs(specs: DataFrame) -> DataFrame:
     """The usable specs with their year lists, cutoff and threshold; invalid ones are skipped."""
     return specs.filter(f"({SPEC_REASON_SQL}) IS NULL").selectExpr(
         "spec_id",
-        f"CAST(full_years AS {INT_ARRAY}) AS full_years",
-        f"CAST(ytd_only_years AS {INT_ARRAY}) AS ytd_only_years",
+        f"CAST({_FULL} AS {INT_ARRAY}) AS full_years",
+        f"CAST({_YTD} AS {INT_ARRAY}) AS ytd_only_years",
         f"concat({_FULL}, {_YTD}) AS years",
         f"size({_FULL}) AS n_full",
         "dayofyear(as_of) AS cutoff",
@@ -82,95 +73,77 @@ def report_schemas(specs: DataFrame) -> DataFrame:
     )
 
 
-def _years_of(valid: DataFrame, rank_sql: str = "cutoff") -> DataFrame:
-    """One row per valid spec and listed year: ``spec_id, pos, year, is_full, cutoff, cutoff_rank``."""
+def _years_of(valid: DataFrame, rank_sql: str) -> DataFrame:
+    """One row per valid spec and listed year: ``spec_id, pos, year, is_full, cutoff_rank``."""
     return valid.selectExpr("spec_id", "n_full", "cutoff", "posexplode(years) AS (pos, year)").selectExpr(
-        "spec_id", "pos", "year", "pos < n_full AS is_full", "cutoff", f"{rank_sql} AS cutoff_rank"
+        "spec_id", "pos", "year", "pos < n_full AS is_full", f"{rank_sql} AS cutoff_rank"
     )
 
 
-def spec_years(specs: DataFrame) -> DataFrame:
-    """One row per valid spec and listed year: ``spec_id, pos, year, is_full, cutoff``."""
-    return _years_of(valid_specs(specs)).drop("cutoff_rank")
-
-
 @dataclass(frozen=True)
 class SpecShape:
-    """Size facts of the valid spec table, read by one small job before planning.
+    """Facts of the valid spec table, read by one small job before planning.
 
-    ``cutoffs`` are the distinct YTD cutoff days in ascending order: at most
-    366 values, whatever the number of specs.
+    ``cutoffs`` are the distinct YTD cutoff days in ascending order, at most
+    366 values, and ``years`` the distinct listed years that a date can have,
+    at most 9,999, whatever the number of specs.
     """
 
-    n_specs: int
     width: int
     cutoffs: tuple[int, ...]
+    years: tuple[int, ...]
 
 
 def spec_table_shape(valid: DataFrame) -> SpecShape:
-    """Number of valid specs, the longest year list and the distinct cutoffs, from one small job."""
-    row = valid.selectExpr(
-        "count(1)", "coalesce(max(size(years)), 0)", "sort_array(collect_set(cutoff))"
+    """The longest year list, the distinct cutoffs and the distinct years, from one small job."""
+    dated = "filter(years, y -> y BETWEEN 1 AND 9999)"
+    row = valid.selectExpr("cutoff", "size(years) AS width", f"explode_outer({dated}) AS year").selectExpr(
+        "coalesce(max(width), 0)", "sort_array(collect_set(cutoff))", "sort_array(collect_set(year))"
     ).first()
-    return SpecShape(int(row[0]), int(row[1]), tuple(int(c) for c in row[2]))
-
+    return SpecShape(int(row[0]), tuple(row[1]), tuple(row[2]))
 
-# Above this many distinct cutoffs, lines are summed per ordinal day instead
-# of per stretch of days between cutoffs.
-MAX_CUTOFF_BUCKETS = 32
 
+def _cutoffs_before(shape: SpecShape, day: str) -> str:
+    """SQL for the number of distinct cutoffs before the ordinal day ``day``, looked up by day number.
 
-def _ytd_buckets(shape: SpecShape) -> tuple[str, str]:
-    """SQL for a line's YTD bucket and a spec's cutoff rank; a line is in a spec's YTD iff bucket <= rank.
-
-    The bucket of day d is the number of distinct cutoffs before d, and a
-    spec's rank is the position of its cutoff among them: d <= cutoff_k
-    exactly when fewer than k + 1 cutoffs lie before d.  Lines can then be
-    summed per stretch of days between cutoffs rather than per day.  With
-    many distinct cutoffs the day itself is the bucket and the cutoff the rank.
+    It is the YTD bucket of a line's day and the rank of a spec's cutoff: a
+    day lies on or before a cutoff exactly when its bucket is at most that
+    cutoff's rank.
     """
-    if not shape.cutoffs or len(shape.cutoffs) > MAX_CUTOFF_BUCKETS:
-        return "day_of_year", "cutoff"
-    listed = f"array({', '.join(str(c) for c in shape.cutoffs)})"
-    return f"size(filter({listed}, c -> c < day_of_year))", f"array_position({listed}, cutoff) - 1"
-
-
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
+    before = [sum(c < d for c in shape.cutoffs) for d in range(1, 367)]
+    return f"element_at(array({', '.join(map(str, before))}), {day})"
 
 
-def _day_sums(lines: DataFrame, years: DataFrame, keys: list[str], small: bool, bucket_sql: str) -> DataFrame:
+def _day_sums(lines: DataFrame, shape: SpecShape, keys: list[str]) -> DataFrame:
     """Amounts of lines naming a customer, summed per ``keys``, year and YTD bucket.
 
-    Only years that some valid spec lists are kept (a semi join against the
-    listed years).  This runs before any per-spec fan-out: partial
-    aggregation in every scan task leaves at most one row per key, year and
-    bucket, so a customer holding a large share of all lines costs no more
-    than any other, and the fan-out below works on the reduced rows.
+    Only years that some valid spec lists are read.  This runs before any
+    per-spec fan-out: partial aggregation in every scan task leaves at most one
+    row per key, year and bucket, so a customer holding a large share of all
+    lines costs no more than any other, and the fan-out below works on the
+    reduced rows.
     """
-    dated = with_period_columns(filter_known_customer(lines))
-    listed = _maybe_broadcast(years.select("year").distinct(), small)
-    kept = dated.join(listed, "year", "left_semi").withColumn("ytd_bucket", F.expr(bucket_sql))
-    return kept.groupBy(*keys, "year", "ytd_bucket").agg(F.expr("sum(amount) AS amount"))
+    kept = counted_lines(lines, shape.years) if shape.years else lines.where("false")
+    dated = with_period_columns(kept).withColumn("ytd_bucket", F.expr(_cutoffs_before(shape, "day_of_year")))
+    return dated.groupBy(*keys, "year", "ytd_bucket").agg(F.expr("sum(amount) AS amount"))
 
 
-def _by_spec_year(day_sums: DataFrame, years: DataFrame, keys: list[str], small: bool) -> DataFrame:
+def _by_spec_year(day_sums: DataFrame, years: DataFrame, keys: list[str]) -> DataFrame:
     """Each bucket sum once for every valid spec listing its year, with its YTD part under that spec's cutoff."""
-    joined = day_sums.join(_maybe_broadcast(years, small), "year")
-    return joined.selectExpr(
+    return day_sums.join(years, "year").selectExpr(
         "spec_id", *keys, "pos", "amount", "CASE WHEN ytd_bucket <= cutoff_rank THEN amount ELSE 0 END AS ytd_part"
     )
 
 
-def _is_small(shape: SpecShape) -> bool:
-    return shape.n_specs * max(shape.width, 1) <= BROADCAST_SPEC_YEARS
-
-
 def _sales_by_spec(lines: DataFrame, valid: DataFrame, shape: SpecShape) -> DataFrame:
-    width, small = max(shape.width, 1), _is_small(shape)
-    bucket_sql, rank_sql = _ytd_buckets(shape)
-    years = _years_of(valid, rank_sql)
-    parts = _by_spec_year(_day_sums(lines, years, ["customer_id"], small, bucket_sql), years, ["customer_id"], small)
+    """Per valid spec and customer id: ``total_sales`` and per-position ``full_sums`` / ``ytd_sums`` arrays.
+
+    The arrays are as long as the longest year list, so they are bounded by
+    the spec table, not the data.  A position with nothing summed holds NULL.
+    """
+    width = max(shape.width, 1)
+    years = _years_of(valid, _cutoffs_before(shape, "cutoff"))
+    parts = _by_spec_year(_day_sums(lines, shape, ["customer_id"]), years, ["customer_id"])
     sums = parts.groupBy("spec_id", "customer_id").agg(
         F.expr(f"CAST(sum(amount) AS {MONEY}) AS total_sales"),
         *[F.expr(f"sum(CASE WHEN pos = {k} THEN amount END) AS _full{k}") for k in range(width)],
@@ -185,18 +158,6 @@ def _sales_by_spec(lines: DataFrame, valid: DataFrame, shape: SpecShape) -> Data
     )
 
 
-def customer_sales_by_spec(lines: DataFrame, specs: DataFrame) -> DataFrame:
-    """Per valid spec and customer id: ``total_sales`` and per-position ``full_sums`` / ``ytd_sums`` arrays.
-
-    One aggregate per (spec, customer) over the day sums, with one
-    conditional sum per year position; the arrays are as long as the
-    longest year list, so they are bounded by the spec table, not the data.
-    A position with nothing summed holds NULL.
-    """
-    valid = valid_specs(specs)
-    return _sales_by_spec(lines, valid, spec_table_shape(valid))
-
-
 # Per spec year (in display order) the cell (year, full_amount, ytd_amount),
 # 0 where nothing was summed and a NULL full amount for YTD-only years.
 _ZERO_FILLED_CELLS_SQL = f"""transform(years, (y, k) -> named_struct(
@@ -214,7 +175,7 @@ def reports_by_spec(lines: DataFrame, customers: DataFrame, specs: DataFrame) ->
     valid = valid_specs(specs)
     shape = spec_table_shape(valid)
     sales = _sales_by_spec(lines, valid, shape).filter("total_sales > 0")
-    info = _maybe_broadcast(valid.select("spec_id", "years", "n_full", "threshold"), _is_small(shape))
+    info = valid.select("spec_id", "years", "n_full", "threshold")
     names = customers.selectExpr("customer_id", "name AS customer_name")
     joined = sales.join(info, "spec_id").join(names, "customer_id")
     return joined.selectExpr(
@@ -269,11 +230,9 @@ def summary_for_each_spec(lines: DataFrame, specs: DataFrame) -> DataFrame:
     """
     valid = valid_specs(specs)
     shape = spec_table_shape(valid)
-    small = _is_small(shape)
-    bucket_sql, rank_sql = _ytd_buckets(shape)
-    years = _years_of(valid, rank_sql)
+    years = _years_of(valid, _cutoffs_before(shape, "cutoff"))
     sums = (
-        _by_spec_year(_day_sums(lines, years, [], small, bucket_sql), years, [], small)
+        _by_spec_year(_day_sums(lines, shape, []), years, [])
         .groupBy("spec_id", "pos")
         .agg(F.expr("sum(amount) AS year_sum"), F.expr("sum(ytd_part) AS ytd_sum"))
     )

@@ -251,7 +251,7 @@ def parse_leading_amount_step(spark: SparkSession, folder: str) -> DataFrame:
     cells = F.array(*[
         F.struct(
             F.lit(y).alias("year"), F.col(c).alias("label"),
-            parse_leading_amount(F.col(c)).cast(PARSED_TYPE).alias("value"),
+            parse_leading_amount(F.col(c)).try_cast(PARSED_TYPE).alias("value"),
         )
         for y, c in _select_year_columns(saved)
     ])

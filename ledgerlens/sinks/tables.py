@@ -1,19 +1,16 @@
 """Writing report tables so that a rerun replaces, and a failed run never shows.
 
-A table folder holds one sub-folder per completed write, named
-``v<nanoseconds>-<random>`` so names sort by write time.  A write goes to a
-new sub-folder; Spark's file committer drops ``_SUCCESS`` into it only after
-every task has committed.  Readers take the newest sub-folder that has the
-marker, so:
-
-* writing again replaces what readers see, without deleting anything first;
-* a job stopped part way leaves a folder without the marker, which no reader
-  ever picks, so there is never a partial or doubled table;
-* a retried write simply becomes the newest version.
-
-Nothing is removed: older versions stay until an operator prunes them.
-Listing uses the Hadoop file system of the path, so the same code works on
-local disk, HDFS and object stores.
+A write goes to a hidden folder beside the table's own.  Spark's committer
+drops ``_SUCCESS`` into it once every task has committed; only then is the old
+table moved aside and the new one put in its place, so the folder always holds
+exactly one copy that any Parquet or text reader can open.  A write stopped
+part way leaves the old table as it was.  A stop between the two moves is mended
+by the next write or read here, which puts the complete new table in place.
+
+Tables of earlier runs are moved to hidden folders named ``.<table>.old-...``
+and never deleted; what the same process has written itself is removed when it
+is replaced.  As with any overwrite, a DataFrame opened before a write must be
+opened again after it.  All moves go through the path's own Hadoop file system.
 """
 
 from __future__ import annotations
@@ -24,8 +21,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v"
 SUCCESS_MARKER = "_SUCCESS"
+# Names of the marker files in the tables that this process has written.
+_written: set[str] = set()
 
 # Delimited-text settings shared by the writer and the reader of saved sheets.
 # Values keep their own white space (the writer trims by default), an empty
@@ -55,49 +53,57 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def new_version_path(folder: str) -> str:
-    """A fresh, time-ordered sub-folder of ``folder`` for one write."""
-    return f"{folder.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _beside(path, kind: str, unique: str):
+    """A hidden sibling of the table folder ``path``."""
+    return path.getParent().suffix(f"/.{path.getName()}.{kind}-{unique}")
+
+
+def _finish_replacing(fs, path) -> None:
+    """Puts the newest complete new table in place if a stop left the folder without one."""
+    parent = path.getParent()
+    if fs.exists(path) or not fs.exists(parent):
+        return
+    prefix = f".{path.getName()}.new-"
+    ready = [s.getPath() for s in fs.listStatus(parent) if s.getPath().getName().startswith(prefix)]
+    ready = [p for p in ready if fs.exists(p.suffix(f"/{SUCCESS_MARKER}"))]
+    if ready:
+        fs.rename(max(ready, key=lambda p: p.getName()), path)
 
 
 def publish(df: DataFrame, folder: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> str:
-    """Writes ``df`` as the newest version of the table in ``folder``; returns its path."""
-    path = new_version_path(folder)
-    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(path)
-    return path
-
-
-def latest_version(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest completed version in ``folder``, or None when there is none."""
-    fs, root = _fs(spark, folder)
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix(f"/{SUCCESS_MARKER}")):
-                done.append(name)
-    if not done:
-        return None
-    return f"{folder.rstrip('/')}/{max(done)}"
+    """Replaces the table in ``folder`` with ``df``; returns the folder."""
+    fs, path = _fs(df.sparkSession, folder.rstrip("/"))
+    unique = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    new, old = _beside(path, "new", unique), _beside(path, "old", unique)
+    df.write.format(fmt).options(**(options or {})).mode("errorifexists").save(new.toString())
+    fs.create(new.suffix(f"/_written-{unique}")).close()
+    own = fs.exists(path) and any(fs.exists(path.suffix(f"/{name}")) for name in _written)
+    if fs.exists(path) and not fs.rename(path, old):
+        raise OSError(f"can't replace {folder}")
+    if not fs.rename(new, path):
+        raise OSError(f"can't put the new table in {folder}")
+    if own:
+        fs.delete(old, True)
+    _written.add(f"_written-{unique}")
+    return folder
 
 
 def read_published(
     spark: SparkSession, folder: str, fmt: str = "parquet", options: dict[str, str] | None = None, schema=None
 ) -> DataFrame:
-    """The newest completed version of the table in ``folder``."""
-    path = latest_version(spark, folder)
-    if path is None:
-        raise FileNotFoundError(f"no completed table version under {folder}")
+    """The table in ``folder``."""
+    fs, path = _fs(spark, folder.rstrip("/"))
+    _finish_replacing(fs, path)
+    if not fs.exists(path.suffix(f"/{SUCCESS_MARKER}")):
+        raise FileNotFoundError(f"no complete table in {folder}")
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(folder)
 
 
 def publish_csv(df: DataFrame, folder: str) -> str:
-    """Writes ``df`` as comma-separated text with a header line per file, as a new version."""
+    """Writes ``df`` as comma-separated text with a header line per file, replacing the table."""
     return publish(df, folder, "csv", CSV_OPTIONS)
 
 
@@ -114,7 +120,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_published_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest saved sheet in ``folder``, every column named from its header and read as text."""
+    """The saved sheet in ``folder``, every column named from its header and read as text."""
     return restore_empty_strings(read_published(spark, folder, "csv", CSV_READ_OPTIONS))
 
 
@@ -122,12 +128,12 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     """A table folder named ``name`` under the cluster's shared folder.
 
     The shared folder is the session's ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory), which every executor can reach; when
-    neither is set, the SQL warehouse folder is used instead.
+    context's checkpoint directory), which every executor can reach.  Each
+    application has its own tables in it, so separate runs never swap results.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/ledgerlens/{name}"
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"{root.rstrip('/')}/ledgerlens/{spark.sparkContext.applicationId}/{name}"

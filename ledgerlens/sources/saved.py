@@ -29,9 +29,3 @@ def saved_report_view(saved: DataFrame) -> DataFrame:
     if not years:
         raise ValueError(f"no label_<year> column among {saved.columns}")
     return saved.drop(*[c for c in SPACER_COLUMNS if c in saved.columns])
-
-
-def load_saved_report(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Reads saved report rows from ``path`` (Parquet or delimited text) and applies ``saved_report_view``."""
-    saved = read_saved_csv(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
-    return saved_report_view(saved)

@@ -10,21 +10,23 @@ watermark is needed because the keys are not time windows.
 After each micro-batch the full current result is handed to
 ``foreachBatch`` (complete output mode), finished with the same batch
 operators as the report (positive-total filter, customer join, labels,
-highlights), and published as a new table version.  Progress and state live
+highlights), and put in the place of the table before.  Progress and state live
 in the checkpoint folder: a query stopped part way resumes from the last
 committed batch, and a batch that is replayed after a failure publishes the
-same rows again as the newest version, so nothing is lost or counted twice.
+same rows again, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.aggregates import company_period_sums, customer_period_sales, period_sums_by_year
 from ledgerlens.plans import report
-from ledgerlens.sinks.tables import publish
-from ledgerlens.sources.files import map_invoice_lines, raw_invoice_lines_schema
+from ledgerlens.sinks.tables import _fs, publish
+from ledgerlens.sources.files import map_invoice_lines, raw_invoice_lines_schema, require_columns
 from ledgerlens.spec import PeriodSpec
 
 
@@ -32,15 +34,20 @@ def invoice_line_stream(spark: SparkSession, source: str, files_per_batch: int |
     """Invoice lines arriving as Parquet files in ``source``, as the report's typed columns.
 
     The schema is explicit, so no file is sampled to infer it.
+    Files already there that lack a needed column are refused.
     ``files_per_batch`` bounds how many new files one micro-batch takes.
     """
-    reader = spark.readStream.schema(raw_invoice_lines_schema())
+    schema = raw_invoice_lines_schema()
+    fs, path = _fs(spark, source)
+    if fs.exists(path) and any(f.getPath().getName().endswith(".parquet") for f in fs.listStatus(path)):
+        require_columns(spark, source, schema.fieldNames())
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return map_invoice_lines(reader.parquet(source))
 
 
-def _start(result: DataFrame, finish, out: str, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(result: DataFrame, finish, out: str, checkpoint: str, available_now: bool, name: str, every: str) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         publish(finish(batch), out)
 
@@ -50,12 +57,12 @@ def _start(result: DataFrame, finish, out: str, checkpoint: str, available_now:
         .queryName(name)
         .foreachBatch(write_batch)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
 def start_yearly_summary(
-    lines: DataFrame, spec: PeriodSpec, out: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame, spec: PeriodSpec, out: str, checkpoint: str, available_now: bool = False, every: str = "30 seconds"
 ) -> StreamingQuery:
     """Keeps the company-wide yearly summary of ``spec`` current in the table folder ``out``.
 
@@ -69,39 +76,45 @@ def start_yearly_summary(
         checkpoint,
         available_now,
         "yearly_summary",
+        every,
     )
 
 
 def start_customer_sales(
-    lines: DataFrame, customers: DataFrame, spec: PeriodSpec, out: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame, customers: Callable[[], DataFrame], spec: PeriodSpec, out: str, checkpoint: str,
+    available_now: bool = False, every: str = "30 seconds"
 ) -> StreamingQuery:
     """Keeps the numeric customer report of ``spec`` current in ``out``.
 
     Running sums are kept per customer id; each batch's snapshot is filtered
-    to positive totals and joined to the customer table, so a customer whose
+    to positive totals and joined to the customer table, which ``customers``
+    reads afresh for every batch, so a customer whose
     total turns non-positive leaves the table and one that turns positive enters.
     """
     sums = customer_period_sales(lines, spec)
     return _start(
         sums,
-        lambda batch: report.report_from_sales(batch, customers, spec),
+        lambda batch: report.report_from_sales(batch, customers(), spec),
         out,
         checkpoint,
         available_now,
         "customer_sales",
+        every,
     )
 
 
 def start_report_refresh(
-    lines: DataFrame, customers: DataFrame, spec: PeriodSpec, out: str, checkpoint: str, available_now: bool = False
+    lines: DataFrame, customers: Callable[[], DataFrame], spec: PeriodSpec, out: str, checkpoint: str,
+    available_now: bool = False, every: str = "30 seconds"
 ) -> StreamingQuery:
     """Replaces the saved highlighted report in ``out`` after every batch of new lines."""
     sums = customer_period_sales(lines, spec)
     return _start(
         sums,
-        lambda batch: report.sales_highlighted(report.report_from_sales(batch, customers, spec), spec),
+        lambda batch: report.sales_highlighted(report.report_from_sales(batch, customers(), spec), spec),
         out,
         checkpoint,
         available_now,
         "report_refresh",
+        every,
     )

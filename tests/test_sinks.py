@@ -8,7 +8,6 @@ from collections import Counter
 import pytest
 
 from ledgerlens.sinks.tables import (
-    latest_version,
     publish,
     publish_csv,
     read_published,
@@ -33,8 +32,8 @@ def test_csv_round_trip_keeps_values_empty_and_null_apart(spark, new_folder):
     back = read_published_csv(spark, folder)
     assert back.columns == ["customer_id", "customer_name", "spacer_1", "note"]
     assert Counter(tuple(r) for r in back.collect()) == Counter(ROWS)
-    files = [f for f in os.listdir(latest_version(spark, folder)) if f.endswith(".csv")]
-    with open(os.path.join(latest_version(spark, folder), files[0]), encoding="utf-8") as fh:
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    with open(os.path.join(folder, files[0]), encoding="utf-8") as fh:
         assert fh.readline().strip() == "customer_id,customer_name,spacer_1,note"
 
 
@@ -44,18 +43,26 @@ def test_writing_again_replaces_what_readers_see(spark, new_folder):
     publish(spark.createDataFrame([(3,)], "x int"), folder)
     publish(spark.createDataFrame([(3,)], "x int"), folder)
     assert [r.x for r in read_published(spark, folder).collect()] == [3]
+    assert [r.x for r in spark.read.parquet(folder).collect()] == [3]
 
 
 def test_a_write_stopped_part_way_is_never_read(spark, new_folder):
     folder = new_folder("tbl")
     publish(spark.createDataFrame([(1,)], "x int"), folder)
-    # A newer version folder without the commit marker, as a stopped job leaves it.
-    partial = os.path.join(folder, "v99999999999999999999-deadbeef")
+    # A new table without the commit marker, as a stopped job leaves it.
+    partial = os.path.join(os.path.dirname(folder), f".{os.path.basename(folder)}.new-99999999999999999999-deadbeef")
     spark.createDataFrame([(7,)], "x int").write.parquet(partial)
     os.remove(os.path.join(partial, "_SUCCESS"))
     assert [r.x for r in read_published(spark, folder).collect()] == [1]
 
 
+def test_a_stop_between_the_moves_is_mended(spark, new_folder):
+    folder = os.path.join(new_folder("tbl"), "report")
+    ready = os.path.join(os.path.dirname(folder), ".report.new-00000000000000000001-deadbeef")
+    spark.createDataFrame([(7,)], "x int").write.parquet(ready)
+    assert [r.x for r in read_published(spark, folder).collect()] == [7]
+
+
 def test_reading_a_folder_without_a_table_fails(spark, new_folder):
     with pytest.raises(FileNotFoundError):
         read_published(spark, os.path.join(new_folder("empty"), "nothing"))

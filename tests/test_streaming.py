@@ -53,7 +53,7 @@ def test_streaming_summary_equals_batch(spark, new_folder):
 def test_streaming_customer_sales_equals_batch(spark, customers, new_folder):
     got = _run_twice(
         spark, new_folder("stream"),
-        lambda lines, out, cp: live.start_customer_sales(lines, customers, DEFAULT_SPEC, out, cp, available_now=True),
+        lambda lines, out, cp: live.start_customer_sales(lines, lambda: customers, DEFAULT_SPEC, out, cp, available_now=True),
     )
     want = report.sales_by_year(fx.lines_df(spark), customers, DEFAULT_SPEC)
     assert got.columns == want.columns
@@ -63,7 +63,7 @@ def test_streaming_customer_sales_equals_batch(spark, customers, new_folder):
 def test_streaming_report_refresh_equals_batch(spark, customers, new_folder):
     got = _run_twice(
         spark, new_folder("stream"),
-        lambda lines, out, cp: live.start_report_refresh(lines, customers, DEFAULT_SPEC, out, cp, available_now=True),
+        lambda lines, out, cp: live.start_report_refresh(lines, lambda: customers, DEFAULT_SPEC, out, cp, available_now=True),
     )
     want = report.sales_highlighted(report.sales_by_year(fx.lines_df(spark), customers, DEFAULT_SPEC), DEFAULT_SPEC)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
