@@ -13,7 +13,8 @@ A group of n copies is never expanded into n * n pairs.  Each document is first
 compared with one leader, the most typical document that it shares a posting
 with.  Two documents of one leader can only be similar if what each shares with
 it is large enough for both, or if they share shingles that it lacks; other
-pairs of a group are never made.
+pairs of a group are never made.  Shingles that an eighth of a group has count as the
+leader's for this bound.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ SHINGLE_WORDS = 5
 COORDINATES = 64
 # A pair of similarity 0.75 agrees on fewer than 33 of 64 coordinates once in about 20,000 cases.
 LEAST_MATCHES = 33
+# A leader takes in documents that agree with it this often: too unlike to be linked with it, they may be with each other.
+GROUP_MATCHES = 24
+# Further candidates that a document is compared with before the exact search for its remaining links.
+CLOSEST = 4
 _RANDOM = np.random.default_rng(20_240_229)
 _FACTORS = _RANDOM.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
@@ -162,6 +167,21 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 SIMILAR = "100 * common >= 75 * (n_a + n_b - common)"
 
 
+def _against_core(led: DataFrame) -> DataFrame:
+    """``led`` with ``common`` and ``only_b`` counted against the core of each leader's group, not the leader alone.
+
+    The core is the leader's set and the shingles that it lacks but an eighth of its group has.  Such a shingle
+    would otherwise tie together all pairs of the group.  ``linked`` tells whether the leader itself is similar.
+    """
+    sizes = led.groupBy("a").agg(F.count("*").alias("members"))
+    held = led.select("a", F.explode("only_b").alias("shingle")).groupBy("a", "shingle").agg(F.count("*").alias("n"))
+    frequent = held.where("n > 2").join(sizes, "a").where("8 * n >= members")
+    core = frequent.groupBy("a").agg(F.collect_list("shingle").alias("core"))
+    rest = "CASE WHEN core IS NULL THEN only_b ELSE array_except(only_b, core) END"
+    marked = led.withColumn("linked", F.expr(SIMILAR)).join(core, "a", "left").withColumn("only_b", F.expr(rest))
+    return marked.selectExpr("a", "b", "n_b", "n_b - size(only_b) AS common", "only_b", "linked")
+
+
 def _left_over(places: DataFrame, led: DataFrame, labels: DataFrame) -> DataFrame:
     """Distinct ``a, b`` of different groups that can be similar though no leader links them."""
     leaders = led.select(F.col("b").alias("node"), F.col("a").alias("leader"))
@@ -176,15 +196,18 @@ def _left_over(places: DataFrame, led: DataFrame, labels: DataFrame) -> DataFram
     others = others.selectExpr("place", "node AS x", "label AS label_x", "leader AS leader_x")
     across = others.join(placed, "place").where("label <> label_x AND leader <> leader_x").selectExpr("x", "node")
 
-    own = led.join(labels.withColumnRenamed("node", "b"), "b", "left").selectExpr(
-        "a AS leader", "b AS node", "coalesce(label, b) AS label", "n_b AS n", "common", "only_b"
+    own = _against_core(led).join(labels.withColumnRenamed("node", "b"), "b", "left").selectExpr(
+        "a AS leader", "b AS node", "coalesce(label, b) AS label", "n_b AS n", "common", "only_b", "linked"
+    )
+    own = saved(own, "members")
+    apart = own.where("NOT linked").selectExpr(
+        "node AS x", "leader", "label AS label_x", "n AS n_x", "common AS common_x", "only_b AS only_x"
     )
-    apart = own.join(led.where(f"NOT ({SIMILAR})").select(F.col("b").alias("node")), "node", "left_semi")
-    apart = apart.selectExpr("node AS x", "leader", "label AS label_x", "n AS n_x", "common AS common_x", "only_b AS only_x")
-    enough = apart.drop("only_x").join(own.drop("only_b"), "leader").where(
+    # What two sets have in common is at most the least that either shares with the core, plus what both add to it.
+    near_core = apart.drop("only_x").where("4 * common_x >= 3 * n_x")
+    enough = near_core.join(own.drop("only_b").where("4 * common >= 3 * n"), "leader").where(
         "label <> label_x AND 7 * least(common, common_x) >= 3 * (n + n_x)"
     )
-    # What two sets have in common is at most the least that either shares with the leader, plus what both add to it.
     bounds = ["x", "node", "n", "n_x", "common", "common_x"]
     lacking = apart.selectExpr("x", "leader", "label_x", "n_x", "common_x", "explode(only_x) AS shingle").join(
         own.selectExpr("node", "leader", "label", "n", "common", "explode(only_b) AS shingle"), ["leader", "shingle"]
@@ -218,12 +241,21 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     places = postings.select("node", "weight", F.explode("places").alias("place"))
     leaders = places.groupBy("place").agg(F.max_by("node", F.struct("weight", "node")).alias("a"), F.count("*").alias("n"))
     pairs = places.join(leaders.where("n > 1"), "place").where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    # The most typical of those that agree often enough, so that a group has few leaders.
-    rank = F.struct(F.col("matches") >= LEAST_MATCHES, "weight", "a")
+    # The most typical of those that agree on some coordinates, so that a group has few leaders.
+    rank = F.struct(F.col("matches") >= GROUP_MATCHES, "weight", "a")
     weights = postings.select(F.col("node").alias("a"), "weight")
-    best = _matching(pairs, nodes).join(weights, "a").groupBy("b").agg(F.max_by("a", rank).alias("a"))
-    led = saved(_compared(best, sets), "led")
-    links = led.where(SIMILAR).select("a", "b")
+    found = saved(_matching(pairs, nodes).join(weights, "a"), "candidates")
+    tops = found.groupBy("b").agg(F.max_by("a", rank).alias("a"))
+    # A leader's own leader is a candidate too, so that a group doesn't fall apart by which postings were shared.
+    above = tops.join(tops.toDF("a", "top"), "a").where("top <> b").select(F.col("top").alias("a"), "b")
+    candidates = saved(found.union(_matching(above, nodes).join(weights, "a").select(*found.columns)), "candidates")
+    led = saved(_compared(candidates.groupBy("b").agg(F.max_by("a", rank).alias("a")), sets), "led")
+    # Whoever that leader doesn't link is also tried with the closest of its other candidates.
+    apart = led.where(f"NOT ({SIMILAR})").select("b", F.col("a").alias("leader"))
+    others = candidates.where(f"matches >= {LEAST_MATCHES}").join(apart, "b").where("a <> leader")
+    closest = others.groupBy("b").agg(F.sort_array(F.collect_set(F.struct("matches", "a")), False).alias("near"))
+    closest = closest.selectExpr("b", f"explode(slice(near, 1, {CLOSEST})) AS n").select("n.a", "b")
+    links = saved(led.where(SIMILAR).select("a", "b").union(_compared(closest, sets).where(SIMILAR).select("a", "b")), "near")
 
     rest = _matching(_left_over(places, led, connected(links)), nodes).where(f"matches >= {LEAST_MATCHES}")
     labels = connected(links.union(_compared(rest, sets).where(SIMILAR).select("a", "b")))
