@@ -179,6 +179,11 @@ def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return report.year_over_year_change(_report(spark, folder), DEFAULT_SPEC)
 
 
+def ytd_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report customer, this year's YTD sales against the same cut of the year before."""
+    return report.ytd_pace(_report(spark, folder), DEFAULT_SPEC.ytd_only_years[-1])
+
+
 def sales_display(spark: SparkSession, folder: str) -> DataFrame:
     """The customer report as rounded text labels in the saved layout."""
     return report.sales_display(_report(spark, folder), DEFAULT_SPEC)

@@ -377,3 +377,16 @@ def year_over_year_change(numeric: DataFrame, spec: PeriodSpec) -> DataFrame:
         f"CAST(to_sales - from_sales AS {MONEY}) AS change",
         "CASE WHEN from_sales > 0 THEN CAST(to_sales - from_sales AS double) / CAST(from_sales AS double) END AS ratio",
     )
+
+
+def ytd_pace(numeric: DataFrame, year: int) -> DataFrame:
+    """Per report row, the YTD sum of ``year`` against the same cut of the year before.
+
+    ``difference`` is this year's sum less the earlier one; a customer
+    ``is_behind`` when it is negative, so equal sums are not behind.
+    """
+    now, before = f"ytd_{year}", f"ytd_{year - 1}"
+    return numeric.selectExpr(
+        "customer_id", "customer_name", before, now,
+        f"CAST({now} - {before} AS {MONEY}) AS difference", f"{now} < {before} AS is_behind",
+    )

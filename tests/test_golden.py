@@ -189,3 +189,13 @@ def test_year_over_year_change_with_one_full_year_has_no_pairs(lines, customers)
     got = report.year_over_year_change(report.sales_by_year(lines, customers, spec), spec)
     assert got.columns[2:] == ["from_year", "to_year", "from_sales", "to_sales", "change", "ratio"]
     assert got.count() == 0
+
+
+def test_ytd_pace_is_behind_only_below_the_earlier_cut(spark):
+    rows = [("a", "A", 10, 4), ("b", "B", 5, 5), ("c", "C", -3, 0), ("d", "D", 0, -1)]
+    numeric = spark.createDataFrame(rows, "customer_id string, customer_name string, ytd_2025 int, ytd_2026 int")
+    numeric = numeric.selectExpr("customer_id", "customer_name", *(f"CAST(ytd_{y} AS decimal(28,2)) AS ytd_{y}" for y in (2025, 2026)))
+    got = report.ytd_pace(numeric, 2026)
+    assert dict(got.dtypes)["difference"] == "decimal(28,2)"
+    assert {r.customer_id: (int(r.difference), r.is_behind) for r in got.collect()} == {
+        "a": (-6, True), "b": (0, False), "c": (3, False), "d": (-1, True)}
