@@ -3,9 +3,12 @@
 Three forms are matched directly: assignments to names such as ``password``,
 cloud access key ids, and long lower-case hex strings.  Other credentials show
 in their entropy.  A window slides over every long run of characters of a
-class (hex, base64); counts of the characters inside are kept as one enters
-and one leaves, and so is the window's Shannon entropy.  Windows above the
-class's threshold join into a span, unless the allow-list names the run.
+class (hex, one case with digits, base64); counts of the characters inside are
+kept as one enters and one leaves, and so is the window's Shannon entropy.
+Short windows of random characters hardly differ in entropy from long words,
+so neighbours that words, names and numbers don't have are counted as well.
+Windows that reach both limits join into a span, unless the allow-list names
+the run.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,28 +32,66 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-# Runs that look random but aren't secret: UUIDs; words, numbers or names joined by separators; one repeated sign.
+# Runs that look random but aren't secret: UUIDs; short words, numbers or names joined by separators; one repeated sign.
 ALLOWED = (
     r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    r"[+/_=-]*([A-Z]*[a-z]*|[0-9]*)([+/_=-]+([A-Z]*[a-z]*|[0-9]*))*",
+    r"[+/_=-]*((?![A-Za-z]{16})([A-Z]+[a-z]*|[a-z]+|[0-9]+)([+/_=-]+|$))*",
     r"(.)\1*",
 )
 
 
+# For each letter, those that often follow it in English, French, German or Spanish words.
+_FOLLOWERS = {
+    "a": "bcdefghiklmnpqrstuvwxyz", "b": "abeilorsuy", "c": "acehikloqrtuy", "d": "adegilorsuy", "e": "abcdefghiklmnopqrstuvwxyz",
+    "f": "aefilortu", "g": "aeghilnorstu", "h": "aeilmnortuwy", "i": "abcdefghklmnopqrstuvxz", "j": "aeou", "k": "aeilnorstu",
+    "l": "abdefgiklmostuvy", "m": "abeimopsuy", "n": "acdefghiklnostuvyz", "o": "abcdefghiklmnoprstuvwxyz", "p": "aefhiloprstu",
+    "q": "u", "r": "abcdefghiklmnoprstuvwyz", "s": "acehiklmnopqstuwy", "t": "acehilorstuwyz", "u": "abcdefghiklmnoprstuvxz",
+    "v": "aeior", "w": "aehinoru", "x": "aceipt", "y": "aelmnopst", "z": "aeilotuwz",
+}
+_PAIRS = frozenset(a + b for a, after in _FOLLOWERS.items() for b in after)
+
+
 @dataclass(frozen=True)
 class CharacterClass:
-    """Characters that make up one run, and the entropy in bits from which a window of them counts as random."""
+    """Characters that make up one run, and the entropy in bits from which a window of them counts as random.
+
+    A run of a class that stands ``alone`` touches no letter or digit outside the class.
+    """
 
     characters: str
     threshold: float
+    alone: bool = False
+
+
+# At these thresholds, 99.5% of random windows of 16 characters of the class's smallest usual alphabet count
+# (hex digits; letters of one case; letters of one case and six digits; letters of both cases and digits).
+CLASSES = (
+    CharacterClass("0-9A-Fa-f", 2.6),
+    CharacterClass("a-z", 2.95, alone=True),
+    CharacterClass("A-Z", 2.95, alone=True),
+    CharacterClass("a-z0-9", 3.0, alone=True),
+    CharacterClass("A-Z0-9", 3.0, alone=True),
+    CharacterClass("A-Za-z0-9+/_=-", 3.25),
+)
+# The least share of a random window's neighbours that words, names and numbers don't have.
+LEAST_BREAKS = 0.25
+
 
+def breaks(a: str, b: str) -> bool:
+    """Whether ``b`` seldom follows ``a`` in words, names and numbers: a rare pair of letters, or a letter beside a digit."""
+    if a.isalpha() and b.isalpha():
+        return (a + b).lower() not in _PAIRS
+    return a.isalnum() and b.isalnum() and a.isdigit() != b.isdigit()
 
-CLASSES = (CharacterClass("0-9A-Fa-f", 3.2), CharacterClass("A-Za-z0-9+/_=-", 3.9))
 
+def random_stretch(run: str, window: int, threshold: float, least_breaks: float = LEAST_BREAKS) -> tuple[int, int] | None:
+    """From the first to the last window of ``run`` that is random, or None.
 
-def random_stretch(run: str, window: int, threshold: float) -> tuple[int, int] | None:
-    """From the first to the last window of ``run`` whose entropy reaches ``threshold``, or None."""
+    A window is random if its entropy reaches ``threshold`` and at least
+    ``least_breaks`` of its neighbouring characters are unusual ones.
+    """
     cost = [0.0] + [c * math.log2(c) for c in range(1, window + 1)]
+    broken = [0, *accumulate(breaks(a, b) for a, b in pairwise(run))]
     counts: dict[str, int] = {}
     total, first, last = 0.0, None, None
     for i, c in enumerate(run):
@@ -57,7 +99,8 @@ def random_stretch(run: str, window: int, threshold: float) -> tuple[int, int] |
         total += cost[n + 1] - cost[n] if n < window else 0.0
         counts[c] = n + 1
         if i + 1 >= window:
-            if math.log2(window) - total / window >= threshold:
+            unusual = broken[i] - broken[i + 1 - window] >= least_breaks * (window - 1)
+            if unusual and math.log2(window) - total / window >= threshold:
                 first, last = (i + 1 - window if first is None else first), i + 1
             gone = run[i + 1 - window]
             n = counts[gone]
@@ -66,13 +109,16 @@ def random_stretch(run: str, window: int, threshold: float) -> tuple[int, int] |
     return None if first is None else (first, last)
 
 
-def secret_spans(text: str | None, window: int = 20, classes=CLASSES, allowed=ALLOWED) -> list[tuple[str, int, int]]:
+def secret_spans(text: str | None, window: int = 16, classes=CLASSES, allowed=ALLOWED) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret in ``text``, by start, then kind; None and "" have none."""
     return _finder(window, tuple(classes), tuple(allowed))(text)
 
 
 def _finder(window: int, classes, allowed):
-    runs = [(re.compile(f"[{c.characters}]{{{window},}}"), c.threshold) for c in classes]
+    runs = []
+    for c in classes:
+        before, after = ("(?<![A-Za-z0-9])", "(?![A-Za-z0-9])") if c.alone else ("", "")
+        runs.append((re.compile(f"{before}[{c.characters}]{{{window},}}{after}"), c.threshold))
     harmless = [re.compile(a) for a in allowed]
     kinds = (*FORM_KINDS, ENTROPY_KIND)
 
@@ -100,7 +146,7 @@ def _finder(window: int, classes, allowed):
 
 
 def with_secrets(
-    docs: DataFrame, text: str = "text", out: str = "secrets", window: int = 20, classes=CLASSES, allowed=ALLOWED
+    docs: DataFrame, text: str = "text", out: str = "secrets", window: int = 16, classes=CLASSES, allowed=ALLOWED
 ) -> DataFrame:
     """Adds ``out``: every secret in the whole text with its kind, place (code points, end exclusive) and value.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import string
 import zlib
 
 import numpy as np
@@ -49,6 +51,26 @@ def test_secrets_of_known_forms_and_random_ones(spark):
     assert kinds == {0: [("assign", 0, 18)], 1: [("entropy", 2, 26)], 2: [], 3: [], 4: []}
 
 
+def test_random_keys_of_every_alphabet_are_found():
+    # Keys made up at random for the test.
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    rng = random.Random(7)
+    for alphabet in (digits + "abcdef", lower, upper, upper + "234567", lower + digits, lower + upper, lower + upper + digits):
+        for length in (16, 20, 32):
+            keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(300)]
+            assert sum(bool(secrets.secret_spans(f"see {key} there")) for key in keys) >= 270, (alphabet, length)
+
+
+def test_long_words_names_and_numbers_are_no_secrets():
+    text = (
+        "Internationalization of Donaudampfschifffahrtsgesellschaft, anticonstitutionnellement; otorrinolaringologia "
+        "/usr/share/locale/2023/05/my-file-v2-final-draft getUserNameFromRequest 4086777956532909 4086777956532909e"
+    )
+    assert secrets.secret_spans(text) == []
+    # Would take hours if a row of separators could match in several ways.
+    assert secrets.secret_spans("-=" * 500 + "a1B") == []
+
+
 def test_context_finds_identifiers_of_unknown_form(spark):
     # Invented addresses; the last is written in a way that no form matches.
     rows = [(i, f"please mail user{i}@mail.example today") for i in range(12)] + [(99, "please mail bob[at]mail.example today"), (100, None)]
