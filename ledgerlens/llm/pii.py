@@ -25,8 +25,19 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# What may be an identifier of unknown form: a run of digits and marks, or a word with digits or a written-out "at".
-_UNKNOWN = re.compile(r"[\w.+-]*(?:[0-9][\w().+/-]*){4,}|[\w.+-]+ ?[\[(]at[\])] ?[\w.-]+", re.I)
+# What may be an identifier of unknown form: a word with a written-out "at", groups of digits with marks or single
+# spaces between them, or a word with digits.
+_GROUP = r"[+(]*[0-9][0-9().+/-]*"
+_UNKNOWN = re.compile(
+    r"(?<![\w.+-])(?:"
+    r"[\w.+-]++ ?[\[(]at[\])] ?[\w.-]+"
+    rf"|{_GROUP}(?:(?<=[0-9)])\x20(?:[/-]\x20)?{_GROUP})*(?<=[0-9])(?![().+/-]*\w)"
+    r"|[\w.+-]*[0-9][\w().+/-]*)",
+    re.I,
+)
+_LEAST_DIGITS, _MOST_DIGITS = 4, 19  # of an identifier; numbers side by side with more digits are identifiers of their own
+_PART = re.compile(r"[^\x20]+")
+_AT = re.compile(r"[\[(]at[\])]", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 _NEAR = 40  # characters beside an identifier in which its words are looked for
 
@@ -60,6 +71,26 @@ def patterns_beside(text: str, start: int, end: int) -> list[str]:
     return found + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
 
 
+def unknown_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """``(start, end)`` of everything in ``text`` beside the ``known`` spans that may be an identifier of unknown form."""
+    found = []
+    for m in _UNKNOWN.finditer(text):
+        free = [[]]  # the match's parts between spaces, in rows that no known span interrupts
+        for part in _PART.finditer(text, *m.span()):
+            if any(part.start() < e and s < part.end() for _, s, e in known):
+                free.append([])
+            else:
+                free[-1].append(part.span())
+        for parts in filter(None, free):
+            whole = (parts[0][0], parts[-1][1])
+            found += [whole] if _digits(text, *whole) <= _MOST_DIGITS else parts
+    return [s for s in found if _digits(text, *s) >= _LEAST_DIGITS or _AT.search(text, *s)]
+
+
+def _digits(text: str, start: int, end: int) -> int:
+    return sum(c.isdigit() for c in text[start:end])
+
+
 def _candidates(texts):
     """Seeds with their kind and unknown identifiers with none, each with the patterns beside it."""
     import pyarrow as pa
@@ -67,10 +98,7 @@ def _candidates(texts):
     rows = []
     for t in (x.as_py() or "" for x in texts):
         spans = form_spans(t) if any(map(t.__contains__, "0123456789@")) else []
-        taken = list(spans)
-        for m in _UNKNOWN.finditer(t) if spans or _UNKNOWN.search(t) else ():
-            if all(m.end() <= s or e <= m.start() for _, s, e in spans):
-                taken.append((None, *m.span()))
+        taken = spans + [(None, *s) for s in unknown_spans(t, spans)]
         rows.append([{"kind": k, "start": s, "end": e, "value": t[s:e], "patterns": patterns_beside(t, s, e)} for k, s, e in taken])
     fields = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))]
     return pa.array(rows, pa.list_(pa.struct(fields)))

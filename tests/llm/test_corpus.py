@@ -79,6 +79,23 @@ def test_context_finds_identifiers_of_unknown_form(spark):
     assert kinds[0] == ["email"] and kinds[99] == ["context_email"] and kinds[100] == []
 
 
+def test_context_finds_numbers_written_in_groups(spark):
+    # Invented numbers; only those with a plus sign have a known form.
+    local = ["(030) 123 45 67", "0049 171 234 568", "030 / 12 34 56", "0171.234.567"]
+    rows = [(i, f"my phone number +49 171 55501{i} is new") for i in range(10, 50)]
+    rows += [(100 + i, f"my phone number {number} is new") for i, number in enumerate(local)]
+    found = pii.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100")
+    values = {r.doc_id: [(s.kind, s.value) for s in r.personal] for r in found.collect()}
+    assert values == {100 + i: [("context_phone", number)] for i, number in enumerate(local)}
+
+
+def test_numbers_side_by_side_stay_apart():
+    # Invented numbers.
+    text = "7536784127813050 4845168114407320, 0171 234 567 10.0.0.1 in 2023. 15 of 12"
+    values = [text[s:e] for s, e in pii.unknown_spans(text, pii.form_spans(text))]
+    assert values == ["7536784127813050", "4845168114407320", "0171 234 567", "2023"]
+
+
 def test_range_coder_round_trip_and_damage():
     rng = np.random.default_rng(3)
     for ids in (rng.integers(0, 65536, 5000), np.zeros(1001, int), np.array([65535]), rng.integers(0, 3, 3000)):
