@@ -76,7 +76,7 @@ def mixed(docs: DataFrame, weights=(5, 2, 1), most_repeats: int = 3, block_words
     """The mix and what it was made from: ``(pieces, sizes, sources)``.
 
     ``pieces`` has one row for each stretch of a document that a slot takes:
-    ``position`` of the slot, ``doc_id``, ``_row`` (the document's row in
+    ``position`` of the slot, ``copy`` (how often its source was used up before), ``doc_id``, ``_row`` (the document's row in
     ``sizes``), ``from_word`` and ``n_words``.  A source's last slot is cut
     where its target is met.  Reruns give the same mix for the same rows:
     documents are shuffled by a hash of their id and ``seed``.  Null and empty
@@ -96,7 +96,7 @@ def mixed(docs: DataFrame, weights=(5, 2, 1), most_repeats: int = 3, block_words
         "*", f"words DIV source_size * n_blocks + CAST(ceil(words % source_size / {block_words}) AS BIGINT) AS n_slots"
     ).selectExpr("*", "explode(sequence(0L, n_slots - 1)) AS rank")
     ranked = needed.join(slots, ["source_key", "rank"], "left").selectExpr(
-        "coalesce(position, 9223372036854775807L) AS position", "source_key", "rank % n_blocks AS block",
+        "coalesce(position, 9223372036854775807L) AS position", "source_key", "rank DIV n_blocks AS copy", "rank % n_blocks AS block",
         f"words - (rank DIV n_blocks * source_size + rank % n_blocks * {block_words}) AS left_words",
     )
     chunked = sizes.where("size > 0").join(info.select("source_key", "n_docs"), "source_key").selectExpr(
@@ -111,7 +111,7 @@ def mixed(docs: DataFrame, weights=(5, 2, 1), most_repeats: int = 3, block_words
         f"greatest(begin, block * {block_words}) AS lo", f"least(begin + size, (block + 1) * {block_words}) AS hi",
     )
     pieces = ranked.join(stretches, ["source_key", "block"]).selectExpr(
-        "position", "doc_id", "_row", "lo - begin AS from_word", f"least(hi, block * {block_words} + left_words) - lo AS n_words"
+        "position", "copy", "doc_id", "_row", "lo - begin AS from_word", f"least(hi, block * {block_words} + left_words) - lo AS n_words"
     )
     return pieces.where("n_words > 0"), sizes, sources
 
@@ -125,14 +125,15 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each document as often as the mix takes it, to the nearest whole number of times.
+    """``docs`` in the order of the mix, each document as often as the mix takes it, to the nearest whole number of times.
 
-    A document without words stays once.
+    A copy stands where the first slot that takes some of it does.  A document
+    without words stays once, at the end.
     """
-    taken = taken_words(docs, **options).selectExpr(
-        "doc_id AS _id", "size AS _size", "CASE WHEN size = 0 THEN 1 ELSE CAST(round(taken / size) AS INT) END AS _times"
-    )
-    times = taken.where("_times > 0").dropDuplicates(["_id", "_size"])
+    pieces, sizes, _ = mixed(docs, **options)
+    copies = pieces.groupBy("_row", "copy").agg(F.min("position").alias("_position"), F.sum("n_words").alias("_words"))
+    rows = sizes.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(F.min("_row").alias("_row"))
+    placed = rows.join(copies, "_row", "left").where("_size = 0 OR 2 * _words >= _size").drop("_row")
     sized_docs = docs.withColumn("_own", F.expr(f"CAST(coalesce(regexp_count(text, '{WORD_SQL}'), 0) AS BIGINT)"))
-    joined = sized_docs.join(times, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_size")))
-    return joined.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    joined = sized_docs.join(placed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_size")))
+    return joined.orderBy(F.col("_position").asc_nulls_last(), F.xxhash64("_id", "copy")).select(*docs.columns)

@@ -145,6 +145,16 @@ def test_mix_meets_targets_and_repeats(docs, empty):
     assert mixing.taken_words(empty).count() == 0
 
 
+def test_mixed_documents_stand_in_the_order_of_the_mix(spark):
+    rows = [(i, f"word{i} " * 8, "abc"[i % 3], "x") for i in range(600)]
+    mix = [(r.source, r.doc_id) for r in mixing.mix_documents(spark.createDataFrame(rows, SCHEMA), block_words=16).collect()]
+    for source in "abc":
+        share = sum(s == source for s, _ in mix) / len(mix)
+        for at in range(0, len(mix) - 100, 100):
+            assert abs(sum(s == source for s, _ in mix[at : at + 100]) / 100 - share) < 0.1
+    assert all(a != b for a, b in zip(mix, mix[1:]))
+
+
 def test_packing_places_every_token_once():
     lengths = np.array([5000, 1, 700, 2048, 900, 900, 33, 1500])
     pieces = packing.pack(lengths, 2048)
