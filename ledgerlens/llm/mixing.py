@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import saved, with_running_total
 
+SPACE_SQL = r"[\\x20\\x09-\\x0D]"
 WORD_SQL = r"[^\\x20\\x09-\\x0D]+"
 GOLDEN = 0.6180339887498949
 # Slots or documents of one source that are ordered by one task.
@@ -125,15 +126,20 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` in the order of the mix, each document as often as the mix takes it, to the nearest whole number of times.
+    """``docs`` in the order of the mix, each document as often as the mix takes it.
 
-    A copy stands where the first slot that takes some of it does.  A document
-    without words stays once, at the end.
+    A copy stands where the first slot that takes some of it does.  Where a
+    source's target is met inside a document, the text of that copy ends there;
+    other columns stay as they are.  A document without words stays once, at
+    the end.
     """
     pieces, sizes, _ = mixed(docs, **options)
     copies = pieces.groupBy("_row", "copy").agg(F.min("position").alias("_position"), F.sum("n_words").alias("_words"))
     rows = sizes.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(F.min("_row").alias("_row"))
-    placed = rows.join(copies, "_row", "left").where("_size = 0 OR 2 * _words >= _size").drop("_row")
+    placed = rows.join(copies, "_row", "left").where("_size = 0 OR _words > 0").drop("_row")
     sized_docs = docs.withColumn("_own", F.expr(f"CAST(coalesce(regexp_count(text, '{WORD_SQL}'), 0) AS BIGINT)"))
     joined = sized_docs.join(placed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_size")))
-    return joined.orderBy(F.col("_position").asc_nulls_last(), F.xxhash64("_id", "copy")).select(*docs.columns)
+    # Slots take a document from its first word on, so what is taken of a copy is its beginning.
+    begun = f"array_join(slice(regexp_extract_all(text, '{SPACE_SQL}*{WORD_SQL}', 0), 1, CAST(_words AS INT)), '')"
+    cut = joined.withColumn("text", F.expr(f"CASE WHEN _words < _size THEN {begun} ELSE text END"))
+    return cut.orderBy(F.col("_position").asc_nulls_last(), F.xxhash64("_id", "copy")).select(*docs.columns)

@@ -155,6 +155,17 @@ def test_mixed_documents_stand_in_the_order_of_the_mix(spark):
     assert all(a != b for a, b in zip(mix, mix[1:]))
 
 
+def test_mixed_texts_end_where_the_target_is_met(spark):
+    texts = {1: " ".join(f"a{i}" for i in range(1000)), 2: "b\n " * 700, 3: "c " * 900}
+    docs = spark.createDataFrame([(i, text, "abc"[i - 1], "x") for i, text in texts.items()], SCHEMA)
+    target = {r.doc_id: round(r.target) for r in mixing.taken_words(docs, block_words=16).collect()}
+    taken = dict.fromkeys(texts, 0)
+    for r in mixing.mix_documents(docs, block_words=16).collect():
+        assert texts[r.doc_id].startswith(r.text)
+        taken[r.doc_id] += len(r.text.split())
+    assert taken == target
+
+
 def test_packing_places_every_token_once():
     lengths = np.array([5000, 1, 700, 2048, 900, 900, 33, 1500])
     pieces = packing.pack(lengths, 2048)
