@@ -2,10 +2,11 @@
 
 A text's 64-bit hash is its key.  The directory starts as one bucket for all
 keys; while a bucket holds too many, the directory doubles and the bucket is
-split by the next bit.  Each bucket is then a range of keys with one owner: a
-task that reads the bucket's entries in key order, compares the bytes of texts
-whose keys are equal, and chains those that differ.  What it writes to the
-shared folder is one entry for each distinct text.
+split by the next bit.  Each bucket is then a range of keys.  Entries are
+sorted by bucket and key over all tasks, and a task may own part of a bucket or
+several, but all entries of a key: it compares the bytes of texts whose keys
+are equal, and chains those that differ.  What it writes to the shared folder
+is one entry for each distinct text.
 """
 
 from __future__ import annotations
