@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.sorting import split_ranks
 from ledgerlens.llm.word_tokens import slices_by_size
 
 LEAST_WORDS = 12
@@ -50,14 +51,11 @@ def _sorted_suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while len(unsettled):  # groups that agree on `size` words are split by the `size` words after those
         then = _after(ranks, unsettled, size)
         by = np.lexsort((then, ranks[unsettled]))
-        unsettled, group, then = unsettled[by], ranks[unsettled][by], then[by]
-        new_group = np.append(True, group[1:] != group[:-1])
-        starts = np.flatnonzero(new_group | np.append(True, then[1:] != then[:-1]))
-        counts = np.diff(np.append(starts, len(unsettled)))
-        group_start = np.maximum.accumulate(np.where(new_group, np.arange(len(unsettled)), 0))
+        unsettled, then = unsettled[by], then[by]
+        split, counts = split_ranks(ranks[unsettled], np.append(True, then[1:] != then[:-1]))
         ranks = ranks.copy()
-        ranks[unsettled] = np.repeat(group[starts] + starts - group_start[starts], counts)
-        unsettled, size = unsettled[np.repeat(counts > 1, counts)], 2 * size
+        ranks[unsettled] = split
+        unsettled, size = unsettled[counts > 1], 2 * size
         levels.append((size, ranks))
     shared = shared[np.argsort(ranks[shared])]
     agree = np.zeros(max(len(shared) - 1, 0), np.int64)
