@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dedup, mixing, near_dup, packing, pii, quality, secrets, token_files, toxicity
+from ledgerlens.llm import exact_dedup, mixing, near_dup, ngram_join, packing, pii, quality, secrets, token_files, toxicity
 from ledgerlens.llm.shared import stored_table
 from ledgerlens.sinks.tables import shared_folder
 
@@ -80,3 +80,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_dup.near_duplicates(stored_table(spark, folder, "documents"))
+
+
+def ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with nearly the same three-word phrases that every document belongs to."""
+    return ngram_join.ngram_groups(stored_table(spark, folder, "documents"))
