@@ -10,8 +10,8 @@ confirmed on the full sets.
 
 To deal the work to tasks, shingles are divided by their hash into one more part
 than two linked sets can have differences, so linked sets agree on a whole part.
-Sets that agree on one, directly or through others, are a family.  A task gets
-many small families, or a piece of a large one.  Copies in a large family are
+Sets that agree on one meet in a family.  A task gets many small families, or a
+piece of a large one.  Copies in a large family are
 linked piece by piece, and only what stays apart from the family's main group is
 compared with all its pieces.
 """
@@ -155,9 +155,12 @@ class SignatureTree:
         return x[keep], y[keep]
 
 
-def links(sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
-    """Linked pairs that join sets of different ``labels``; enough of them to tell all groups, not every pair."""
-    tree, labels, found = SignatureTree(sets), labels.copy(), []
+def joined(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The label of each set after links: the least of those that it is linked with, directly or through others.
+
+    Sets of one label are together already and aren't compared.
+    """
+    tree, labels = SignatureTree(sets), labels.copy()
     level = len(tree.levels) - 1
     a = b = np.zeros(1, np.int64)
     while level > 1:
@@ -175,33 +178,39 @@ def links(sets: list[np.ndarray], labels: np.ndarray) -> list[tuple[int, int]]:
         while len(x):
             first, second = sets[x[0]], sets[y[0]]
             common = len(np.intersect1d(first, second, assume_unique=True))
-            x, y, pair = x[1:], y[1:], (int(x[0]), int(y[0]))
+            least, other = sorted((labels[x[0]], labels[y[0]]))
+            x, y = x[1:], y[1:]
             if DIFFERENCE * common >= 9 * (len(first) + len(second)):
-                found.append(pair)
-                labels[labels == labels[pair[1]]] = labels[pair[0]]
+                labels[labels == other] = least
                 apart = labels[x] != labels[y]
                 x, y = x[apart], y[apart]
-    return found
+    return labels
 
 
 def _linked(table):
-    """The links of one task's sets, as ``a, b``."""
+    """The labels that one task's sets join, as ``a, b``; ``a`` is the least of its group."""
     import pyarrow as pa
 
     table = table.combine_chunks().sort_by([("family", "ascending"), ("n_shingles", "ascending")])
-    nodes, column = table["node"].to_numpy(), table["shingles"].combine_chunks()
+    labels, column = table["label"].to_numpy(), table["shingles"].combine_chunks()
     ends = column.offsets.to_numpy()
     sets = np.split(column.values.to_numpy().view(np.uint64), ends[1:-1])
-    pairs = np.array(links(sets, table["label"].to_numpy()), np.int64).reshape(-1, 2)
-    return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
+    pairs = np.unique(np.stack([joined(sets, labels), labels]), axis=1)
+    pairs = pairs[:, pairs[0] != pairs[1]]
+    return pa.table({"a": pairs[0], "b": pairs[1]})
 
 
 def _families(nodes: DataFrame) -> DataFrame:
-    """``node, family`` of the sets that agree with another on a part."""
+    """``node, family`` such that sets that agree on a part have a family in common; nearly all have just one.
+
+    A part belongs to the least node that its sets have any part in common with.
+    """
     keys = nodes.select("node", F.explode("parts").alias("part"))
-    heads = keys.groupBy("part").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    agreeing = keys.join(heads, "part").where("node <> head").selectExpr("head AS a", "node AS b")
-    return connected(agreeing).select("node", F.col("label").alias("family"))
+    heads = keys.groupBy("part").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    agreeing = saved(keys.join(heads, "part"), "ngram-parts")
+    nearest = agreeing.groupBy("node").agg(F.min("head").alias("near"))
+    families = agreeing.join(nearest, "node").groupBy("part").agg(F.min("near").alias("family"))
+    return agreeing.join(families, "part").select("node", "family").distinct()
 
 
 def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
@@ -237,23 +246,24 @@ def ngram_groups(docs: DataFrame, text: str = "text") -> DataFrame:
         F.first("parts").alias("parts"),
     )
     nodes = saved(distinct.withColumn("node", F.monotonically_increasing_id()), "ngram-nodes")
-    weight = F.col("n_shingles") + SET_WEIGHT
-    members = saved(_families(nodes).join(nodes.select("node", "n_shingles", "row"), "node").withColumn("weight", weight), "ngram-members")
+    members = _families(nodes).join(nodes.select("node", "n_shingles", "row"), "node")
+    members = saved(members.withColumn("weight", F.col("n_shingles") + SET_WEIGHT), "ngram-members")
+    wanted = members.selectExpr("node", "row.doc_id AS _id", "row.text_id AS _text_id").distinct()
+    same_row = rows.text_id.eqNullSafe(F.col("_text_id")) & rows.doc_id.eqNullSafe(F.col("_id"))
+    found = rows.join(wanted, same_row).dropDuplicates(["node"])
+    sets = saved(found.select("node", F.arrow_udf(_full_sets, "array<long>")("_text").alias("shingles")), "ngram-sets")
 
     sizes = members.groupBy("family").agg(F.sum("weight").alias("of_family"))
-    small = sizes.where(f"of_family <= {TASK_WEIGHT}").agg(F.ceil(F.sum("of_family") / TASK_WEIGHT)).first()[0] or 1
-    placed = members.join(sizes, "family").withColumn("pieces", F.expr(f"CAST(ceil(of_family / {TASK_WEIGHT}) AS BIGINT)"))
-    piece = f"CASE WHEN pieces = 1 THEN pmod(xxhash64(family), {small}) ELSE pmod(xxhash64(node), pieces) END"
-    placed = placed.selectExpr("row.doc_id AS _id", "row.text_id AS _text_id", "node", "family", "n_shingles", "weight", "pieces", f"{piece} AS piece")
-    same_row = rows.text_id.eqNullSafe(F.col("_text_id")) & rows.doc_id.eqNullSafe(F.col("_id"))
-    wanted = rows.join(placed, same_row).dropDuplicates(["node"]).withColumn("shingles", F.arrow_udf(_full_sets, "array<long>")("_text"))
-    sets = saved(wanted.drop("doc_id", "text_id", "_text", "_id", "_text_id").withColumn("label", F.col("node")), "ngram-sets")
-
-    task = F.expr("CASE WHEN pieces > 1 THEN family END")
-    linked = saved(sets.groupBy(task.alias("large"), "piece").applyInArrow(_linked, "a long, b long"), "ngram-links")
-    large = sets.where("pieces > 1")
-    if not large.isEmpty():
-        linked = linked.union(saved(_apart(large, linked), "ngram-links"))
+    tasks = sizes.where(f"of_family <= {TASK_WEIGHT}").agg(F.ceil(F.sum("of_family") / TASK_WEIGHT)).first()[0] or 1
+    dealt = members.drop("row").join(sizes, "family").withColumn("pieces", F.expr(f"CAST(ceil(of_family / {TASK_WEIGHT}) AS BIGINT)"))
+    piece = f"CASE WHEN pieces = 1 THEN pmod(xxhash64(family), {tasks}) ELSE pmod(xxhash64(node), pieces) END"
+    dealt = dealt.withColumns({"piece": F.expr(piece), "label": F.col("node")}).join(sets, "node")
+
+    large = F.expr("CASE WHEN pieces > 1 THEN family END")
+    linked = saved(dealt.groupBy(large.alias("large"), "piece").applyInArrow(_linked, "a long, b long"), "ngram-links")
+    in_pieces = dealt.where("pieces > 1")
+    if not in_pieces.isEmpty():
+        linked = linked.union(saved(_apart(in_pieces, linked), "ngram-links"))
 
     groups = nodes.join(connected(linked), "node", "left").select("set_id", "first_doc", F.coalesce("label", "node").alias("label"))
     firsts = groups.groupBy("label").agg(F.min("first_doc").alias("component_id"))

@@ -84,8 +84,4 @@ def test_tree_tells_all_groups():
         known: dict[bytes, int] = {}
         sets = [ngram_join.ngrams(t, known) for t in texts]
         group = groups_of({i: set(s.tolist()) for i, s in enumerate(sets)})
-        reached = list(range(len(sets)))
-        for a, b in ngram_join.links(sets, np.arange(len(sets))):
-            low, high = sorted((reached[a], reached[b]))
-            reached = [low if r == high else r for r in reached]
-        assert dict(enumerate(reached)) == group
+        assert dict(enumerate(ngram_join.joined(sets, np.arange(len(sets))).tolist())) == group
