@@ -475,3 +475,99 @@ SELECT p.customer_id, c.name AS customer_name, p.invoice_name, p.line_count,
                 = lower(regexp_replace(trim(c.name), ' {2,}', ' ', 'g')), false) AS cosmetic
 FROM per_name p JOIN current c ON c.list_id = p.customer_id
 WHERE p.invoice_name IS DISTINCT FROM c.name"""
+
+# Each customer id under the name in its newest stored row.
+_CURRENT_NAMES = """
+current_names AS (
+  SELECT list_id AS customer_id, name AS customer_name FROM customers
+  QUALIFY row_number() OVER (PARTITION BY list_id ORDER BY time_modified DESC) = 1
+)"""
+
+_FIGURES = ["full_2023", "full_2024", "full_2025", "ytd_2023", "ytd_2024", "ytd_2025", "ytd_2026", "total_sales"]
+
+# The report over all lines against the one over lines modified up to the last run.
+REPORT_CHANGES_SINCE_LAST_RUN_SQL = f"""WITH states AS (
+  SELECT 'now' AS state, customer_ref_list_id AS customer_id, invoice_line_amount AS amount,
+         CAST(year(COALESCE(txn_date, ship_date)) AS INTEGER) AS y, dayofyear(COALESCE(txn_date, ship_date)) AS doy
+  FROM invoice_lines
+  UNION ALL
+  SELECT 'before', customer_ref_list_id, invoice_line_amount,
+         year(COALESCE(txn_date, ship_date)), dayofyear(COALESCE(txn_date, ship_date))
+  FROM invoice_lines WHERE time_modified <= TIMESTAMP '2026-05-18 17:07:46'
+),
+reports AS (
+  SELECT state, customer_id, {_SUMS}, CAST(SUM(amount) AS {_M}) AS total_sales
+  FROM states
+  WHERE y BETWEEN 2023 AND 2026 AND customer_id IN (SELECT list_id FROM customers)
+  GROUP BY state, customer_id HAVING SUM(amount) > 0
+),""" + _CURRENT_NAMES + f""",
+moved AS (
+  SELECT COALESCE(n.customer_id, b.customer_id) AS customer_id,
+         CASE WHEN b.customer_id IS NULL THEN 'entered' WHEN n.customer_id IS NULL THEN 'left' ELSE 'changed' END AS status,
+         {', '.join(f'CAST(COALESCE(n.{c}, 0) - COALESCE(b.{c}, 0) AS {_M}) AS change_{c}' for c in _FIGURES)}
+  FROM (SELECT * FROM reports WHERE state = 'now') n
+  FULL JOIN (SELECT * FROM reports WHERE state = 'before') b ON n.customer_id = b.customer_id
+)
+SELECT customer_id, customer_name, status, {', '.join(f'change_{c}' for c in _FIGURES)}
+FROM moved JOIN current_names USING (customer_id)
+WHERE status <> 'changed' OR {' OR '.join(f'change_{c} <> 0' for c in _FIGURES)}"""
+
+ROLLING_YEAR_SALES_SQL = "WITH " + _REPORT + f""",
+months AS (SELECT CAST(unnest(generate_series(DATE '2023-12-01', DATE '2026-04-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+sums AS (
+  SELECT r.customer_id, m.month,
+         CAST(COALESCE((SELECT SUM(c.amount) FROM counted c WHERE c.customer_id = r.customer_id
+           AND c.d >= m.month - INTERVAL 11 MONTH AND c.d < m.month + INTERVAL 1 MONTH), 0) AS {_M}) AS twelve_month_sales
+  FROM (SELECT DISTINCT customer_id FROM report) r CROSS JOIN months m
+)
+SELECT s.customer_id, s.month, s.twelve_month_sales,
+       CAST(s.twelve_month_sales - e.twelve_month_sales AS {_M}) AS change
+FROM sums s LEFT JOIN sums e ON e.customer_id = s.customer_id AND e.month = s.month - INTERVAL 1 YEAR"""
+
+_ANY_SHOWN = "round_even({0}2023, 0) > 2000 OR round_even({0}2024, 0) > 2000 OR round_even({0}2025, 0) > 2000 OR round_even({1}2026, 0) > 2000"
+
+SPLIT_CUSTOMER_ACCOUNTS_SQL = "WITH " + _REPORT + "," + _CURRENT_NAMES + f""",
+named AS (
+  SELECT s.*, customer_name, trim(regexp_replace(lower(customer_name), '[\\s\\p{{Z}}\\x0B\\x{{85}}]+', ' ', 'g')) AS same_name
+  FROM sales s JOIN current_names USING (customer_id)
+)
+SELECT customer_id, customer_name, COUNT(*) OVER same AS accounts,
+       CAST(SUM(full_2023) OVER same AS {_M}) AS combined_2023, CAST(SUM(full_2024) OVER same AS {_M}) AS combined_2024,
+       CAST(SUM(full_2025) OVER same AS {_M}) AS combined_2025, CAST(SUM(ytd_2026) OVER same AS {_M}) AS combined_2026,
+       COALESCE(total_sales > 0, false) AND ({_ANY_SHOWN.format('full_', 'ytd_')}) AS significant_alone,
+       COALESCE(SUM(total_sales) OVER same > 0, false) AND ({_ANY_SHOWN.format('combined_', 'combined_')}) AS significant_together
+FROM named WHERE same_name <> ''
+WINDOW same AS (PARTITION BY same_name)
+QUALIFY accounts > 1"""
+
+YTD_CHANGE_BY_ITEM_SQL = "WITH " + _REPORT + f""",
+items AS (
+  SELECT customer_ref_list_id AS customer_id, item_ref_full_name AS item, invoice_line_amount AS amount,
+         COALESCE(txn_date, ship_date) AS d
+  FROM invoice_lines WHERE customer_ref_list_id IN (SELECT customer_id FROM report)
+),
+sums AS (
+  SELECT customer_id, item,
+         CAST(COALESCE(SUM(amount) FILTER (year(d) = 2025), 0) AS {_M}) AS ytd_2025,
+         CAST(COALESCE(SUM(amount) FILTER (year(d) = 2026), 0) AS {_M}) AS ytd_2026
+  FROM items WHERE year(d) IN (2025, 2026) AND dayofyear(d) <= 138 GROUP BY ALL
+)
+SELECT *, CAST(ytd_2026 - ytd_2025 AS {_M}) AS difference,
+       rank() OVER (PARTITION BY customer_id ORDER BY ytd_2026 - ytd_2025) AS place
+FROM sums"""
+
+# How each day's newest versions of lines changed the yearly totals.
+DAILY_LINE_LOAD_SQL = f"""WITH versions AS (
+  SELECT txn_line_id, CAST(time_modified AS DATE) AS load_date, invoice_line_amount AS amount,
+         CASE WHEN customer_ref_list_id IS NOT NULL THEN year(COALESCE(txn_date, ship_date)) END AS y
+  FROM invoice_lines
+  QUALIFY row_number() OVER (PARTITION BY txn_line_id, CAST(time_modified AS DATE) ORDER BY time_modified DESC) = 1
+),
+pairs AS (
+  SELECT *, lag(load_date) OVER line AS old_date, lag(amount) OVER line AS old_amount, lag(y) OVER line AS old_y
+  FROM versions WINDOW line AS (PARTITION BY txn_line_id ORDER BY load_date)
+)
+SELECT load_date, COUNT(*) FILTER (old_date IS NULL) AS new_lines, COUNT(old_date) AS changed_lines,
+       {', '.join(f'''CAST(COALESCE(SUM(amount) FILTER (y = {y}), 0) - COALESCE(SUM(old_amount) FILTER (old_y = {y}), 0) AS {_M})
+       AS change_{y}''' for y in (2023, 2024, 2025, 2026))}
+FROM pairs GROUP BY load_date"""

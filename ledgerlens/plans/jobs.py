@@ -13,6 +13,9 @@ Unless a job says otherwise it uses the standard period spec: full years
 
 from __future__ import annotations
 
+import hashlib
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +35,10 @@ from ledgerlens.operators.quality import uncounted_lines
 from ledgerlens.operators.versions import customer_name_changes as _customer_name_changes
 from ledgerlens.operators.versions import latest_line_versions as _latest_line_versions
 from ledgerlens.operators.quality import unmatched_customer_lines as _unmatched_customer_lines
-from ledgerlens.plans import report, saved, specs
+from ledgerlens.plans import daily_load, report, saved, specs, trends
 from ledgerlens.plans.run import run_report
 from ledgerlens.sinks.tables import (
+    is_published,
     publish,
     publish_csv,
     read_published,
@@ -307,9 +311,14 @@ def highlights_for_each_spec(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- writes
 
 
+def _own_folder(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a table that later jobs build on is kept by default: one place for each folder of extracts."""
+    return shared_folder(spark, f"{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def sink_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Saves the labelled report in name order as text with a header; returns the saved folder read back."""
-    target = out or shared_folder(spark, "sales_display_csv")
+    target = out or _own_folder(spark, "sales_display_csv", folder)
     publish_csv(report.sales_display(report.order_by_name(_report(spark, folder)), DEFAULT_SPEC), target)
     return read_published_csv(spark, target)
 
@@ -329,10 +338,12 @@ def sink_yearly_summary(spark: SparkSession, folder: str, out: str | None = None
 
 
 def highlights_from_saved_labels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Saves the labelled report, reloads it by header and scores rows from the label text."""
-    target = out or shared_folder(spark, "sales_display_csv")
-    publish_csv(report.sales_display(_report(spark, folder), DEFAULT_SPEC), target)
-    reloaded = read_published_csv(spark, target)
+    """Reloads the labelled report that ``sink_report`` saved and scores its rows from the label text.
+
+    The report is saved first if there is none yet; a saved one is only read.
+    """
+    target = out or _own_folder(spark, "sales_display_csv", folder)
+    reloaded = read_published_csv(spark, target) if is_published(spark, target) else sink_report(spark, folder, target)
     cells = saved.year_cells(reloaded)
     vals = F.array(*[parse_leading_amount(F.col(c)) for _, c in cells])
     scored = with_highlights(reloaded, vals, [y for y, _ in cells], DEFAULT_SPEC.threshold)
@@ -389,3 +400,38 @@ def report_as_of_run_date(spark: SparkSession, folder: str) -> DataFrame:
     """
     spec = PeriodSpec.as_of_today(DEFAULT_SPEC.full_years, DEFAULT_SPEC.ytd_only_years, DEFAULT_SPEC.threshold)
     return _report(spark, folder, spec)
+
+
+# ---------------------------------------------------------------- following up on the report
+
+# When the standard report last ran; lines modified later are new to it.
+LAST_RUN = datetime(2026, 5, 18, 17, 7, 46)
+
+
+def report_changes_since_last_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers that entered or left the report since its last run, or show other figures, with the changes."""
+    lines = lines_of(spark, folder, ["time_modified"])
+    return trends.report_changes(lines, customers_of(spark, folder, ["time_modified"]), DEFAULT_SPEC, LAST_RUN)
+
+
+def rolling_year_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report customer and month, net sales over the twelve months up to it and the change in a year."""
+    return trends.rolling_year_sales(lines_of(spark, folder), customers_of(spark, folder), DEFAULT_SPEC)
+
+
+def split_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids that share a name, with their figures together and whether only those are significant."""
+    return trends.split_accounts(lines_of(spark, folder), customers_of(spark, folder, ["time_modified"]), DEFAULT_SPEC)
+
+
+def ytd_change_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report customer and item, the change in year-to-date sales since last year, largest fall first."""
+    lines = lines_of(spark, folder, ["item_ref_full_name"])
+    return trends.ytd_change_by_item(lines, customers_of(spark, folder), DEFAULT_SPEC, DEFAULT_SPEC.ytd_only_years[-1])
+
+
+def daily_line_load(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Takes the extract's new days into a stored line table; returns how every loaded day moved the yearly totals."""
+    target = store or _own_folder(spark, "daily_lines", folder)
+    lines = lines_of(spark, folder, ["txn_line_id", "time_modified"])
+    return daily_load.load_days(spark, lines, target, list(DEFAULT_SPEC.all_years))

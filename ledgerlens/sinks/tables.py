@@ -88,13 +88,18 @@ def publish(df: DataFrame, folder: str, fmt: str = "parquet", options: dict[str,
     return folder
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a complete table."""
+    fs, path = _fs(spark, folder.rstrip("/"))
+    _finish_replacing(fs, path)
+    return fs.exists(path.suffix(f"/{SUCCESS_MARKER}"))
+
+
 def read_published(
     spark: SparkSession, folder: str, fmt: str = "parquet", options: dict[str, str] | None = None, schema=None
 ) -> DataFrame:
     """The table in ``folder``."""
-    fs, path = _fs(spark, folder.rstrip("/"))
-    _finish_replacing(fs, path)
-    if not fs.exists(path.suffix(f"/{SUCCESS_MARKER}")):
+    if not is_published(spark, folder):
         raise FileNotFoundError(f"no complete table in {folder}")
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:

@@ -1,10 +1,11 @@
 """File scans of the accounting extracts into the report's typed columns.
 
-Each scan loads the table once, fails when a column it needs is missing from
-the files, and casts every used column to an explicit type under the
-canonical name the operators use.  The stored schema comes from file
-metadata only (no inference over the data).  Only the named columns are
-read, so Parquet column pruning applies.  The rename and the casts are one
+Each scan fails when a column it needs is missing from the files, or stored in
+a type whose values the declared one can't hold (amounts with four decimals
+would lose two).  It then reads with an explicit schema, so a file of another
+type among the others fails too, and gives every used column its declared type
+under the canonical name the operators use.  Only the named columns are read,
+so Parquet column pruning applies.  The rename and the casts are one
 projection given as SQL expressions, so building it costs one call into the
 JVM rather than several per column.
 """
@@ -32,6 +33,7 @@ INVOICE_LINE_EXTRAS: dict[str, T.DataType] = {
     "time_created": T.TimestampNTZType(),
     "is_pending": T.BooleanType(),
     "customer_ref_full_name": T.StringType(),
+    "item_ref_full_name": T.StringType(),
 }
 
 # Stored customer columns: canonical name -> (stored name, type).
@@ -119,10 +121,36 @@ def map_customers(raw: DataFrame, extras: Iterable[str] = ()) -> DataFrame:
     return raw.selectExpr(*exprs)
 
 
-def _load_checked(spark: SparkSession, path: str, needed: Iterable[str]) -> DataFrame:
-    raw = spark.read.parquet(path)
-    check_columns(raw.columns, needed, path)
-    return raw
+def holds_all(declared: T.DataType, stored: T.DataType) -> bool:
+    """Whether every value of the stored type is also one of the declared type."""
+    whole = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
+    if isinstance(declared, T.DecimalType):
+        if type(stored) in whole:
+            return whole[type(stored)] <= declared.precision - declared.scale
+        return (
+            isinstance(stored, T.DecimalType)
+            and stored.scale <= declared.scale
+            and stored.precision - stored.scale <= declared.precision - declared.scale
+        )
+    if type(declared) in whole:
+        return whole.get(type(stored), 99) <= whole[type(declared)]
+    if isinstance(declared, T.TimestampNTZType):
+        return isinstance(stored, (T.TimestampNTZType, T.TimestampType, T.DateType))
+    return declared == stored
+
+
+def _load_checked(spark: SparkSession, path: str, needed: T.StructType) -> DataFrame:
+    """The table's needed columns, read with an explicit schema of their stored types."""
+    stored = spark.read.parquet(path).schema
+    check_columns(stored.fieldNames(), needed.fieldNames(), path)
+    wrong = [
+        f"{f.name} is {stored[f.name].dataType.simpleString()}, not {f.dataType.simpleString()}"
+        for f in needed
+        if not holds_all(f.dataType, stored[f.name].dataType)
+    ]
+    if wrong:
+        raise ValueError(f"{path}: {'; '.join(wrong)}")
+    return spark.read.schema(T.StructType([stored[name] for name in needed.fieldNames()])).parquet(path)
 
 
 def scan_invoice_lines(spark: SparkSession, path: str, extras: Iterable[str] = ()) -> DataFrame:
@@ -132,14 +160,14 @@ def scan_invoice_lines(spark: SparkSession, path: str, extras: Iterable[str] = (
     text is not trimmed, NULLs stay NULL.
     """
     extras = list(extras)
-    raw = _load_checked(spark, path, raw_invoice_lines_schema(extras).fieldNames())
-    return map_invoice_lines(raw, extras)
+    return map_invoice_lines(_load_checked(spark, path, raw_invoice_lines_schema(extras)), extras)
 
 
 def scan_customers(spark: SparkSession, path: str, extras: Iterable[str] = ()) -> DataFrame:
     """Customers as the eleven canonical columns (+ requested extras); repeated ids kept, text unchanged."""
     extras = list(extras)
-    return map_customers(_load_checked(spark, path, CUSTOMERS_SCHEMA.fieldNames() + extras), extras)
+    needed = T.StructType(CUSTOMERS_SCHEMA.fields + [T.StructField(c, CUSTOMER_EXTRAS[c]) for c in extras])
+    return map_customers(_load_checked(spark, path, needed), extras)
 
 
 def read_period_specs(spark: SparkSession, path: str) -> DataFrame:

@@ -62,6 +62,11 @@ CASES = {
     "yearly_customer_report": (jobs.yearly_customer_report, q.SALES_HIGHLIGHTED_SQL),
     "latest_line_versions": (jobs.latest_line_versions, q.LATEST_LINE_VERSIONS_SQL),
     "sales_by_year_latest": (jobs.sales_by_year_latest, q.SALES_BY_YEAR_LATEST_SQL),
+    "report_changes_since_last_run": (jobs.report_changes_since_last_run, q.REPORT_CHANGES_SINCE_LAST_RUN_SQL),
+    "rolling_year_sales": (jobs.rolling_year_sales, q.ROLLING_YEAR_SALES_SQL),
+    "split_customer_accounts": (jobs.split_customer_accounts, q.SPLIT_CUSTOMER_ACCOUNTS_SQL),
+    "ytd_change_by_item": (jobs.ytd_change_by_item, q.YTD_CHANGE_BY_ITEM_SQL),
+    "daily_line_load": (jobs.daily_line_load, q.DAILY_LINE_LOAD_SQL),
     "customer_name_changes": (jobs.customer_name_changes, q.CUSTOMER_NAME_CHANGES_SQL),
     "project_rename": (steps.project_rename, s.PROJECT_RENAME_SQL),
     "effective_date": (steps.effective_date_step, s.EFFECTIVE_DATE_SQL),

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.plans import jobs
 from ledgerlens.sinks.tables import (
     publish,
     publish_csv,
     read_published,
     read_published_csv,
 )
+from ledgerlens.sources.files import scan_invoice_lines
 
 SCHEMA = "customer_id string, customer_name string, spacer_1 string, note string"
 # Made-up values that are hard to keep intact in delimited text.
@@ -66,3 +70,23 @@ def test_a_stop_between_the_moves_is_mended(spark, new_folder):
 def test_reading_a_folder_without_a_table_fails(spark, new_folder):
     with pytest.raises(FileNotFoundError):
         read_published(spark, os.path.join(new_folder("empty"), "nothing"))
+
+
+def test_scoring_a_saved_report_leaves_it_as_it_is(spark, data_root, new_folder):
+    folder, out = os.path.join(data_root, "sf0.001"), new_folder("sheet") + "/saved"
+    saved = jobs.sink_report(spark, folder, out)
+    order = [r.customer_id for r in saved.collect()]
+    assert jobs.highlights_from_saved_labels(spark, folder, out).count() == len(order)
+    assert [r.customer_id for r in saved.collect()] == order  # the same files, still in name order
+
+
+def test_amounts_stored_with_more_decimals_are_refused(spark, data_root, new_folder):
+    path = new_folder("lines") + "/invoice_lines.parquet"
+    stored = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_lines.parquet")).limit(10)
+    finer = stored.withColumn("invoice_line_amount", F.expr("CAST(1.2345 AS decimal(18,4))"))
+    finer.write.parquet(path)
+    with pytest.raises(ValueError, match="invoice_line_amount is decimal"):
+        scan_invoice_lines(spark, path)
+    narrower = new_folder("lines") + "/invoice_lines.parquet"
+    stored.withColumn("invoice_line_amount", F.expr("CAST(1.5 AS decimal(9,1))")).write.parquet(narrower)
+    assert {r.amount for r in scan_invoice_lines(spark, narrower).collect()} == {Decimal("1.50")}
