@@ -207,7 +207,7 @@ def _families(nodes: DataFrame) -> DataFrame:
     """
     keys = nodes.select("node", F.explode("parts").alias("part"))
     heads = keys.groupBy("part").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    agreeing = saved(keys.join(heads, "part"), "ngram-parts")
+    agreeing = saved(keys.join(heads.hint("merge"), "part"), "ngram-parts")
     nearest = agreeing.groupBy("node").agg(F.min("head").alias("near"))
     families = agreeing.join(nearest, "node").groupBy("part").agg(F.min("near").alias("family"))
     return agreeing.join(families, "part").select("node", "family").distinct()
@@ -250,7 +250,8 @@ def ngram_groups(docs: DataFrame, text: str = "text") -> DataFrame:
     members = saved(members.withColumn("weight", F.col("n_shingles") + SET_WEIGHT), "ngram-members")
     wanted = members.selectExpr("node", "row.doc_id AS _id", "row.text_id AS _text_id").distinct()
     same_row = rows.text_id.eqNullSafe(F.col("_text_id")) & rows.doc_id.eqNullSafe(F.col("_id"))
-    found = rows.join(wanted, same_row).dropDuplicates(["node"])
+    # What grows with the documents is never broadcast, so the plan is the same at every size.
+    found = rows.join(wanted.hint("merge"), same_row).dropDuplicates(["node"])
     sets = saved(found.select("node", F.arrow_udf(_full_sets, "array<long>")("_text").alias("shingles")), "ngram-sets")
 
     sizes = members.groupBy("family").agg(F.sum("weight").alias("of_family"))

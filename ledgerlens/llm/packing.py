@@ -86,7 +86,7 @@ def _packed(batches: Iterator, tokenizer: str, end_id: int, capacity: int, with_
 
 
 def packed(
-    docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048, with_ids: bool = True, group_chars: int = 12_000_000
+    docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = 2048, with_ids: bool = True, group_chars: int = 3_000_000
 ) -> DataFrame:
     """One row for each piece of a document: where it lies in the document and in its sequence, and its ids.
 

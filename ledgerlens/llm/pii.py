@@ -12,6 +12,8 @@ wherever they stand, such as numbers written in an unusual way.
 from __future__ import annotations
 
 import re
+import string
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +23,15 @@ from ledgerlens.llm.shared import saved
 FORM_KINDS = ("email", "ip", "card", "phone")
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,value:string,patterns:array<string>>>"
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# A match can only start where a row of digits does, which keeps the search of long rows short.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # What may be an identifier of unknown form: a word with a written-out "at", groups of digits with marks or single
 # spaces between them, or a word with digits.
-_GROUP = r"[+(]*[0-9][0-9().+/-]*"
+_GROUP = r"[+(]{0,3}[0-9][0-9().+/-]*"
 _UNKNOWN = re.compile(
     r"(?<![\w.+-])(?:"
     r"[\w.+-]++ ?[\[(]at[\])] ?[\w.-]+"
@@ -48,12 +52,29 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Places of e-mail addresses, looking outwards from each @: the leftmost ones that don't overlap."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start = free + len(text[free:at].rstrip(_MAILBOX))
+        host = _HOST.match(text, at) if start < at else None
+        free = host.end() if host else at + 1
+        if host:
+            yield start, free
+        at = text.find("@", free)
+
+
+def _small(number: str) -> bool:
+    """Whether a row of digits is at most 255, however many zeros it starts with."""
+    digits = number.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) <= 255
+
+
 def form_spans(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of everything in ``text`` that has a known form, by start, then kind."""
     found = []
-    if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("email", *span) for span in _emails(text)]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(map(_small, m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and luhn(digits):
@@ -74,10 +95,13 @@ def patterns_beside(text: str, start: int, end: int) -> list[str]:
 def unknown_spans(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
     """``(start, end)`` of everything in ``text`` beside the ``known`` spans that may be an identifier of unknown form."""
     found = []
+    taken = bytearray(len(text))
+    for _, s, e in known:
+        taken[s:e] = b"\1" * (e - s)
     for m in _UNKNOWN.finditer(text):
         free = [[]]  # the match's parts between spaces, in rows that no known span interrupts
         for part in _PART.finditer(text, *m.span()):
-            if any(part.start() < e and s < part.end() for _, s, e in known):
+            if taken.find(1, *part.span()) >= 0:
                 free.append([])
             else:
                 free[-1].append(part.span())

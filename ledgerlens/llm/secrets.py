@@ -131,16 +131,19 @@ def _finder(window: int, classes, allowed):
         if "AKIA" in text:
             found += [("access", m.start(), m.end()) for m in _ACCESS.finditer(text)]
         found += [("hex", m.start(), m.end()) for m in _HEX.finditer(text)]
-        taken = list(found)
+        taken = bytearray(len(text))
+        for _, start, end in found:
+            taken[start:end] = b"\1" * (end - start)
         for pattern, threshold in runs:
             for m in pattern.finditer(text):
                 if any(a.fullmatch(m[0]) for a in harmless):
                     continue
                 if stretch := random_stretch(m[0], window, threshold):
                     start, end = m.start() + stretch[0], m.start() + stretch[1]
-                    if all(end <= s or e <= start for _, s, e in taken):
-                        taken.append((ENTROPY_KIND, start, end))
-        return sorted(taken, key=lambda s: (s[1], kinds.index(s[0]), s[2]))
+                    if taken.find(1, start, end) < 0:
+                        taken[start:end] = b"\1" * (end - start)
+                        found.append((ENTROPY_KIND, start, end))
+        return sorted(found, key=lambda s: (s[1], kinds.index(s[0]), s[2]))
 
     return find
 

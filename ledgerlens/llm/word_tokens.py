@@ -2,13 +2,41 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 
 # Words joined into one text for a call of the tokenizer.
 WORDS_PER_CALL = 512
+# How some vocabularies divide lower-case text before they encode it, and the same for ASCII.
+PARTS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_ASCII_PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+
+
+class _Table:
+    """Ids of many keys, found for a list of them at once."""
+
+    def __init__(self):
+        self.number: dict[bytes, int] = {}
+        self.ids = np.empty(0, np.uint32)
+        self.lengths = self.starts = np.empty(0, np.int64)
+
+    def add(self, keys: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.number.update(zip(keys, range(len(self.number), len(self.number) + len(keys))))
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        self.lengths = np.concatenate([self.lengths, lengths.astype(np.int64)])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def look_up(self, keys: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``keys`` in one array, and after how many of them each key ends."""
+        at = np.fromiter(map(self.number.__getitem__, keys), np.int64, len(keys))
+        lengths = self.lengths[at]
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.ids[np.arange(total) + np.repeat(self.starts[at] - (ends - lengths), lengths)], ends
 
 
 class WordTokenizer:
@@ -16,53 +44,75 @@ class WordTokenizer:
 
     That holds for vocabularies with word ends that drop white space.  A
     text's ids are then those of its words in turn, so each word is encoded
-    once and found in a table afterwards.  The table is emptied when it holds
-    ``max_words`` words or four times as many ids; results don't depend on it.
+    once and found in a table afterwards.  If the vocabulary divides words by
+    ``PARTS_PATTERN``, ASCII words are put together from their parts, of which
+    there are fewer.  A table is emptied when it has ``max_words`` keys or four
+    times as many ids; results don't depend on it.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._max_words = max_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self._number: dict[bytes, int] = {}
-        self._ids = np.empty(0, np.uint32)
-        self._starts = np.empty(0, np.int64)
-        self._lengths = np.empty(0, np.int64)
+        self._ends = self._part_ends()
+        self._words, self._parts = _Table(), _Table()
+
+    def _part_ends(self) -> np.ndarray | None:
+        """Which ids end a part, if this vocabulary divides words by ``PARTS_PATTERN``."""
+        about = json.loads(self._tokenizer.to_str())
+        suffix = about["model"].get("end_of_word_suffix")
+        if not suffix or json.dumps(PARTS_PATTERN) not in json.dumps(about["pre_tokenizer"]) or '"Lowercase"' not in json.dumps(about["normalizer"]):
+            return None
+        ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        ends[[i for token, i in about["model"]["vocab"].items() if token.endswith(suffix)]] = True
+        return ends
+
+    def _full(self, table: _Table, new: set[bytes]) -> bool:
+        return len(table.number) + len(new) > self._max_words or len(table.ids) > 4 * self._max_words
+
+    def _encoded(self, keys: list[bytes]):
+        """The tokenizer's result for some keys at a time, joined by blanks."""
+        for at in range(0, len(keys), WORDS_PER_CALL):
+            part = [k.decode() for k in keys[at : at + WORDS_PER_CALL]]
+            yield part, self._tokenizer.encode(" ".join(part), add_special_tokens=False)
 
     def _learn(self, words: list[bytes]) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for at in range(0, len(words), WORDS_PER_CALL):
-            part = [w.decode() for w in words[at : at + WORDS_PER_CALL]]
-            found = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
+        plain = [w for w in words if w.isascii()] if self._ends is not None else []
+        if plain:
+            parts = [_ASCII_PARTS.findall(w.lower()) for w in plain]
+            every = [p for own in parts for p in own]
+            new = set(every).difference(self._parts.number)
+            if new and self._full(self._parts, new):
+                self._parts, new = _Table(), set(every)
+            if new:
+                new = sorted(new)
+                ids = np.concatenate([np.array(found.ids, np.uint32) for _, found in self._encoded(new)])
+                self._parts.add(new, ids, np.diff(np.flatnonzero(self._ends[ids]), prepend=-1))
+            ids, ends = self._parts.look_up(every)
+            word_ends = np.append(0, ends)[np.cumsum([len(own) for own in parts])]
+            self._words.add(plain, ids, np.diff(word_ends, prepend=0))
+            words = [w for w in words if not w.isascii()]
+        ids, lengths = [], []
+        for part, found in self._encoded(words):
             begins = np.cumsum([0] + [len(w) + 1 for w in part[:-1]])
-            offsets = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-            owner = np.searchsorted(begins, offsets, "right") - 1
+            owner = np.searchsorted(begins, np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0], "right") - 1
             ids.append(np.array(found.ids, np.uint32))
-            lengths.append(np.bincount(owner, minlength=len(part)).astype(np.int64))
-        self._number.update(zip(words, range(len(self._number), len(self._number) + len(words))))
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
-        self._starts = np.cumsum(self._lengths) - self._lengths
+            lengths.append(np.bincount(owner, minlength=len(part)))
+        if words:
+            self._words.add(words, np.concatenate(ids), np.concatenate(lengths))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text; None has none."""
         split = [(t or "").encode().split() for t in texts]
         words = [w for own in split for w in own]
-        new = set(words).difference(self._number)
-        if new and (len(self._number) + len(new) > self._max_words or len(self._ids) > 4 * self._max_words):
-            self._forget()
-            new = set(words)
+        new = set(words).difference(self._words.number)
+        if new and self._full(self._words, new):
+            self._words, new = _Table(), set(words)
         if new:
             self._learn(sorted(new))
-        at = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
-        lengths = self._lengths[at]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self._ids[np.arange(total) + np.repeat(self._starts[at] - (ends - lengths), lengths)]
+        ids, ends = self._words.look_up(words)
         word_ends = np.cumsum([len(own) for own in split])
         text_ends = np.concatenate([[0], ends])[word_ends] if len(split) else np.empty(0, np.int64)
         return ids, np.diff(text_ends, prepend=0)

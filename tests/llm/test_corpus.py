@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import string
 import zlib
 
@@ -245,3 +246,38 @@ def test_captures_are_judged_by_the_list_of_their_time(spark):
     )
     assert sorted(((r.url or "", r.fetched_at or 0) for r in got.where("blocked").collect())) == [("http://www.bad.example:80/", 10)]
     assert got.count() == len(captures)
+
+
+def test_words_have_the_ids_of_whole_texts(vocabulary):
+    from tokenizers import Tokenizer
+
+    from ledgerlens.llm.word_tokens import WordTokenizer
+
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("aBs'tl9-. \n\x1cé…Σd", k=rng.randint(0, 40))) for _ in range(2000)] + ["IT'S 42 o'clock--'s", "'re're'LL", None]
+    whole, words = Tokenizer.from_file(vocabulary), WordTokenizer(vocabulary, max_words=500)
+    for at in range(0, len(texts), 100):
+        ids, lengths = words.encode(texts[at : at + 100])
+        expected = [whole.encode(t or "", add_special_tokens=False).ids for t in texts[at : at + 100]]
+        assert ids.tolist() == sum(expected, []) and lengths.tolist() == [len(e) for e in expected]
+
+
+def test_long_texts_are_scanned_in_one_go():
+    # Invented numbers and keys; each of these took minutes when every start was tried.
+    rng = random.Random(2)
+    long_ones = ["0" * 5000 + ".1.1.1", "1" * 10**6, "a" * 10**6 + " x@b.example", "(" * 10**6, "@" * 10**6]
+    assert [[k for k, *_ in pii.form_spans(t)] for t in long_ones] == [["ip"], [], ["email"], [], []]
+    assert all(len(pii.unknown_spans(t, pii.form_spans(t))) < 2 for t in long_ones)
+    keys = " ".join(f"token={rng.getrandbits(128):032x}" for _ in range(50_000))
+    assert len([k for k, *_ in secrets.secret_spans(keys) if k == "assign"]) == 50_000
+
+
+def test_forms_match_their_plain_patterns():
+    # Random texts out of the characters that the forms are made of.
+    rng = random.Random(3)
+    mail, ip = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(20_000):
+        text = "".join(rng.choices("a1.@%-0 2", k=rng.randint(0, 24)))
+        expected = [("email", *m.span()) for m in mail.finditer(text)]
+        expected += [("ip", *m.span()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s for s in pii.form_spans(text) if s[0] in ("email", "ip")] == sorted(expected, key=lambda s: s[1])
