@@ -86,7 +86,7 @@ def _sketcher(full_sets: bool):
         rows = []
         for t in texts:
             own = shingles(t.as_py(), known)
-            if len(known) > 300_000:
+            if len(known) > 100_000:
                 known.clear()
             if full_sets:
                 rows.append(own.view(np.int64))
