@@ -137,9 +137,11 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     copies = pieces.groupBy("_row", "copy").agg(F.min("position").alias("_position"), F.sum("n_words").alias("_words"))
     rows = sizes.groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size")).agg(F.min("_row").alias("_row"))
     placed = rows.join(copies, "_row", "left").where("_size = 0 OR _words > 0").drop("_row")
-    sized_docs = docs.withColumn("_own", F.expr(f"CAST(coalesce(regexp_count(text, '{WORD_SQL}'), 0) AS BIGINT)"))
-    joined = sized_docs.join(placed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_size")))
+    words = f"CAST(coalesce(regexp_count(text, '{WORD_SQL}'), 0) AS BIGINT) AS _own_size"
+    own = docs.selectExpr("struct(*) AS _doc", "doc_id AS _own_id", "text AS _text", words)
+    joined = own.join(placed, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_size") == F.col("_size")))
     # Slots take a document from its first word on, so what is taken of a copy is its beginning.
-    begun = f"array_join(slice(regexp_extract_all(text, '{SPACE_SQL}*{WORD_SQL}', 0), 1, CAST(_words AS INT)), '')"
-    cut = joined.withColumn("text", F.expr(f"CASE WHEN _words < _size THEN {begun} ELSE text END"))
-    return cut.orderBy(F.col("_position").asc_nulls_last(), F.xxhash64("_id", "copy")).select(*docs.columns)
+    begun = f"array_join(slice(regexp_extract_all(_text, '{SPACE_SQL}*{WORD_SQL}', 0), 1, CAST(_words AS INT)), '')"
+    cut = F.expr(f"CASE WHEN _words < _size THEN {begun} ELSE _text END").alias("text")
+    ordered = joined.orderBy(F.col("_position").asc_nulls_last(), F.xxhash64("_id", "copy"))
+    return ordered.select(*[cut if c == "text" else F.col(f"_doc.`{c}`") for c in docs.columns])

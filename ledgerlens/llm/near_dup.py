@@ -76,7 +76,7 @@ def signature(shingle_hashes: np.ndarray) -> np.ndarray:
 
 
 def _sketcher(full_sets: bool):
-    kind = "array<long>" if full_sets else "struct<set_id:binary,n_shingles:long,signature:array<int>>"
+    kind = "struct<set_id:binary,shingles:array<long>>" if full_sets else "struct<set_id:binary,n_shingles:long,signature:array<int>>"
 
     @F.arrow_udf(kind)
     def sketch(texts):
@@ -88,15 +88,15 @@ def _sketcher(full_sets: bool):
             own = shingles(t.as_py(), known)
             if len(known) > 100_000:
                 known.clear()
+            digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None
             if full_sets:
-                rows.append(own.view(np.int64))
+                rows.append({"set_id": digest, "shingles": own.view(np.int64)})
             elif len(own):
-                digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 rows.append({"set_id": digest, "n_shingles": len(own), "signature": signature(own)})
             else:
                 rows.append({"set_id": None, "n_shingles": 0, "signature": None})
         if full_sets:
-            return pa.array(rows, pa.list_(pa.int64()))
+            return pa.array(rows, pa.struct([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64()))]))
         fields = [("set_id", pa.binary()), ("n_shingles", pa.int64()), ("signature", pa.list_(pa.int32()))]
         return pa.array(rows, pa.struct(fields))
 
@@ -234,9 +234,11 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     nodes = saved(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
     postings = saved(_postings(nodes), "postings")
 
-    posted = postings.select("node").join(nodes, "node").select("node", F.col("first_doc").alias("_id"))
-    texts = docs.select(F.col("doc_id").alias("_id"), _sketcher(True)(F.col(text)).alias("shingles"))
-    sets = saved(texts.join(posted, "_id").dropDuplicates(["node"]).select("node", "shingles"), "sets")
+    posted = postings.select("node").join(nodes, "node").select("node", "set_id", "first_doc")
+    texts = docs.select("doc_id", _sketcher(True)(F.col(text)).alias("s")).select("doc_id", "s.*")
+    # By id too, so that the many copies of a text don't meet in one task; ids can be null or name several texts.
+    of_first = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (texts.set_id == posted.set_id)
+    sets = saved(texts.join(posted, of_first).dropDuplicates(["node"]).select("node", "shingles"), "sets")
 
     places = postings.select("node", "weight", F.explode("places").alias("place"))
     leaders = places.groupBy("place").agg(F.max_by("node", F.struct("weight", "node")).alias("a"), F.count("*").alias("n"))

@@ -24,6 +24,9 @@ STOP_WORDS = (
 ).split()
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_lines", "n_dup_lines", "n_repeat_words")
+
+
 @dataclass(frozen=True)
 class Rule:
     """A document passes when ``measure`` (SQL over the measured columns) lies in [``least``, ``most``] or is null."""
@@ -45,26 +48,26 @@ RULES = (
 )
 
 
-def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds the measures of the whole text that the rules use.
+def _measured(docs: DataFrame, text: str) -> DataFrame:
+    """``_doc`` (a struct of all columns) and the measures of the whole text that the rules use.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_stop_words``, ``n_lines``
     (lines with a word), ``n_dup_lines`` (those equal to an earlier one) and
     ``n_repeat_words`` (words inside a stretch of five that occurs again in
     the text).  A null, empty or blank text has 0 throughout.
     """
-    kept = [f"`{c}`" for c in docs.columns]
     stops = ", ".join(f"'{w}'" for w in dict.fromkeys(STOP_WORDS))
-    words = docs.selectExpr(
-        *kept,
-        f"filter(split(coalesce(`{text}`, ''), '{_SPACE}+'), w -> w <> '') AS _words",
-        f"filter(split(coalesce(`{text}`, ''), '\\n'), l -> l RLIKE '{_WORD}') AS _lines",
+    words = docs.selectExpr("struct(*) AS _doc", f"`{text}` AS _text").selectExpr(
+        "_doc",
+        "_text",
+        f"filter(split(coalesce(_text, ''), '{_SPACE}+'), w -> w <> '') AS _words",
+        f"filter(split(coalesce(_text, ''), '\\n'), l -> l RLIKE '{_WORD}') AS _lines",
     )
     counted = words.selectExpr(
-        *kept,
+        "_doc",
         "CAST(size(_words) AS BIGINT) AS n_words",
         "CAST(length(array_join(_words, '')) AS BIGINT) AS word_chars",
-        f"CAST(coalesce(regexp_count(`{text}`, '[{SYMBOLS}]'), 0) AS BIGINT) AS n_symbols",
+        f"CAST(coalesce(regexp_count(_text, '[{SYMBOLS}]'), 0) AS BIGINT) AS n_symbols",
         f"CAST(size(filter(_words, w -> lower(w) IN ({stops}))) AS BIGINT) AS n_stop_words",
         "CAST(size(_lines) AS BIGINT) AS n_lines",
         "CAST(size(_lines) - size(array_distinct(_lines)) AS BIGINT) AS n_dup_lines",
@@ -86,12 +89,22 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     covered = "aggregate(transform(_starts, (s, k) -> least(5, coalesce(s - get(_starts, k - 1), 5))), 0, (a, x) -> a + x)"
     return starts.selectExpr(
-        *kept,
-        *"n_words word_chars n_symbols n_stop_words n_lines n_dup_lines".split(),
+        "_doc",
+        *MEASURES[:-1],
         f"CAST(coalesce({covered}, 0) AS BIGINT) AS n_repeat_words",
     )
 
 
+def _flat(docs: DataFrame, measured: DataFrame, *added: str) -> DataFrame:
+    """The columns of ``docs`` and ``added``; one of ``docs`` with the name of an added one is replaced."""
+    return measured.selectExpr(*[f"_doc.`{c}`" for c in docs.columns if c.lower() not in added], *added)
+
+
+def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``MEASURES``, as 0 for a null, empty or blank text; columns of these names are replaced."""
+    return _flat(docs, _measured(docs, text), *MEASURES)
+
+
 def rule_sql(rule: Rule) -> str:
     """Whether a measured document breaks ``rule``, as SQL that is never null."""
     outside = [f"{rule.measure} < {rule.least}"] if rule.least is not None else []
@@ -100,12 +113,24 @@ def rule_sql(rule: Rule) -> str:
     return f"coalesce(n_words >= {rule.from_words} AND {broken}, false)" if rule.from_words else f"coalesce({broken}, false)"
 
 
-def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """Adds the measures, ``failed`` (names of the rules a document breaks) and ``kept`` (it breaks none)."""
+def _judged(docs: DataFrame, rules: tuple[Rule, ...], text: str) -> DataFrame:
     names = ", ".join(f"CASE WHEN {rule_sql(r)} THEN '{r.name}' END" for r in rules)
     # A filter on ``kept`` must not be pushed below the measures, which would repeat them inside it many times
     # over; it can't pass a column that depends on the row's place.
-    measured = with_measures(docs, text).selectExpr(
+    measured = _measured(docs, text).selectExpr(
         "*", f"array_compact(array({names})) AS failed", "monotonically_increasing_id() AS _place"
     )
-    return measured.selectExpr("*", "size(failed) = 0 AND _place >= 0 AS kept").drop("_place")
+    return measured.selectExpr("*", "size(failed) = 0 AND _place >= 0 AS kept")
+
+
+def judged(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """Adds the measures, ``failed`` (names of the rules a document breaks) and ``kept`` (it breaks none).
+
+    Columns of these names are replaced.
+    """
+    return _flat(docs, _judged(docs, rules, text), *MEASURES, "failed", "kept")
+
+
+def good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that break no rule, with all their columns as they are."""
+    return _judged(docs, rules, text).where("kept").select("_doc.*")

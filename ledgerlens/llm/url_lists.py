@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Tasks that may share the captures of one domain; those of a top-level domain have eight times as many.
+SALTS = 8
+
+
 def host_sql(url: str) -> str:
     """SQL for the lower-case host of a URL without user, port or closing dot; null without one."""
     return rf"nullif(lower(regexp_extract({url}, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+?)\\.?(?:[:/?#]|$)', 1)), '')"
@@ -35,16 +39,20 @@ def judged_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     A host is judged by the longest of its domains that has an entry active at
     ``fetched_at`` (from its date on, up to the next entry).  Captures without
-    a host, without a time or without an active entry aren't blocked.  The
-    domains of captures are counted by (domain, time) before the join, and
-    repeated captures are looked up once.
+    a host, without a time or without an active entry aren't blocked.  Repeated
+    captures are looked up once.  Many hosts share an ending such as ``com``,
+    so each listed domain has a row for each of several salts, and captures
+    are dealt among them.
     """
     hosts = captures.withColumn("_host", F.expr(host_sql("url")))
     asked = hosts.select("_host", "fetched_at").dropna().distinct()
     labels = asked.selectExpr("*", "split(_host, '\\\\.') AS _labels").selectExpr(
         "_host", "fetched_at", "explode(transform(sequence(1, size(_labels)), i -> array_join(slice(_labels, i, size(_labels)), '.'))) AS domain"
     )
-    active = labels.join(intervals(entries), "domain").where("fetched_at >= valid_from AND (valid_to IS NULL OR fetched_at < valid_to)")
+    salts = f"IF(contains(domain, '.'), {SALTS}, {8 * SALTS})"
+    salted = labels.selectExpr("*", f"pmod(xxhash64(_host, fetched_at), {salts}) AS salt")
+    listed = intervals(entries).selectExpr("*", f"explode(sequence(0L, {salts} - 1L)) AS salt")
+    active = salted.join(listed, ["domain", "salt"]).where("fetched_at >= valid_from AND (valid_to IS NULL OR fetched_at < valid_to)")
     answers = active.groupBy(F.col("_host").alias("_h"), F.col("fetched_at").alias("_at")).agg(
         F.max_by(F.struct("action", "domain", "valid_from"), F.length("domain")).alias("_entry")
     )

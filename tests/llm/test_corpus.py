@@ -195,6 +195,11 @@ def test_quality_measures_and_verdict(spark, docs, empty):
     assert (got[1].n_words, got[1].n_repeat_words, got[1].kept) == (18, 18, False)
     assert (got[2].n_words, got[2].failed) == (0, ["length"])
     assert (got[3].n_dup_lines, got[3].n_symbols, got[3].word_chars) == (1, 1, 14)
+    clashing = docs.selectExpr("*", "'x' AS kept", "7 AS n_words", "source AS _doc", "'x' AS copy")
+    good = quality.good_documents(clashing)
+    assert good.columns == clashing.columns and {(r.kept, r.n_words) for r in good.collect()} == {("x", 7)}
+    assert {r.kept for r in quality.judged(clashing).collect()} == {True, False}
+    assert mixing.mix_documents(clashing).columns == clashing.columns
     assert quality.judged(docs).where("kept").select("doc_id").count() < len(ROWS) and quality.judged(empty).count() == 0
 
 
@@ -237,6 +242,15 @@ def test_near_duplicates_match_brute_force(spark, docs, empty):
     assert near_dup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    other = " ".join(f"o{i}" for i in range(80))
+    rows = [(None, LONG, "a", "x"), (5, LONG + " end", "a", "x"), (9, other, "a", "x"), (9, "no copy of anything else", "a", "x"), (7, other + " end", "a", "x")]
+    got = near_dup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in got) == [
+        (0, 56, 5, False), (5, 57, 5, True), (7, 77, 7, True), (9, 1, 9, True), (9, 76, 7, False)
+    ]
+
+
 def test_captures_are_judged_by_the_list_of_their_time(spark):
     entries = [("bad.example", "block", 10), ("bad.example", "clear", 20), ("ok.bad.example", "clear", 5), (None, "block", 1)]
     captures = [("http://www.BAD.example/x", 9), ("http://www.bad.example:80/", 10), ("http://bad.example", 20), ("https://ok.bad.example/", 12), (None, 12), ("nonsense", 12), ("http://bad.example", None)]
