@@ -16,7 +16,7 @@ from ledgerlens.llm.shared import saved, stored_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return quality.judged(docs).where("kept").select(*docs.columns)
+    return quality.good_documents(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
