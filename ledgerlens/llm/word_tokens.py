@@ -6,37 +6,23 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 
 # Words joined into one text for a call of the tokenizer.
 WORDS_PER_CALL = 512
-# How some vocabularies divide lower-case text before they encode it, and the same for ASCII.
+# How some vocabularies divide lower-case text before they encode it, and the same for Latin letters of either case.
 PARTS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_ASCII_PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
-
-
-class _Table:
-    """Ids of many keys, found for a list of them at once."""
-
-    def __init__(self):
-        self.number: dict[bytes, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.lengths = self.starts = np.empty(0, np.int64)
-
-    def add(self, keys: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.number.update(zip(keys, range(len(self.number), len(self.number) + len(keys))))
-        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
-        self.lengths = np.concatenate([self.lengths, lengths.astype(np.int64)])
-        self.starts = np.cumsum(self.lengths) - self.lengths
-
-    def look_up(self, keys: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``keys`` in one array, and after how many of them each key ends."""
-        at = np.fromiter(map(self.number.__getitem__, keys), np.int64, len(keys))
-        lengths = self.lengths[at]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.arange(total) + np.repeat(self.starts[at] - (ends - lengths), lengths)], ends
+# Latin letters, each one character before and after lower-casing, whatever stands beside it.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
+_PART = re.compile(
+    rf"[{_LETTERS}]+|[0-9]|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[^ \t-\r0-9\x80-\U0010ffff{_LETTERS}]+"
+)
+# Words with any other characters stay whole.
+_PARTS = re.compile(rf"(?<![^ \t-\r])[\x00-\x08\x0e-\x1f!-\x7f{_LETTERS}]*+[^ \t-\r]+|{_PART.pattern}")
+_LATIN = re.compile(rf"[\x00-\x7f{_LETTERS}]*+")
+_WORDS = re.compile(r"[^ \t-\r]+")
 
 
 class WordTokenizer:
@@ -45,19 +31,28 @@ class WordTokenizer:
     That holds for vocabularies with word ends that drop white space.  A
     text's ids are then those of its words in turn, so each word is encoded
     once and found in a table afterwards.  If the vocabulary divides words by
-    ``PARTS_PATTERN``, ASCII words are put together from their parts, of which
-    there are fewer.  A table is emptied when it has ``max_words`` keys or four
-    times as many ids; results don't depend on it.
+    ``PARTS_PATTERN``, the table holds the parts of words in Latin letters, of
+    which there are fewer.  Words that spell a special token have its id, as in
+    whole texts.  When the table has ``max_words`` keys or four times as many
+    ids, it forgets those that the texts at hand don't use.
     """
 
-    def __init__(self, path: str, max_words: int = 100_000):
+    def __init__(self, path: str, max_words: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._max_words = max_words
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._ends = self._part_ends()
-        self._words, self._parts = _Table(), _Table()
+        # Parts need neither to be normalised nor to be divided again.
+        self._part_tokenizer = Tokenizer(self._tokenizer.model)
+        self._part_tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self._max_words = max_words
+        self._number: dict[str, int] = {}
+        self._ids = np.empty(0, np.uint32)
+        self._lengths = self._starts = np.empty(0, np.int64)
 
     def _part_ends(self) -> np.ndarray | None:
         """Which ids end a part, if this vocabulary divides words by ``PARTS_PATTERN``."""
@@ -69,53 +64,68 @@ class WordTokenizer:
         ends[[i for token, i in about["model"]["vocab"].items() if token.endswith(suffix)]] = True
         return ends
 
-    def _full(self, table: _Table, new: set[bytes]) -> bool:
-        return len(table.number) + len(new) > self._max_words or len(table.ids) > 4 * self._max_words
-
-    def _encoded(self, keys: list[bytes]):
-        """The tokenizer's result for some keys at a time, joined by blanks."""
-        for at in range(0, len(keys), WORDS_PER_CALL):
-            part = [k.decode() for k in keys[at : at + WORDS_PER_CALL]]
-            yield part, self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if w.isascii()] if self._ends is not None else []
-        if plain:
-            parts = [_ASCII_PARTS.findall(w.lower()) for w in plain]
-            every = [p for own in parts for p in own]
-            new = set(every).difference(self._parts.number)
-            if new and self._full(self._parts, new):
-                self._parts, new = _Table(), set(every)
-            if new:
-                new = sorted(new)
-                ids = np.concatenate([np.array(found.ids, np.uint32) for _, found in self._encoded(new)])
-                self._parts.add(new, ids, np.diff(np.flatnonzero(self._ends[ids]), prepend=-1))
-            ids, ends = self._parts.look_up(every)
-            word_ends = np.append(0, ends)[np.cumsum([len(own) for own in parts])]
-            self._words.add(plain, ids, np.diff(word_ends, prepend=0))
-            words = [w for w in words if not w.isascii()]
-        ids, lengths = [], []
-        for part, found in self._encoded(words):
-            begins = np.cumsum([0] + [len(w) + 1 for w in part[:-1]])
+    def _keep(self, used: np.ndarray) -> None:
+        """Forgets all keys but those with the numbers ``used``."""
+        names = list(self._number)
+        self._number = {names[i]: k for k, i in enumerate(used.tolist())}
+        self._ids = self._ids_of(used)
+        self._lengths = self._lengths[used]
+
+    def _ids_of(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the keys with the numbers ``at``, one after another."""
+        lengths = self._lengths[at]
+        begins = np.cumsum(lengths) - lengths
+        return self._ids[np.arange(lengths.sum()) + np.repeat(self._starts[at] - begins, lengths)]
+
+    def _keys(self, text: str) -> list[str]:
+        """The words of ``text``, or their parts."""
+        if self._ends is None or any(token in text for token in self._special):
+            return _WORDS.findall(text)
+        return _PART.findall(text.lower()) if _LATIN.fullmatch(text) else _PARTS.findall(text)
+
+    def _learn(self, keys: set[str]) -> None:
+        parts = list(filter(_PART.fullmatch, keys)) if self._ends is not None else []
+        others = list(keys.difference(parts))
+        ids, lengths = [self._ids], [self._lengths]
+        for at in range(0, len(parts), WORDS_PER_CALL):
+            joined = " ".join(parts[at : at + WORDS_PER_CALL]).lower()
+            own = np.array(self._part_tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            ids.append(own)
+            lengths.append(np.diff(np.flatnonzero(self._ends[own]), prepend=-1))
+        for at in range(0, len(others), WORDS_PER_CALL):
+            words = others[at : at + WORDS_PER_CALL]
+            found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+            begins = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
             owner = np.searchsorted(begins, np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0], "right") - 1
             ids.append(np.array(found.ids, np.uint32))
-            lengths.append(np.bincount(owner, minlength=len(part)))
-        if words:
-            self._words.add(words, np.concatenate(ids), np.concatenate(lengths))
+            lengths.append(np.bincount(owner, minlength=len(words)))
+        self._number.update(zip(parts + others, range(len(self._number), len(self._number) + len(keys))))
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+
+    def _places(self, keys: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._number.get, keys, repeat(-1)), np.int64, len(keys))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text; None has none."""
-        split = [(t or "").encode().split() for t in texts]
-        words = [w for own in split for w in own]
-        new = set(words).difference(self._words.number)
-        if new and self._full(self._words, new):
-            self._words, new = _Table(), set(words)
-        if new:
-            self._learn(sorted(new))
-        ids, ends = self._words.look_up(words)
-        word_ends = np.cumsum([len(own) for own in split])
-        text_ends = np.concatenate([[0], ends])[word_ends] if len(split) else np.empty(0, np.int64)
-        return ids, np.diff(text_ends, prepend=0)
+        keys, counts = [], []
+        for text in texts:
+            own = self._keys(text or "")
+            keys += own
+            counts.append(len(own))
+        at = self._places(keys)
+        unknown = np.flatnonzero(at < 0)
+        if len(unknown):
+            missing = [keys[i] for i in unknown.tolist()]
+            new = set(missing)
+            if len(self._number) + len(new) > self._max_words or len(self._ids) > 4 * self._max_words:
+                used, at = np.unique(at, return_inverse=True)
+                self._keep(used[used >= 0])
+                at -= 1  # the unknown ones came first
+            self._learn(new)
+            at[unknown] = self._places(missing)
+        ends = np.append(0, np.cumsum(self._lengths[at]))[np.cumsum(counts, dtype=np.int64)]
+        return self._ids_of(at), np.diff(ends, prepend=0)
 
 
 @lru_cache(maxsize=1)

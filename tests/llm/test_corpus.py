@@ -269,6 +269,8 @@ def test_words_have_the_ids_of_whole_texts(vocabulary):
 
     rng = random.Random(1)
     texts = ["".join(rng.choices("aBs'tl9-. \n\x1cé…Σd", k=rng.randint(0, 40))) for _ in range(2000)] + ["IT'S 42 o'clock--'s", "'re're'LL", None]
+    texts += ["a<|endoftext|>b It's", "<|ENDOFTEXT|> é<|ENDOFTEXT|>", "<|startoftext|>", "\x7f\x01a é\u00a0b\u2003c K\u212a J\u030c e\u0301"]
+    texts += [f"a{chr(c)}b {chr(c)}'S {chr(c)}" for c in range(1, 0x250)]
     whole, words = Tokenizer.from_file(vocabulary), WordTokenizer(vocabulary, max_words=500)
     for at in range(0, len(texts), 100):
         ids, lengths = words.encode(texts[at : at + 100])
