@@ -2,25 +2,21 @@
 
 A text's 64-bit hash is its key.  The directory starts as one bucket for all
 keys; while a bucket holds too many, the directory doubles and the bucket is
-split by the next bit.  Each bucket is then a range of keys.  Entries are
-sorted by bucket and key over all tasks, and a task may own part of a bucket or
-several, but all entries of a key: it compares the bytes of texts whose keys
-are equal, and chains those that differ.  What it writes to the shared folder
-is one entry for each distinct text.
+split by the next bit.  Each bucket is then a range of keys.  Texts are read
+once, for their keys and SHA-256 digests; an entry of the index has both, so
+texts that share a key are told apart by their digests and chained.  Entries
+are sorted by bucket and key over all tasks, and a task may own part of a
+bucket or several, but all entries of a key.  The shared folder gets one entry
+for each distinct text.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import saved
 
-ENTRY_TYPE = "bucket int, key long, chain int, keep_id long, group_size long, text_sha256 string"
-
 
 def directory(counts: dict[int, int], bits: int, capacity: int) -> list[tuple[int, int]]:
     """``(first cell, local depth)`` of each bucket, in key order.
@@ -40,82 +36,35 @@ def directory(counts: dict[int, int], bits: int, capacity: int) -> list[tuple[in
     return sorted(done)
 
 
+def _digest(text: str):
+    return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+
+
 def _keyed(docs: DataFrame, text: str) -> DataFrame:
-    """``doc_id, key, text_sha256`` of every row, and ``copy``: 1 for the first of equal rows of one doc_id."""
-    whole = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.select("doc_id", F.xxhash64(whole).alias("key"), F.sha2(whole, 256).alias("text_sha256"))
-    return keyed.selectExpr("*", "row_number() OVER (PARTITION BY doc_id, key, text_sha256 ORDER BY key) AS copy")
-
-
-def _combine(batches: Iterator) -> Iterator:
-    """Equal texts of a batch as one row, so that a text with very many copies is sent once for each batch."""
-    import pyarrow as pa
-
-    for batch in batches:
-        seen: dict[tuple[int, int, str], list[int]] = {}
-        for bucket, key, text, doc_id in zip(*(batch.column(i).to_pylist() for i in range(4))):
-            own = seen.setdefault((bucket, key, text), [None, 0])
-            own[0] = doc_id if own[0] is None else own[0] if doc_id is None else max(own[0], doc_id)
-            own[1] += 1
-        columns = [list(c) for c in zip(*((*k, *v) for k, v in seen.items()))] or [[]] * 5
-        types = [pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-        names = ["bucket", "key", "text", "keep_id", "group_size"]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-
-def _own(batches: Iterator) -> Iterator:
-    """Chains of the distinct texts of each key, from entries in key order."""
-    import pyarrow as pa
-
-    def entries(place, chain):
-        return [
-            (*place, i, keep, size, hashlib.sha256(text.encode()).hexdigest()) for i, (text, keep, size) in enumerate(chain)
-        ]
-
-    def packed(rows):
-        types = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
-        names = [x.split()[0] for x in ENTRY_TYPE.split(", ")]
-        columns = list(zip(*rows)) or [[]] * 6
-        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names)
-
-    place, chain = None, []
-    for batch in batches:
-        rows = []
-        for bucket, key, text, doc_id, n in zip(*(batch.column(i).to_pylist() for i in range(5))):
-            if (bucket, key) != place:
-                rows += entries(place, chain)
-                place, chain = (bucket, key), []
-            for link in chain:
-                if link[0] == text:  # equal bytes
-                    ids = [i for i in (link[1], doc_id) if i is not None]
-                    link[1], link[2] = max(ids, default=None), link[2] + n
-                    break
-            else:
-                chain.append([text, doc_id, n])
-        yield packed(rows)
-    yield packed(entries(place, chain))
-
-
-def build_index(docs: DataFrame, keyed: DataFrame, text: str = "text", capacity: int = 100_000) -> DataFrame:
+    """``doc_id, key, text_sha256`` of every row."""
+    return docs.select("doc_id", F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("key"), _digest(text).alias("text_sha256"))
+
+
+def build_index(keyed: DataFrame, capacity: int = 100_000) -> DataFrame:
     """The index: one row for each distinct text, written to the shared folder bucket by bucket.
 
     ``chain`` numbers different texts of one key; ``keep_id`` is the largest
     doc_id of the text and ``group_size`` its number of rows.  ``keyed`` has
-    the keys of ``docs``; ``capacity`` is the most keys a bucket may hold.
+    ``doc_id, key, text_sha256`` of every row; ``capacity`` is the most keys a
+    bucket may hold.
     """
-    keys = keyed.select("key").distinct()
-    bits = max(1, (keys.count() // capacity).bit_length() + 3)
+    bits = max(1, (keyed.count() // capacity).bit_length() + 3)
     cell = f"CAST(shiftrightunsigned(key, {64 - bits}) AS INT)"
+    keys = keyed.select("key").distinct()
     counts = {r.cell: r.n for r in keys.selectExpr(f"{cell} AS cell").groupBy("cell").agg(F.count("*").alias("n")).collect()}
     buckets = directory(counts, bits, capacity)
     owners = [k for k, (_, depth) in enumerate(buckets) for _ in range(1 << (bits - depth))]
-    entries = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), "doc_id").selectExpr("*", "xxhash64(text) AS key")
-    placed = entries.select(
-        F.get(F.lit(owners), F.expr(cell)).alias("bucket"), "key", "text", F.col("doc_id").cast("long").alias("doc_id")
+    texts = keyed.groupBy("key", "text_sha256").agg(
+        F.max(F.col("doc_id").cast("long")).alias("keep_id"), F.count("*").alias("group_size")
     )
-    combined = placed.mapInArrow(_combine, "bucket int, key long, text string, keep_id long, group_size long")
-    owned = combined.repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key")
-    return saved(owned.mapInArrow(_own, ENTRY_TYPE), "text-index")
+    placed = texts.withColumn("bucket", F.get(F.lit(owners), F.expr(cell))).repartitionByRange("bucket", "key")
+    chain = "row_number() OVER (PARTITION BY bucket, key ORDER BY text_sha256) - 1 AS chain"
+    return saved(placed.selectExpr("bucket", "key", chain, "keep_id", "group_size", "text_sha256"), "text-index")
 
 
 def exact_copies(docs: DataFrame, text: str = "text", capacity: int = 100_000) -> DataFrame:
@@ -125,8 +74,9 @@ def exact_copies(docs: DataFrame, text: str = "text", capacity: int = 100_000) -
     text counts as empty, and a null doc_id as smaller than any other.  Of
     rows that repeat doc_id and text, one stays.
     """
-    keyed = saved(_keyed(docs, text), "text-keys")
-    index = build_index(docs, keyed, text, capacity).drop("bucket", "chain")
+    copy = "row_number() OVER (PARTITION BY doc_id, key, text_sha256 ORDER BY key) AS copy"
+    keyed = saved(_keyed(docs, text).selectExpr("*", copy), "text-keys")
+    index = build_index(keyed, capacity).drop("bucket", "chain")
     found = keyed.join(index, ["key", "text_sha256"])
     return found.select(
         "doc_id", "keep_id", "group_size", F.expr("doc_id <=> keep_id AND copy = 1").alias("kept"), "text_sha256"
@@ -135,7 +85,8 @@ def exact_copies(docs: DataFrame, text: str = "text", capacity: int = 100_000) -
 
 def drop_exact_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one row for each distinct text: that of the largest doc_id."""
-    kept = exact_copies(docs, text).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    marked = docs.withColumn("_own", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    found = marked.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_sha")), "left_semi")
-    return found.dropDuplicates(["doc_id", "_own"]).drop("_own")
+    index = build_index(saved(_keyed(docs, text), "text-keys"))
+    # Digest and id in one column, so that whole rows are shuffled once for the join and the rows that repeat both.
+    kept = index.select(F.concat_ws(" ", "text_sha256", F.col("keep_id").cast("string")).alias("_own"))
+    marked = docs.withColumn("_own", F.concat_ws(" ", _digest(text), F.col("doc_id").cast("long").cast("string")))
+    return marked.join(kept, "_own", "left_semi").dropDuplicates(["_own"]).drop("_own")

@@ -131,6 +131,26 @@ def test_exact_copies_keep_the_largest_id(spark, docs, empty):
     assert exact_dedup.exact_copies(empty).count() == 0
 
 
+def test_index_of_exact_copies_needs_keys_and_digests_only(spark):
+    # Made-up keys and digests: two texts share the key 7.
+    rows = [(1, 7, "a"), (2, 7, "a"), (3, 7, "b"), (None, -7, "a"), (4, 9, "c"), (4, 9, "c")]
+    index = exact_dedup.build_index(spark.createDataFrame(rows, "doc_id long, key long, text_sha256 string"), capacity=1)
+    got = {(r.key, r.chain, r.text_sha256): (r.keep_id, r.group_size) for r in index.collect()}
+    assert got == {(7, 0, "a"): (2, 2), (7, 1, "b"): (3, 1), (-7, 0, "a"): (None, 1), (9, 0, "c"): (4, 2)}
+
+
+def test_dropping_exact_copies_shuffles_whole_rows_once(spark):
+    rows = [*ROWS, *ROWS[:3]]
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = exact_dedup.drop_exact_copies(spark.createDataFrame(rows, SCHEMA))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert plan.count("Exchange hashpartitioning") == 2  # one for the rows, one for the index
+    last = {text or "": max(r[0] for r in ROWS if (r[1] or "") == (text or "")) for _, text, *_ in ROWS}
+    assert sorted((r.text or "", r.doc_id) for r in kept.collect()) == sorted(last.items())
+
+
 def test_directory_splits_overfull_buckets_only():
     assert exact_dedup.directory({0: 5, 1: 5, 7: 1}, 3, 6) == [(0, 3), (1, 3), (2, 2), (4, 1)]
 
