@@ -1,15 +1,15 @@
 """A context-mixing range coder for token ids, run over many blocks at once.
 
-Every block is coded on its own: its models start empty, and it carries the
-number of its ids and a checksum.  Blocks of one call advance in step, one id
-at a time, as the lanes of numpy arrays.
+Blocks of one call advance in step, one id at a time, as the lanes of numpy
+arrays.  Each block's contexts start empty, and it carries the number of its
+ids and a checksum.
 
 An id is predicted three ways.  Order 2 names the id that last followed the
 previous two ids, order 1 the one that last followed the previous id, and
-order 0 gives every id a share by the frequency of its upper bits in the
-block.  How far orders 2 and 1 are trusted is learned from how often they were
-right at the same confidence; what they leave over goes to order 0.  The shares
-make one interval, by which a carry-less range coder narrows its state.
+order 0 gives every id a share by its frequency.  How far orders 2 and 1 are
+trusted is learned from how often they were right at the same confidence; what
+they leave over goes to order 0.  The shares and frequencies are those of all
+blocks of a call, and are stored with the first of them.
 """
 
 from __future__ import annotations
@@ -19,223 +19,200 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024  # shorter blocks make more lanes, which cost less an id
 MAX_ID = (1 << 16) - 1
-HEADER = struct.Struct("<III")  # ids, payload bytes, crc32 of the ids as little-endian uint32
+HEADER = struct.Struct("<IIII")  # bytes of tables, ids, payload bytes, crc32 of the ids as little-endian uint32
 
-_SLOTS = 12  # bits of a context's place in the order-1 and order-2 tables
+_SLOTS = 10  # bits of a context's place in the order-1 and order-2 tables
 _SHARE = 12  # bits of the shares of order 2, order 1 and order 0
-_NIBBLE = 10  # bits of each adaptive share of four upper bits of an id
-_TOTAL = _SHARE + 2 * _NIBBLE + 8
-_DIGIT = np.uint64(1 << 48)  # the top 16 bits are written once they are settled
-_LEAST = np.uint64(1 << 46)
+_PARTS = 20  # bits of the shares of ids in order 0
+_NAMED = MAX_ID + 1  # stands for an id that order 2 or 1 named, and takes the whole of order 0
+_ENDED = 48  # stands for the shares beyond a block's end, which cost nothing
 _U = np.uint64
+_WORD = _U(32)
+_LEAST = _U(1 << 32)
+_AFTER = np.array([1, 2, 3, 3, 0], np.uint32)  # the confidence after a right guess at each confidence, and after a wrong one
 
-# For each value of four bits, the ends of the shares when it takes all but the 16 least parts.
-_AIM = (np.arange(17) + np.where(np.arange(17) > np.arange(16)[:, None], (1 << _NIBBLE) - 16, 0)).astype(np.int16)
 
-
-class _Models:
-    """What each lane has seen so far in its block."""
+class _Contexts:
+    """For each lane, the ids that last followed each context, times 4 and plus their confidence."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
-        self.previous = np.zeros((2, lanes), np.int64)
-        self.guess = np.zeros((2, lanes << _SLOTS), np.uint16)
-        self.runs = np.zeros((2, lanes << _SLOTS), np.uint8)
-        # Upper ends of the shares of order 2 and of orders 2 and 1 together, for each pair of confidences.
-        self.trust = np.tile(np.array([[1 << (_SHARE - 2)], [1 << (_SHARE - 1)]], np.int64), (1, lanes * 16))
-        even = (np.arange(17) << (_NIBBLE - 4)).astype(np.int16)
-        self.upper = np.tile(even, (lanes, 1))
-        self.lower = np.tile(even, (lanes * 16, 1))
-
-    def predict(self):
-        """Places in the tables, the two guesses, and the row of their confidences in ``trust``."""
-        last, before = self.previous
-        base = self.lane << _SLOTS
-        two = base + (((last * 40503 + before * 30011) >> 3) & ((1 << _SLOTS) - 1))
-        one = base + ((last * 40503 >> 4) & ((1 << _SLOTS) - 1))
-        row = self.lane * 16 + self.runs[0][two] * np.int64(4) + self.runs[1][one]
-        return (two, one), self.guess[0][two].astype(np.int64), self.guess[1][one].astype(np.int64), row
-
-    def learn(self, ids, places, guesses, row, kind) -> None:
-        """Moves the models towards what was coded; ``kind`` is 0, 1 or 2 for the order that named the id."""
-        for table, (place, guess) in enumerate(zip(places, guesses)):
-            right = guess == ids
-            runs = self.runs[table][place]
-            self.runs[table][place] = np.where(right, np.minimum(runs + 1, 3), 0)
-            self.guess[table][place] = ids
-        low, top = 32, (1 << _SHARE) - 32
-        for ends, aim in zip(self.trust, (np.array([top - 32, low, low]), np.array([top, top, low + 32]))):
-            own = ends[row]
-            ends[row] = own + ((aim[kind] - own) >> 4)
-        self.previous = np.stack([ids, self.previous[0]])
-
-    @staticmethod
-    def learn_share(shares, rows, nibble) -> None:
-        """Moves the shares of 16 values towards the coded one; each keeps at least 1 part."""
-        own = shares[rows]
-        shares[rows] = own + ((_AIM[nibble] - own) >> 4)
-
-
-def _interval(models: _Models, ids, guess2, guess1, row):
-    """Start and width of each id's interval of 2 ** _TOTAL parts, and which order named it."""
-    kind = np.where(ids == guess2, 0, np.where(ids == guess1, 1, 2))
-    first, second = models.trust[0][row], models.trust[1][row]
-    start = np.where(kind == 0, 0, np.where(kind == 1, first, second))
-    width = np.where(kind == 0, first, np.where(kind == 1, second - first, (1 << _SHARE) - second))
-    rest = _TOTAL - _SHARE
-    start, size = start << rest, width << rest
-    new = np.flatnonzero(kind == 2)
-    if len(new):
-        part = ids[new]
-        a, b = part >> 12, (part >> 8) & 15
-        upper, lower = models.upper, models.lower
-        at_b = new * 16 + a
-        a0, b0 = upper[new, a].astype(np.int64), lower[at_b, b].astype(np.int64)
-        wa, wb = upper[new, a + 1] - a0, lower[at_b, b + 1] - b0
-        start[new] += width[new] * ((a0 << (_NIBBLE + 8)) + wa * ((b0 << 8) + wb * (part & 255)))
-        size[new] = width[new] * wa * wb
-        models.learn_share(lower, at_b, b)
-        models.learn_share(upper, new, a)
-    return start, size, kind
-
-
-def _settled(low, span):
-    """Lanes whose top 16 bits are settled; a span too small to go on is cut back to settle them."""
-    same = (low ^ (low + span)) < _DIGIT
-    small = ~same & (span < _LEAST)
-    if small.any():
-        span[small] = (_U(0) - low[small]) & (_LEAST - _U(1))
-    return np.flatnonzero(same | small)
+        self.base = np.arange(lanes) << _SLOTS
+        self.last = self.before = np.zeros(lanes, np.int64)
+        self.two, self.one = np.zeros((2, lanes << _SLOTS), np.uint32)
+
+    def guesses(self) -> tuple[np.ndarray, np.ndarray]:
+        mask = (1 << _SLOTS) - 1
+        self.at_one = self.base + (self.last & mask)
+        self.at_two = self.base + ((self.last * 1485 + self.before) & mask)
+        self.said = self.two.take(self.at_two), self.one.take(self.at_one)
+        return self.said
+
+    def learn(self, ids: np.ndarray) -> None:
+        entry = (ids << 2).astype(np.uint32)
+        for table, at, said in zip((self.two, self.one), (self.at_two, self.at_one), self.said):
+            table[at] = entry + _AFTER.take(said - entry, mode="clip")
+        self.last, self.before = ids, self.last
+
+
+class _Shares:
+    """Where the shares of the three orders start and how wide they are, and the same for ids in order 0."""
+
+    def __init__(self, orders: np.ndarray, ids: np.ndarray):
+        self.ids = ids
+        widths = np.append(orders.reshape(-1), 1 << _SHARE)
+        starts = np.append((np.cumsum(orders, axis=1) - orders).reshape(-1), 0)
+        sizes = np.zeros(_NAMED + 1, np.int64)
+        sizes[: len(ids)] = ids
+        begins = np.cumsum(sizes) - sizes
+        sizes[_NAMED], begins[_NAMED] = 1 << _PARTS, 0
+        self.orders, self.widths, self.starts = orders, widths.astype(_U), starts.astype(_U)
+        self.sizes, self.begins = sizes.astype(_U), begins.astype(_U)
+
+    @classmethod
+    def learned(cls, orders: np.ndarray, ids: np.ndarray) -> _Shares:
+        """Shares in proportion to how often each order was right, and each id left to order 0."""
+        return cls(_scaled(orders + 1, 1 << _SHARE), _scaled(ids.reshape(1, -1), 1 << _PARTS)[0])
+
+    def to_bytes(self) -> bytes:
+        packed = zlib.compress(np.append(self.orders, self.ids).astype("<u4").tobytes(), 1)
+        return packed + bytes(-len(packed) % 4)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> _Shares:
+        try:
+            values = np.frombuffer(zlib.decompressobj().decompress(data), "<u4").astype(np.int64)
+        except zlib.error as error:
+            raise ValueError("the tables of a run of token ids are damaged") from error
+        return cls(values[:_ENDED].reshape(-1, 3), values[_ENDED:])
+
+
+def _scaled(counts: np.ndarray, total: int) -> np.ndarray:
+    """Each row of ``counts`` scaled to sum up to ``total``; whatever was counted keeps at least 1."""
+    seen = counts > 0
+    free = total - seen.sum(axis=1, keepdims=True)
+    scaled = seen + counts * free // np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    scaled[np.arange(len(counts)), counts.argmax(axis=1)] += total - scaled.sum(axis=1)
+    return scaled
+
+
+def _predicted(grid: np.ndarray, last_ids: int) -> tuple[np.ndarray, np.ndarray, _Shares]:
+    """For each id of ``grid`` (one column a block), the share that it falls in and its place in order 0."""
+    shares, left = np.empty(grid.shape, np.uint8), np.empty(grid.shape, np.int32)
+    contexts = _Contexts(grid.shape[1])
+    for step, ids in enumerate(grid):
+        ids = ids.astype(np.int64)
+        two, one = contexts.guesses()
+        not_two = two >> 2 != ids
+        new = not_two & (one >> 2 != ids)
+        shares[step] = ((two & 3) * 4 + (one & 3)) * 3 + not_two + new
+        left[step] = np.maximum(ids, ~new * _NAMED)
+        contexts.learn(ids)
+    shares[last_ids:, -1], left[last_ids:, -1] = _ENDED, _NAMED
+    orders = np.bincount(shares.reshape(-1), minlength=_ENDED + 1)[:_ENDED].reshape(-1, 3)
+    counts = np.bincount(left.reshape(-1), minlength=_NAMED + 1)[:_NAMED]
+    return shares, left, _Shares.learned(orders, counts[: max(1, np.flatnonzero(counts).max(initial=0) + 1)])
 
 
 def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> list[bytes]:
-    """Cuts ``ids`` (each at most 65,535) into blocks of ``block_ids`` and codes each on its own."""
+    """Cuts ``ids`` (each at most 65,535) into blocks of ``block_ids``, to be joined in this order."""
     if len(ids) and int(ids.max()) > MAX_ID:
         raise ValueError(f"ids above {MAX_ID} can't be coded")
     if not len(ids):
         return []
     lanes = -(-len(ids) // block_ids)
-    counts = np.full(lanes, block_ids)
-    counts[-1] = len(ids) - (lanes - 1) * block_ids
-    grid = np.zeros((lanes, block_ids), np.int64)
-    grid.reshape(-1)[: len(ids)] = ids
-    models = _Models(lanes)
+    steps = min(block_ids, len(ids))
+    counts = np.full(lanes, steps)
+    counts[-1] = len(ids) - (lanes - 1) * steps
+    grid = np.zeros(lanes * steps, np.uint16)
+    grid[: len(ids)] = ids
+    shares, left, tables = _predicted(np.ascontiguousarray(grid.reshape(lanes, steps).T), counts[-1])
     low, span = np.zeros(lanes, _U), np.full(lanes, ~_U(0))
-    out, used = np.zeros((lanes, 4 * block_ids + 8), ">u2"), np.zeros(lanes, np.int64)
-    whole = low, span
-    for step in range(int(counts.max())):
-        if step == counts[-1] and lanes > 1:  # the last block may be shorter
-            whole = low, span
-            low, span = low[:-1].copy(), span[:-1].copy()
-            models = _without_last(models)
-        here = grid[: len(low), step]
-        places, guess2, guess1, row = models.predict()
-        start, size, kind = _interval(models, here, guess2, guess1, row)
-        part = span >> _U(_TOTAL)
-        low += part * start.astype(_U)
-        span = part * size.astype(_U)
-        models.learn(here, places, (guess2, guess1), row, kind)
-        while len(at := _settled(low, span)):
-            out[at, used[at]] = low[at] >> _U(48)
-            used[at] += 1
-            low[at] <<= _U(16)
-            span[at] <<= _U(16)
-    if len(low) < lanes:
-        low = np.append(low, whole[0][-1])
-    for _ in range(4):
-        out[np.arange(lanes), used] = low >> _U(48)
-        used += 1
-        low = low << _U(16)
-    blocks = []
+    room = steps + steps // 16 + 4  # an id takes at most 33 bits
+    out, first = np.zeros(lanes * room, np.uint32), np.arange(lanes) * room
+    end = first.copy()
+    for share, own in zip(shares, left):
+        part = span >> _U(_SHARE)
+        ahead = part * tables.starts.take(share)
+        part = part * tables.widths.take(share) >> _U(_PARTS)
+        ahead += part * tables.begins.take(own)
+        span = part * tables.sizes.take(own)
+        low += ahead
+        at = end[low < ahead] - 1
+        while len(at):  # the sum carries into the words before it
+            out[at] += np.uint32(1)
+            at = at[out[at] == 0] - 1
+        at = np.flatnonzero(span < _LEAST)
+        out[end[at]] = low[at] >> _WORD
+        end[at] += 1
+        low[at] <<= _WORD
+        span[at] <<= _WORD
+    out[end], out[end + 1] = low >> _WORD, low & (_LEAST - _U(1))
+    blocks, lead = [], tables.to_bytes()
     for k in range(lanes):
-        own = grid[k, : counts[k]].astype("<u4")
-        payload = out[k, : used[k]].tobytes()
-        blocks.append(HEADER.pack(len(own), len(payload), zlib.crc32(own)) + payload)
+        own = grid[k * steps : k * steps + counts[k]].astype("<u4")
+        payload = out[first[k] : end[k] + 2].astype("<u4").tobytes()
+        blocks.append(HEADER.pack(len(lead), len(own), len(payload), zlib.crc32(own)) + lead + payload)
+        lead = b""
     return blocks
 
 
-def _without_last(models: _Models) -> _Models:
-    """The models of all lanes but the last."""
-    lanes = len(models.lane) - 1
-    models.lane = models.lane[:-1]
-    models.previous = models.previous[:, :-1]
-    models.guess, models.runs = models.guess[:, : lanes << _SLOTS], models.runs[:, : lanes << _SLOTS]
-    models.trust, models.upper, models.lower = models.trust[:, : lanes * 16], models.upper[:lanes], models.lower[: lanes * 16]
-    return models
-
-
 def decode_blocks(data: list[bytes]) -> list[np.ndarray]:
     """The ids of each run of blocks, as ``encode_blocks`` wrote and the caller joined them.
 
     Raises ValueError when a block's ids don't match its checksum.
     """
-    payloads, counts, sums, owner = [], [], [], []
-    for k, blob in enumerate(data):
-        at = 0
-        while at < len(blob):
-            n, size, crc = HEADER.unpack_from(blob, at)
-            payloads.append(blob[at + HEADER.size : at + HEADER.size + size])
-            counts.append(n), sums.append(crc), owner.append(k)
-            at += HEADER.size + size
-    if not counts:
-        return [np.empty(0, np.uint32) for _ in data]
-    order = np.argsort(-np.array(counts), kind="stable")  # longest first, so that lanes end from the back
-    lengths = np.array(counts)[order]
-    lanes = len(order)
-    words = np.zeros((lanes, max(map(len, payloads)) // 2 + 4), _U)
-    for lane, k in enumerate(order):
-        own = np.frombuffer(payloads[k], ">u2")
-        words[lane, : len(own)] = own
-    code = (words[:, 0] << _U(48)) | (words[:, 1] << _U(32)) | (words[:, 2] << _U(16)) | words[:, 3]
-    used = np.full(lanes, 4)
-    low, span = np.zeros(lanes, _U), np.full(lanes, ~_U(0))
-    models, grid = _Models(lanes), np.zeros((lanes, int(lengths[0])), np.uint32)
-    for step in range(int(lengths[0])):
-        while lengths[len(low) - 1] <= step:
-            keep = int(np.searchsorted(-lengths, -step, "left"))
-            for _ in range(len(low) - keep):
-                models = _without_last(models)
-            low, span, code, used = low[:keep].copy(), span[:keep].copy(), code[:keep].copy(), used[:keep].copy()
-        places, guess2, guess1, row = models.predict()
-        part = span >> _U(_TOTAL)
-        value = np.minimum((code - low) // part, _U((1 << _TOTAL) - 1)).astype(np.int64)
-        here = _named(models, value, guess2, guess1, row)
-        start, size, kind = _interval(models, here, guess2, guess1, row)
-        low += part * start.astype(_U)
-        span = part * size.astype(_U)
-        models.learn(here, places, (guess2, guess1), row, kind)
-        grid[: len(here), step] = here
-        while len(at := _settled(low, span)):
-            code[at] = (code[at] << _U(16)) | words[at, used[at]]
-            used[at] += 1
-            low[at] <<= _U(16)
-            span[at] <<= _U(16)
-    parts: list[list[np.ndarray]] = [[] for _ in data]
-    at_lane = np.argsort(order)
-    for k, own in enumerate(owner):
-        ids = grid[at_lane[k], : counts[k]]
-        if zlib.crc32(ids.astype("<u4")) != sums[k]:
+    return [np.concatenate([np.empty(0, np.uint32), *_decoded_run(blob)]) for blob in data]
+
+
+def _decoded_run(blob: bytes):
+    at, tables, starts, counts, sums = 0, None, [], [], []
+    while at < len(blob):
+        lead, n, size, crc = HEADER.unpack_from(blob, at)
+        at += HEADER.size
+        if lead:
+            if starts:
+                yield from _decoded(blob, tables, starts, counts, sums)
+            tables, starts, counts, sums = _Shares.from_bytes(blob[at : at + lead]), [], [], []
+        starts.append((at + lead) // 4), counts.append(n), sums.append(crc)
+        at += lead + size
+    if starts:
+        yield from _decoded(blob, tables, starts, counts, sums)
+
+
+def _decoded(blob: bytes, tables: _Shares, starts: list[int], counts: list[int], sums: list[int]):
+    """The ids of blocks that share their tables; ``starts`` are the places of their payloads, in words."""
+    words, at = np.frombuffer(blob, "<u4"), np.array(starts)
+    code = words[at].astype(_U) << _WORD | words[at + 1]
+    at += 2
+    span, contexts = np.full(len(at), ~_U(0)), _Contexts(len(at))
+    owner = np.repeat(np.arange(len(tables.ids), dtype=np.uint16), tables.ids)
+    grid = np.empty((max(counts), len(at)), np.uint16)
+    for step in range(len(grid)):
+        two, one = contexts.guesses()
+        share = ((two & 3) * 4 + (one & 3)) * 3
+        part = span >> _U(_SHARE)
+        not_two = code >= part * tables.starts.take(share + 1)
+        new = code >= part * tables.starts.take(share + 2)
+        share += not_two
+        share += new
+        code -= part * tables.starts.take(share)
+        part = part * tables.widths.take(share) >> _U(_PARTS)
+        ids = owner.take((code // part).view(np.int64), mode="clip").astype(np.int64)
+        named = np.flatnonzero(~new)
+        ids[named] = _NAMED
+        code -= part * tables.begins.take(ids)
+        span = part * tables.sizes.take(ids)
+        ids[named] = np.where(not_two[named], one[named], two[named]) >> 2
+        contexts.learn(ids)
+        grid[step] = ids
+        small = np.flatnonzero(span < _LEAST)
+        code[small] = code[small] << _WORD | words.take(at[small], mode="clip")
+        at[small] += 1
+        span[small] <<= _WORD
+    for own, n, crc in zip(np.ascontiguousarray(grid.T), counts, sums):
+        ids = own[:n].astype("<u4")
+        if zlib.crc32(ids) != crc:
             raise ValueError("a block of token ids doesn't match its checksum")
-        parts[own].append(ids)
-    return [np.concatenate(p) if p else np.empty(0, np.uint32) for p in parts]
-
-
-def _named(models: _Models, value, guess2, guess1, row):
-    """The id whose interval holds ``value``."""
-    rest = _TOTAL - _SHARE
-    first, second = models.trust[0][row], models.trust[1][row]
-    ids = np.where(value < first << rest, guess2, guess1)
-    new = np.flatnonzero(value >= second << rest)
-    if len(new):
-        left = (value[new] - (second[new] << rest)) // ((1 << _SHARE) - second[new])
-        upper = models.upper[new].astype(np.int64)
-        a = (upper[:, 1:] <= (left >> (_NIBBLE + 8))[:, None]).sum(axis=1)
-        at = np.arange(len(new))
-        left = (left - (upper[at, a] << (_NIBBLE + 8))) // (upper[at, a + 1] - upper[at, a])
-        lower = models.lower[new * 16 + a].astype(np.int64)
-        b = (lower[:, 1:] <= (left >> 8)[:, None]).sum(axis=1)
-        left = (left - (lower[at, b] << 8)) // (lower[at, b + 1] - lower[at, b])
-        ids[new] = (a << 12) | (b << 8) | left
-    return ids
+        yield ids

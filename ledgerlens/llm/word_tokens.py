@@ -19,22 +19,21 @@ _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f"
 _PART = re.compile(
     rf"[{_LETTERS}]+|[0-9]|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[^ \t-\r0-9\x80-\U0010ffff{_LETTERS}]+"
 )
-# Words with any other characters stay whole.
-_PARTS = re.compile(rf"(?<![^ \t-\r])[\x00-\x08\x0e-\x1f!-\x7f{_LETTERS}]*+[^ \t-\r]+|{_PART.pattern}")
-_LATIN = re.compile(rf"[\x00-\x7f{_LETTERS}]*+")
-_WORDS = re.compile(r"[^ \t-\r]+")
+_PARTS_AND_BREAKS = re.compile(rf"\n|{_PART.pattern}")
+_LATIN = rf"^[\x00-\x7f{_LETTERS}]*$"
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer whose tokens never span white space.
 
     That holds for vocabularies with word ends that drop white space.  A
-    text's ids are then those of its words in turn, so each word is encoded
-    once and found in a table afterwards.  If the vocabulary divides words by
-    ``PARTS_PATTERN``, the table holds the parts of words in Latin letters, of
-    which there are fewer.  Words that spell a special token have its id, as in
-    whole texts.  When the table has ``max_words`` keys or four times as many
-    ids, it forgets those that the texts at hand don't use.
+    text's ids are then those of its words in turn, so only the distinct words
+    of a call are looked at, and each is encoded once and found in a table
+    afterwards.  If the vocabulary divides words by ``PARTS_PATTERN``, the
+    table holds the parts of words in Latin letters, of which there are fewer.
+    Words that spell a special token have its id, as in whole texts.  When the
+    table has ``max_words`` keys or four times as many ids, it forgets those
+    that the texts at hand don't use.
     """
 
     def __init__(self, path: str, max_words: int = 150_000):
@@ -50,9 +49,9 @@ class WordTokenizer:
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
         self._max_words = max_words
-        self._number: dict[str, int] = {}
+        self._number = {"\n": 0}  # ends a word and has no ids
         self._ids = np.empty(0, np.uint32)
-        self._lengths = self._starts = np.empty(0, np.int64)
+        self._lengths = self._starts = np.zeros(1, np.int64)
 
     def _part_ends(self) -> np.ndarray | None:
         """Which ids end a part, if this vocabulary divides words by ``PARTS_PATTERN``."""
@@ -68,20 +67,27 @@ class WordTokenizer:
         """Forgets all keys but those with the numbers ``used``."""
         names = list(self._number)
         self._number = {names[i]: k for k, i in enumerate(used.tolist())}
-        self._ids = self._ids_of(used)
+        self._ids = _taken(self._ids, self._starts[used], self._lengths[used])
         self._lengths = self._lengths[used]
 
-    def _ids_of(self, at: np.ndarray) -> np.ndarray:
-        """The ids of the keys with the numbers ``at``, one after another."""
-        lengths = self._lengths[at]
-        begins = np.cumsum(lengths) - lengths
-        return self._ids[np.arange(lengths.sum()) + np.repeat(self._starts[at] - begins, lengths)]
-
-    def _keys(self, text: str) -> list[str]:
-        """The words of ``text``, or their parts."""
-        if self._ends is None or any(token in text for token in self._special):
-            return _WORDS.findall(text)
-        return _PART.findall(text.lower()) if _LATIN.fullmatch(text) else _PARTS.findall(text)
+    def _keys(self, words) -> tuple[list[str], np.ndarray]:
+        """The parts of an Arrow array of words, a line break after each word, and the words' places in that order."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        if self._ends is None:
+            plain = pa.repeat(False, len(words))
+        else:
+            plain = pc.match_substring_regex(words, _LATIN)
+            for token in self._special:
+                plain = pc.and_not(plain, pc.match_substring(words, token))
+        latin = words.filter(plain)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(latin)], pa.int32()), latin), pa.scalar("\n", latin.type))
+        keys = _PARTS_AND_BREAKS.findall(joined[0].as_py().lower() + "\n") if len(latin) else []
+        for word in words.filter(pc.invert(plain)).to_pylist():
+            keys += [word, "\n"] if word else ["\n"]
+        plain = plain.to_numpy(zero_copy_only=False)
+        return keys, np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
 
     def _learn(self, keys: set[str]) -> None:
         parts = list(filter(_PART.fullmatch, keys)) if self._ends is not None else []
@@ -106,13 +112,8 @@ class WordTokenizer:
     def _places(self, keys: list[str]) -> np.ndarray:
         return np.fromiter(map(self._number.get, keys, repeat(-1)), np.int64, len(keys))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in one array, and the number of ids of each text; None has none."""
-        keys, counts = [], []
-        for text in texts:
-            own = self._keys(text or "")
-            keys += own
-            counts.append(len(own))
+    def _known(self, keys: list[str]) -> np.ndarray:
+        """The numbers of ``keys`` in the table, which learns those that it lacks."""
         at = self._places(keys)
         unknown = np.flatnonzero(at < 0)
         if len(unknown):
@@ -124,8 +125,29 @@ class WordTokenizer:
                 at -= 1  # the unknown ones came first
             self._learn(new)
             at[unknown] = self._places(missing)
-        ends = np.append(0, np.cumsum(self._lengths[at]))[np.cumsum(counts, dtype=np.int64)]
-        return self._ids_of(at), np.diff(ends, prepend=0)
+        return at
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in one array, and the number of ids of each text; None has none."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        counts = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
+        words = split.flatten().dictionary_encode()
+        keys, places = self._keys(words.dictionary)
+        at = self._known(keys)
+        ids, ends = _taken(self._ids, self._starts[at], self._lengths[at]), np.cumsum(self._lengths[at])[at == 0]
+        word = places[words.indices.to_numpy()]
+        lengths = np.diff(ends, prepend=0)
+        text_ends = np.append(0, np.cumsum(lengths[word]))[np.cumsum(counts, dtype=np.int64)]
+        return _taken(ids, (ends - lengths)[word], lengths[word]), np.diff(text_ends, prepend=0)
+
+
+def _taken(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` with these starts and lengths, one after another."""
+    begins = np.cumsum(lengths) - lengths
+    return ids[np.arange(lengths.sum()) + np.repeat(starts - begins, lengths)]
 
 
 @lru_cache(maxsize=1)

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import string
+import time
 import zlib
 
 import numpy as np
@@ -108,6 +109,22 @@ def test_range_coder_round_trip_and_damage():
         decode_blocks([bytes(damaged)])
 
 
+def test_range_coder_is_fast_and_uses_the_frequency_of_every_id():
+    ids = np.random.default_rng(4).integers(0, 16, 1_000_000).astype(np.uint32)  # 4 bits each, in no order
+    start = time.process_time()
+    data = b"".join(encode_blocks(ids))
+    assert (decode_blocks([data])[0] == ids).all()
+    assert time.process_time() - start < 1.5
+    assert len(data) * 8 < 4.5 * len(ids)
+
+
+def test_range_coder_reads_runs_that_were_joined():
+    runs = [np.arange(3000) % 7, np.full(10, 65535), np.arange(50)]
+    data = b"".join(block for ids in runs for block in encode_blocks(ids, 100))
+    first, none = decode_blocks([data, b""])
+    assert first.tolist() == np.concatenate(runs).tolist() and len(none) == 0
+
+
 def test_token_files_hold_every_id_in_order(spark, docs, vocabulary, new_folder):
     from tokenizers import Tokenizer
 
