near_duplicates: build full shingle sets only for texts that can be similar

Symptom: near_duplicates took 1108 CPU seconds a GB, most of them in Python, and shuffled 2377 MB for 0.51 GB of documents.
Evidence: the second pass over the texts took as long as the first. It built the full shingle set of all 256,410 documents, twice because the join added a null test on the result, and shuffled 1019 MB of sets to keep 31,749 of them.
Fix: the texts to compare are found first, by document id and SHA-256 digest, and only those are split into shingles again, once each.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 949 -> 537 s, shuffle 2.95 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.74 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 7501 -> 2622 s, shuffle 32.46 -> 28.02 GB, spill 1.57 -> 1.69 GB, read 26.55 -> 26.97 GB, longest task 77 -> 22 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 710 -> 448 s, shuffle 1.42 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.36 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 210 -> 304 MB.

@@ -54,6 +54,8 @@ def shingles(text: str | None, known: dict[bytes, int]) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
+    if len(known) > 100_000:
+        known.clear()
     for w in set(words).difference(known):
         known[w] = word_hash(w)
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
@@ -75,10 +77,8 @@ def signature(shingle_hashes: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(33)).astype(np.int32)
 
 
-def _sketcher(full_sets: bool):
-    kind = "struct<set_id:binary,shingles:array<long>>" if full_sets else "struct<set_id:binary,n_shingles:long,signature:array<int>>"
-
-    @F.arrow_udf(kind)
+def _sketcher():
+    @F.arrow_udf("struct<set_id:binary,n_shingles:long,signature:array<int>>")
     def sketch(texts):
         import pyarrow as pa
 
@@ -86,23 +86,28 @@ def _sketcher(full_sets: bool):
         rows = []
         for t in texts:
             own = shingles(t.as_py(), known)
-            if len(known) > 100_000:
-                known.clear()
-            digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None
-            if full_sets:
-                rows.append({"set_id": digest, "shingles": own.view(np.int64)})
-            elif len(own):
+            if len(own):
+                digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 rows.append({"set_id": digest, "n_shingles": len(own), "signature": signature(own)})
             else:
                 rows.append({"set_id": None, "n_shingles": 0, "signature": None})
-        if full_sets:
-            return pa.array(rows, pa.struct([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64()))]))
         fields = [("set_id", pa.binary()), ("n_shingles", pa.int64()), ("signature", pa.list_(pa.int32()))]
         return pa.array(rows, pa.struct(fields))
 
     return sketch
 
 
+def _full_sets():
+    @F.arrow_udf("array<long>")
+    def full_sets(texts):
+        import pyarrow as pa
+
+        known: dict[bytes, int] = {}
+        return pa.array([shingles(t.as_py(), known).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+    return full_sets
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, label`` for every node of ``links`` (``a, b``); ``label`` is the least node that it reaches.
 
@@ -226,19 +231,24 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     set are one node, so copies cost one comparison.  A null doc_id counts as
     larger than any other.
     """
-    sketched = docs.select("doc_id", _sketcher(False)(F.col(text)).alias("s")).select("doc_id", "s.*")
-    sketches = saved(sketched, "sketches")
+    docs = docs.select("doc_id", F.col(text).alias("text"), F.sha2(F.col(text), 256).alias("text_sha256"))
+    sketched = docs.select("doc_id", "text_sha256", _sketcher()(F.col("text")).alias("s"))
+    sketches = saved(sketched.select("doc_id", "text_sha256", "s.*"), "sketches")
     distinct = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")
+        F.min("doc_id").alias("first_doc"),
+        F.expr("min_by(text_sha256, struct(doc_id IS NULL, doc_id)) AS first_text"),
+        F.first("signature").alias("signature"),
+        F.first("n_shingles").alias("n_shingles"),
     )
     nodes = saved(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
     postings = saved(_postings(nodes), "postings")
 
-    posted = postings.select("node").join(nodes, "node").select("node", "set_id", "first_doc")
-    texts = docs.select("doc_id", _sketcher(True)(F.col(text)).alias("s")).select("doc_id", "s.*")
+    # Only texts that can be similar to another are compared, so the rest aren't split again.
+    posted = postings.select("node").join(nodes, "node").select("node", "first_doc", "first_text")
     # By id too, so that the many copies of a text don't meet in one task; ids can be null or name several texts.
-    of_first = F.col("doc_id").eqNullSafe(F.col("first_doc")) & (texts.set_id == posted.set_id)
-    sets = saved(texts.join(posted, of_first).dropDuplicates(["node"]).select("node", "shingles"), "sets")
+    of_first = F.expr("doc_id <=> first_doc AND text_sha256 <=> first_text")
+    texts = docs.join(posted, of_first).select("node", "text").dropDuplicates(["node"])
+    sets = saved(texts.select("node", _full_sets()(F.col("text")).alias("shingles")), "sets")
 
     places = postings.select("node", "weight", F.explode("places").alias("place"))
     leaders = places.groupBy("place").agg(F.max_by("node", F.struct("weight", "node")).alias("a"), F.count("*").alias("n"))

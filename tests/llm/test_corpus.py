@@ -288,6 +288,29 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     ]
 
 
+def test_near_duplicates_without_ids_and_in_repeated_rows(spark):
+    changed, respaced = LONG.replace("w59", "end"), LONG.replace(" ", "  ")
+    rows = [(None, LONG), (None, changed), (None, LONG), (None, "alone"), (3, respaced), (3, respaced), (3, None), (3, "alone too")]
+    got = near_dup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in got) == [
+        (0, 1, 0, True), (0, 56, 3, False), (0, 56, 3, False), (0, 56, 3, False),
+        (3, 0, 3, True), (3, 1, 3, True), (3, 56, 3, True), (3, 56, 3, True),
+    ]
+
+
+def test_only_texts_with_shared_coordinates_are_split_again(spark, docs, monkeypatch):
+    plans, saved = {}, near_dup.saved
+
+    def recorded(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return saved(df, name)
+
+    monkeypatch.setattr(near_dup, "saved", recorded)
+    near_dup.near_duplicates(docs)
+    python = [line for line in plans["sets"].splitlines() if "ArrowEvalPython" in line]
+    assert len(python) == 1 and plans["sets"].index("ArrowEvalPython") < plans["sets"].index("Join")
+
+
 def test_captures_are_judged_by_the_list_of_their_time(spark):
     entries = [("bad.example", "block", 10), ("bad.example", "clear", 20), ("ok.bad.example", "clear", 5), (None, "block", 1)]
     captures = [("http://www.BAD.example/x", 9), ("http://www.bad.example:80/", 10), ("http://bad.example", 20), ("https://ok.bad.example/", 12), (None, 12), ("nonsense", 12), ("http://bad.example", None)]
