near_duplicates: sketch texts with fewer Python and numpy calls

Symptom: near_duplicates spent 338 CPU seconds a GB in Python, nearly all on the first pass over the texts.
Evidence: on one core, shingling a text took 529 microseconds and its signature 464. Looking up cached word hashes cost more than hashing each word again, np.unique more than a sort, and a signature took three small numpy calls for each of its 64 hash functions.
Fix: words are hashed directly, shingles are sorted and repeats dropped, and all hash functions are applied to a block of 512 shingles at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 949 -> 537 s, shuffle 2.95 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.74 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 7501 -> 2622 s, shuffle 32.46 -> 28.02 GB, spill 1.57 -> 1.69 GB, read 26.55 -> 26.97 GB, longest task 77 -> 22 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 0.6 GB of input CPU 710 -> 448 s, shuffle 1.42 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.36 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 210 -> 304 MB.

@@ -24,6 +24,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest as word_hash
 
 from ledgerlens.llm.shared import saved
 
@@ -40,40 +41,30 @@ _FACTORS = _RANDOM.integers(1, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint6
 _SHIFTS = _RANDOM.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
 
 
-def word_hash(word: bytes) -> int:
-    import xxhash
-
-    return xxhash.xxh3_64_intdigest(word)
-
-
-def shingles(text: str | None, known: dict[bytes, int]) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of ``text``; ``known`` keeps hashes of words from text to text.
+def shingles(text: str | None) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``text``.
 
     A-Z are lower-cased.  A text of fewer words than a shingle has one, of all its words; without words, none.
     """
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(known) > 100_000:
-        known.clear()
-    for w in set(words).difference(known):
-        known[w] = word_hash(w)
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(word_hash, words), np.uint64, len(words))
     size = min(SHINGLE_WORDS, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
         mixed = (mixed ^ hashes[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def signature(shingle_hashes: np.ndarray) -> np.ndarray:
     """The least hash of a set under each hash function, cut to 31 bits."""
     least = np.full(COORDINATES, ~np.uint64(0))
-    for at in range(0, len(shingle_hashes), 4096):
-        part = shingle_hashes[at : at + 4096]
-        for k in range(COORDINATES):
-            least[k] = min(least[k], (part * _FACTORS[k] + _SHIFTS[k]).min())
+    for at in range(0, len(shingle_hashes), 512):
+        hashes = np.multiply.outer(_FACTORS, shingle_hashes[at : at + 512]) + _SHIFTS[:, None]
+        least = np.minimum(least, hashes.min(axis=1))
     return (least >> np.uint64(33)).astype(np.int32)
 
 
@@ -82,10 +73,9 @@ def _sketcher():
     def sketch(texts):
         import pyarrow as pa
 
-        known: dict[bytes, int] = {}
         rows = []
         for t in texts:
-            own = shingles(t.as_py(), known)
+            own = shingles(t.as_py())
             if len(own):
                 digest = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 rows.append({"set_id": digest, "n_shingles": len(own), "signature": signature(own)})
@@ -102,8 +92,7 @@ def _full_sets():
     def full_sets(texts):
         import pyarrow as pa
 
-        known: dict[bytes, int] = {}
-        return pa.array([shingles(t.as_py(), known).view(np.int64) for t in texts], pa.list_(pa.int64()))
+        return pa.array([shingles(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     return full_sets
 

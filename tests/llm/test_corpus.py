@@ -288,6 +288,14 @@ def test_near_duplicates_with_null_and_repeated_ids(spark):
     ]
 
 
+def test_a_signature_holds_the_least_hash_of_the_whole_set():
+    found = near_dup.shingles(" ".join(f"v{i % 700}" for i in range(2000)))
+    assert len(found) == 700 and (found[1:] > found[:-1]).all()
+    assert [len(near_dup.shingles(t)) for t in (None, " ", "one", "a a a a a a a")] == [0, 0, 1, 1]
+    for least, factor, shift in zip(near_dup.signature(found), near_dup._FACTORS, near_dup._SHIFTS):
+        assert least == min((int(h) * int(factor) + int(shift)) % 2**64 for h in found) >> 33
+
+
 def test_near_duplicates_without_ids_and_in_repeated_rows(spark):
     changed, respaced = LONG.replace("w59", "end"), LONG.replace(" ", "  ")
     rows = [(None, LONG), (None, changed), (None, LONG), (None, "alone"), (3, respaced), (3, respaced), (3, None), (3, "alone too")]
